@@ -20,11 +20,21 @@ def money_sum(amount: ColumnOrName) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each named column, under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
+def zero_filled(*names: str) -> list[Column]:
+    """The named columns with 0 in place of null, each under its own name."""
+    return [or_zero(name).alias(name) for name in names]
+
+
 def rounded(value: ColumnOrName, places: int = 2) -> Column:
     """A decimal or integer as decimal(38, places); Spark's cast rounds halves away from zero."""
     return as_column(value).cast(DecimalType(38, places))
@@ -34,15 +44,23 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     """The exact quotient, rounded once; null when the denominator is 0.
 
     Spark rounds a wide decimal quotient to six places, and rounding that again turns 0.0049999
-    into 0.01. Cutting the quotient one digit after the last wanted place avoids this.
+    into 0.01. So a quotient that seems to end one digit after the last wanted place is worked
+    out again, by a slower division that cuts instead of rounding.
     """
     if not 0 <= places < EXACT.scale:
         raise ValueError(f"places must be from 0 to {EXACT.scale - 1}, not {places}")
+    dividend, divisor = as_column(numerator).cast(EXACT), as_column(denominator).cast(EXACT)
+    quotient = F.try_divide(dividend, divisor)
+
+    def ends_within(digits: int) -> Column:
+        # Without the cast back, Spark would compare at the smaller scale.
+        return quotient == rounded(quotient, digits).cast(EXACT)
+
     shift = 10 ** (places + 1)
-    scaled = as_column(numerator).cast(EXACT) * shift
-    divisor = as_column(denominator).cast(EXACT)
-    cut = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return rounded(cut / shift, places)
+    scaled = dividend * shift
+    cut = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor) / shift
+    is_doubtful = ends_within(places + 1) & ~ends_within(places)
+    return rounded(F.when(is_doubtful, cut).otherwise(quotient), places)
 
 
 def rounded_mean(value: ColumnOrName, places: int = 2) -> Column:

@@ -29,7 +29,8 @@ def top_pairs(lines: DataFrame, basket: str, item: str, count: int, above: int =
         .groupBy(F.col(basket).alias("basket"), F.col(item).alias("item"))
         .agg(F.count("*").alias("lines"))
     )
-    strengths = materialize(contents.groupBy("item").agg(F.sum(F.pow("lines", 2)).alias("strength")))
+    strength = F.sum(F.pow("lines", 2)).alias("strength")
+    strengths = materialize(contents.groupBy("item").agg(strength))
     leaders = strengths.orderBy(F.desc("strength"), "item").limit(count + 1)
     strongest = max((row.strength for row in leaders.collect()), default=1.0)
 

@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmart.functions.numbers import rounded_ratio
-from starmart.operators.skew import AddTotals, using_group_totals
+from starmart.operators.skew import hot_key_filter
 
 
 def allocate(
-    rows: DataFrame, group: str, amounts: Sequence[str], weight: str, sequence: str
+    rows: DataFrame, amounts: DataFrame, key: str, weight: str, sequence: str
 ) -> DataFrame:
-    """Replace each decimal column in `amounts`, repeated on all rows of a group, by shares of it.
+    """Give each row a share of every decimal column of its group's one row in `amounts`.
 
-    Shares follow `weight`, counting null and negative weights as 0; a group without any weight
-    shares equally. They are rounded to the amount's own scale, and the row with the greatest
-    `sequence`, which must be unique in its group, takes what rounding left over.
+    Rows whose `key` is not in `amounts` drop. Shares follow `weight`, counting null and negative
+    weights as 0; a group without any weight shares equally. They are rounded to the amount's own
+    scale, and the row with the greatest `sequence`, unique in its group, takes what is left over.
+
+    Ordinary groups learn their totals from windows that reuse the join's shuffle. A window would
+    put a hot group in one task, so the rows of those few groups stay where they are and get
+    their amounts and totals by broadcast.
     """
+    types = {column.name: column.dataType for column in amounts.schema if column.name != key}
+    spread = partial(_spread, types=types, key=key, weight=weight, sequence=sequence)
+    is_hot = hot_key_filter(rows, [key])
+    if is_hot is None:
+        return spread(rows.join(amounts, key), _totals_by_window)
+    ordinary = rows.where(~is_hot).join(amounts, key)
+    hot = rows.where(is_hot).join(F.broadcast(amounts.where(is_hot)), key)
+    return spread(ordinary, _totals_by_window).unionByName(spread(hot, _totals_by_broadcast))
+
+
+def _spread(
+    rows: DataFrame,
+    add_totals: Callable[[DataFrame, str, Mapping[str, Column]], DataFrame],
+    types: Mapping[str, DecimalType],
+    key: str,
+    weight: str,
+    sequence: str,
+) -> DataFrame:
+    """Replace the amounts named in `types`, which all rows of a group repeat, by shares."""
     own_weight = F.greatest(weight, F.lit(0))
+    totals = {"_weights": F.sum(own_weight), "_rows": F.count("*"), "_last": F.max(sequence)}
     weighted = F.col("_weights") > 0
     part = F.when(weighted, own_weight).otherwise(1)
     whole = F.when(weighted, F.col("_weights")).otherwise(F.col("_rows"))
-    types = {name: rows.schema[name].dataType for name in amounts}
 
     def share(name: str) -> Column:
         # Counted in the amount's smallest unit, the product keeps all digits of the weight.
@@ -38,11 +62,17 @@ def allocate(
         is_last = F.col(sequence) == F.col("_last")
         return F.when(is_last, own + left_over).otherwise(own).cast(types[name])
 
-    def spread(members: DataFrame, add_totals: AddTotals) -> DataFrame:
-        totals = {"_weights": F.sum(own_weight), "_rows": F.count("*"), "_last": F.max(sequence)}
-        shares = {f"_share_{name}": share(name) for name in amounts}
-        shared = {f"_shared_{name}": F.sum(f"_share_{name}") for name in amounts}
-        members = add_totals(add_totals(members, totals).withColumns(shares), shared)
-        return members.withColumns({name: settled(name) for name in amounts}).select(rows.columns)
+    shares = {f"_share_{name}": share(name) for name in types}
+    shared = {f"_shared_{name}": F.sum(f"_share_{name}") for name in types}
+    with_shares = add_totals(add_totals(rows, key, totals).withColumns(shares), key, shared)
+    return with_shares.withColumns({name: settled(name) for name in types}).select(rows.columns)
+
+
+def _totals_by_window(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
+    group = Window.partitionBy(key)
+    return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
 
-    return using_group_totals(rows, group, spread)
+def _totals_by_broadcast(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
+    groups = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(F.broadcast(groups), key)

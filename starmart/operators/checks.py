@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import or_zero
 from starmart.functions.text import quoted_name, sql_literal
 from starmart.runtime.scratch import materialize
-from starmart.sources.frames import from_memory
+from starmart.sources.frames import from_memory, no_rows
 
 CHECK_COLUMNS = ("model", "column_name", "check_type")
 
@@ -123,13 +123,14 @@ class CheckRun:
         Only tables with a failed check are read again, each of them once.
         """
         models = dict.fromkeys(model for model, _ in self.failed)
-        nothing = from_memory(self._findings.sparkSession, [], "check_no int, record string")
+        nothing = no_rows(self._findings.sparkSession, "check_no int, record string")
         offenders = reduce(DataFrame.unionByName, map(self._offenders, models), nothing)
         return offenders.join(self._listing(), "check_no").select(*CHECK_COLUMNS, "record")
 
     @cached_property
     def _failed_numbers(self) -> list[int]:
-        return sorted(row.check_no for row in self._findings.select("check_no").distinct().collect())
+        failed = self._findings.select("check_no").distinct()
+        return sorted(row.check_no for row in failed.collect())
 
     def _listing(self) -> DataFrame:
         rows = [
@@ -169,7 +170,8 @@ class CheckRun:
                 bad = found.select(F.col("value").alias(f"_bad_{no}"))
                 rows = rows.join(bad, _key_text(*check.columns) == F.col(f"_bad_{no}"), "left")
                 verdicts.append(F.when(F.expr(check.scope) & F.col(f"_bad_{no}").isNotNull(), no))
-        failing = rows.withColumn("_check_no", F.explode(F.array(*verdicts))).dropna(subset="_check_no")
+        judged = rows.withColumn("_check_no", F.explode(F.array(*verdicts)))
+        failing = judged.dropna(subset="_check_no")
         return failing.select(F.col("_check_no").alias("check_no"), record.alias("record"))
 
 

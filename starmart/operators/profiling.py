@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructField, TimestampNTZType, TimestampType
 
 from starmart.functions.numbers import or_zero
 from starmart.functions.text import quoted_name
@@ -52,14 +52,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
         for place, (name, column) in enumerate(zip(names, rows.schema, strict=True))
     ]
-    cells = F.array(*(F.col(name).cast("string") for name in names))
-    distinct = (
-        rows.select(F.posexplode(cells).alias("place", "cell"))
-        .dropna()
-        .distinct()
-        .groupBy("place")
-        .count()
-    )
+    distinct = _cells(rows).distinct().groupBy("place").count()
     return (
         rows.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
@@ -99,6 +92,40 @@ def table_difference(
     )
 
 
+def compare_tables(original: DataFrame, copy: DataFrame) -> tuple[int, int]:
+    """The copy's number of rows, and the number of rows that the two tables do not share.
+
+    Tables with the same row count and the same sum of 64-bit row hashes are taken to be equal,
+    which needs no shuffle. Only tables that differ are compared row by row.
+    """
+    columns = [F.col(quoted_name(name)) for name in original.columns]
+    # Spark's hashes skip nulls, so the places of the nulls are hashed too.
+    row_hash = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    fingerprint = {"rows": F.count("*"), "checksum": F.sum(row_hash.cast("decimal(28,0)"))}
+    found = summarise_tables({"original": original, "copy": copy}, lambda _: fingerprint).collect()
+    prints = {row.table_name: (row.rows, row.checksum) for row in found}
+    if prints["original"] == prints["copy"]:
+        return prints["copy"][0], 0
+    differing = table_difference(original, copy).agg(or_zero(F.sum("surplus"))).first()[0]
+    return prints["copy"][0], differing
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """One row per non-null cell: its column's `place` and its value, in the slot for its type."""
+    slots = list(dict.fromkeys(column.dataType for column in rows.schema))
+
+    def cell(place: int, column: StructField) -> Column:
+        value = F.col(quoted_name(column.name))
+        filled = [
+            (value if slot == column.dataType else F.lit(None).cast(slot)).alias(f"slot_{number}")
+            for number, slot in enumerate(slots)
+        ]
+        return F.when(value.isNotNull(), F.struct(F.lit(place).alias("place"), *filled))
+
+    cells = F.array(*(cell(place, column) for place, column in enumerate(rows.schema)))
+    return rows.select(F.inline(cells)).dropna(subset="place")
+
+
 def _as_text(value: Column, value_type: DataType) -> Column:
     text = value.cast("string")
     if isinstance(value_type, TimestampNTZType | TimestampType):

@@ -51,7 +51,7 @@ def order_statistics(
     )
 
     # The number of ranges is bounded, so the list of wanted ones is too.
-    candidates = ranged.join(F.broadcast(targets.select("_range").distinct()), "_range", "semi")
+    candidates = ranged.join(F.broadcast(targets.select("_range").distinct()), "_range")
     in_range = Window.partitionBy(*by, "_range").orderBy("_key")
     values = (
         candidates.groupBy(*by, "_range", "_key")

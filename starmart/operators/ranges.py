@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from starmart.sources.files import MICROSECOND_FORMATS
 
 ROWS_PER_RANGE = 2_000_000
 RANGES_PER_TASK = 4
-MAX_CUTS = 20_000
+MAX_CUTS = 16_000
 SAMPLES_PER_CUT = 40
 
 
@@ -55,7 +54,8 @@ def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     """
     keyed = rows.withColumn("_key", sort_key(*by, *order))
     row_count = max(rows.count(), 1)
-    wanted = max(RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), row_count // ROWS_PER_RANGE)
+    tasks = shuffle_partitions(rows.sparkSession)
+    wanted = max(RANGES_PER_TASK * tasks, row_count // ROWS_PER_RANGE)
     wanted = min(wanted, MAX_CUTS)
     sample = keyed.select("_key").sample(min(1.0, wanted * SAMPLES_PER_CUT / row_count), seed=0)
 
@@ -74,18 +74,19 @@ def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     )
     cuts = F.from_json(F.lit(drawn.cuts), ArrayType(keyed.schema["_key"].dataType))
     in_cut_group = group_hash(F.col("_key")).isin(drawn.groups) if by else F.lit(True)
-    return Ranges(keyed.withColumn("_range", _range_number(cuts, wanted)), in_cut_group)
+    return Ranges(_with_range_number(keyed, cuts, wanted), in_cut_group)
 
 
-def _range_number(cuts: Column, max_cuts: int) -> Column:
-    """Binary search: twice the number of cuts below `_key`, plus 1 if the next cut equals it."""
-    key = F.col("_key")
-    strides = [2**power for power in range(int(math.log2(max_cuts)), -1, -1)]
+def _with_range_number(keyed: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
+    """Add `_range`: twice the number of cuts below `_key`, plus 1 if the next cut equals it.
 
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
-
-    def number(below: Column) -> Column:
-        return below * 2 + F.get(cuts, below).eqNullSafe(key).cast("int")
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance, number)
+    The binary search takes one projection per step, which Spark compiles; a loop written with
+    `aggregate` would be interpreted and several times slower.
+    """
+    key, below = F.col("_key"), F.col("_range")
+    keyed = keyed.withColumn("_range", F.lit(0))
+    for power in reversed(range(max_cuts.bit_length())):
+        stride = 2**power
+        advance = F.when(F.get(cuts, below + (stride - 1)) < key, stride).otherwise(0)
+        keyed = keyed.withColumn("_range", below + advance)
+    return keyed.withColumn("_range", below * 2 + F.get(cuts, below).eqNullSafe(key).cast("int"))

@@ -21,7 +21,8 @@ def top_per_group(
     Spark applies such a limit before the shuffle too, so a hot group sends only `count` rows
     from each task.
     """
-    numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    in_group = Window.partitionBy(*by).orderBy(*order)
+    numbered = rows.withColumn(position, F.row_number().over(in_group))
     return numbered.where(F.col(position) <= count)
 
 

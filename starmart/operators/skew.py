@@ -1,12 +1,12 @@
-"""Find the keys that would overload a task, and keep their rows out of the shuffle."""
+"""Find the keys that would overload a task, so that their rows can avoid the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime.session import shuffle_partitions
@@ -16,8 +16,6 @@ MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 20_000
 SAMPLE_FRACTION = 0.002
 
-AddTotals = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
-
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold over half of a task's fair share of rows; None if none does.
@@ -40,28 +38,3 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return known | F.col(key).isNull() if None in values else known
 
     return reduce(and_, map(is_hot, keys))
-
-
-def using_group_totals(
-    rows: DataFrame, key: str, work: Callable[[DataFrame, AddTotals], DataFrame]
-) -> DataFrame:
-    """Run `work`, handing it a function that adds per-`key` aggregates to every row.
-
-    Ordinary groups get them from a window, in one shuffle however often `work` asks. A window
-    would put a hot group in a single task, so those rows stay where they are and get their
-    totals by broadcast: one row for each of at most `MAX_HOT_KEYS` groups.
-    """
-
-    def by_window(part: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        group = Window.partitionBy(key)
-        return part.withColumns({name: total.over(group) for name, total in totals.items()})
-
-    def by_broadcast(part: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        named = [total.alias(name) for name, total in totals.items()]
-        groups = F.broadcast(part.groupBy(F.col(key).alias("_group")).agg(*named))
-        return part.join(groups, F.col(key).eqNullSafe(F.col("_group"))).drop("_group")
-
-    is_hot = hot_key_filter(rows, [key])
-    if is_hot is None:
-        return work(rows, by_window)
-    return work(rows.where(~is_hot), by_window).unionByName(work(rows.where(is_hot), by_broadcast))

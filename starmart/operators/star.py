@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
+from starmart.functions.numbers import sums
 from starmart.operators.joins import broadcast_if_small, lookup
 from starmart.runtime.scratch import materialize
 
@@ -42,7 +43,8 @@ class Star:
         being one. The fact is summed per key first, so the joins see each key once, hot or not.
         """
         count_distinct = count_distinct or {}
-        rows = self.fact.groupBy(self._keys_of([*by, *count_distinct.values()])).agg(*self._sums())
+        keys = self._keys_of([*by, *count_distinct.values()])
+        rows = self.fact.groupBy(keys).agg(*sums(*self.measures))
         labels = []
         for name, wanted in by.items():
             described, added = self._describe(name, wanted)
@@ -52,7 +54,7 @@ class Star:
             F.count_distinct(F.struct(*self.keys[name])).alias(output)
             for output, name in count_distinct.items()
         ]
-        return rows.groupBy(labels).agg(*self._sums(), *counts)
+        return rows.groupBy(labels).agg(*sums(*self.measures), *counts)
 
     def details(self, columns: Sequence[str], attributes: Attributes) -> DataFrame:
         """The facts one by one, with some of their `columns` and their dimensions' attributes.
@@ -74,7 +76,7 @@ class Star:
         key_sets = list(map(self._keys_of, grains))
         all_keys = self._keys_of(name for grain in grains for name in grain)
         grouped = self.fact.groupingSets(key_sets, *all_keys)
-        summed = materialize(grouped.agg(*self._sums(), F.grouping_id().alias("_grain")))
+        summed = materialize(grouped.agg(*sums(*self.measures), F.grouping_id().alias("_grain")))
 
         def summary(keys: list[str]) -> Star:
             left_out = sum(1 << bit for bit, key in enumerate(all_keys[::-1]) if key not in keys)
@@ -90,6 +92,3 @@ class Star:
 
     def _keys_of(self, names: Iterable[str]) -> list[str]:
         return list(dict.fromkeys(key for name in names for key in self.keys[name]))
-
-    def _sums(self) -> list[Column]:
-        return [F.sum(measure).alias(measure) for measure in self.measures]

@@ -15,7 +15,6 @@ from starmart.functions import ColumnOrName, as_column
 from starmart.functions.numbers import or_zero, whole_quotient
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ranges import split_into_ranges
-from starmart.runtime.session import shuffle_partitions
 
 ROWS_PER_CHUNK = 5_000
 
@@ -42,10 +41,10 @@ def with_running(
     ranges = split_into_ranges(rows, by, order)
     all_tied = F.col("_range") % 2 == 1
 
-    # Tied rows need not meet to be ranked, so a range of them is spread over all tasks.
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
+    # Tied rows need not meet to be ranked, so a range of them stays split as the input was.
+    pieces = ranges.rows.withColumn("_piece", F.when(all_tied, F.spark_partition_id()))
     in_order = [as_column(column).asc_nulls_last() for column in order]
-    in_range = Window.partitionBy(*by, "_range", F.when(all_tied, spread)).orderBy(*in_order)
+    in_range = Window.partitionBy(*by, "_range", "_piece").orderBy(*in_order)
     through_range = Window.partitionBy(*by).orderBy("_range")
     before_range = through_range.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -75,9 +74,9 @@ def with_running(
         .agg(*(total.alias(name) for name, total in per_range.items()))
         .select(*by, "_range", *(carry.alias(_carry(name)) for name, carry in carried.items()))
     )
-    windowed = ranges.rows.withColumns(local)
+    windowed = pieces.withColumns(local)
     joined = join_null_safe(windowed, F.broadcast(carries), [*by, "_range"], "left")
-    return joined.withColumns(combined).drop("_key", "_range", *map(_carry, combined))
+    return joined.withColumns(combined).drop("_key", "_range", "_piece", *map(_carry, combined))
 
 
 def with_sliding(

@@ -39,7 +39,9 @@ def customer_territory_union(spark: SparkSession, source: Source) -> DataFrame:
     pair = ["customer_id", "territory_id"]
     tables = ("raw_customer", "raw_order_header", "customer_extracts")
     # One bit per table counts the tables without the extra shuffle of a distinct count.
-    parts = {1 << bit: read_table(spark, source, name).select(pair) for bit, name in enumerate(tables)}
+    parts = {
+        1 << bit: read_table(spark, source, name).select(pair) for bit, name in enumerate(tables)
+    }
     return (
         stack(parts, "table_bit")
         .groupBy(pair)
@@ -52,5 +54,6 @@ def customer_territory_union(spark: SparkSession, source: Source) -> DataFrame:
 
 def person_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Every person's level in the chain of who reports to whom, and the person at its top."""
-    people = read_table(spark, source, "raw_person").withColumnRenamed("business_entity_id", "person_id")
+    person_id = F.col("business_entity_id").alias("person_id")
+    people = read_table(spark, source, "raw_person").select(person_id, "parent_id")
     return walk_hierarchy(people, "person_id", "parent_id")

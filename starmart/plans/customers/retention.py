@@ -22,8 +22,9 @@ def cohort_retention(spark: SparkSession, source: Source, months: int = 12) -> D
         .dropna()
         .distinct()
     )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
     return (
-        active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        active_months.withColumn("cohort_month", first_month)
         .withColumn("months_since_first", months_apart("cohort_month", "month"))
         .where(F.col("months_since_first") <= months)
         .groupBy("cohort_month", "months_since_first")
@@ -33,6 +34,7 @@ def cohort_retention(spark: SparkSession, source: Source, months: int = 12) -> D
 
 def order_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers placed each number of orders, exactly and in bands."""
+    whole_segment = Window.partitionBy("segment")
     return (
         read_table(spark, source, "raw_order_header")
         .where(F.col("customer_id").isNotNull())
@@ -41,5 +43,5 @@ def order_frequency(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("order_count")
         .agg(F.count("*").alias("customer_count"))
         .withColumn("segment", band("order_count", ORDER_COUNT_BANDS, "1 order"))
-        .withColumn("segment_customers", F.sum("customer_count").over(Window.partitionBy("segment")))
+        .withColumn("segment_customers", F.sum("customer_count").over(whole_segment))
     )

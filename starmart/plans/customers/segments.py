@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
-from starmart.functions.numbers import band, money_sum, or_zero, ratio, rounded, rounded_ratio
+from starmart.functions.numbers import (
+    band,
+    money_sum,
+    or_zero,
+    ratio,
+    rounded,
+    rounded_ratio,
+    zero_filled,
+)
 from starmart.operators.joins import broadcast_if_small, lookup
 from starmart.operators.quantiles import with_ntiles
 from starmart.operators.windows import with_running
+from starmart.plans.revenue.summaries import order_sums
 from starmart.runtime.scratch import materialize, materialize_measured
 from starmart.sources.frames import from_memory
 from starmart.sources.tables import Source, read_table
@@ -76,14 +85,16 @@ def customer_tiers(spark: SparkSession, source: Source) -> DataFrame:
     customers = materialize(
         read_table(spark, source, "raw_customer")
         .join(per_customer, "customer_id", "left")
-        .select("customer_id", *(or_zero(name).alias(name) for name in per_customer.columns[1:]))
+        .select("customer_id", *zero_filled("order_count", "revenue", "avg_line_value"))
     )
     lowest_tier = F.when(F.col("revenue") > 0, "Bronze").otherwise("Inactive")
     tiered = customers.withColumn("customer_tier", band("revenue", SPEND_TIERS, lowest_tier))
     return with_running(tiered, [-F.col("revenue")], rank="revenue_rank")
 
 
-def segment_sales(spark: SparkSession, source: Source, segments: Any = MARKET_SEGMENTS) -> DataFrame:
+def segment_sales(
+    spark: SparkSession, source: Source, segments: Any = MARKET_SEGMENTS
+) -> DataFrame:
     """Orders and revenue by the customer's territory and market segment.
 
     `segments` maps `person_type` to `segment`, as pairs or as a pandas, Polars or Arrow frame.
@@ -93,15 +104,7 @@ def segment_sales(spark: SparkSession, source: Source, segments: Any = MARKET_SE
         F.col("business_entity_id").alias("person_id"), "person_type"
     )
     customers = lookup(read_table(spark, source, "raw_customer"), person_types, "person_id")
-    per_customer = (
-        read_table(spark, source, "raw_order_header")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count("total_due").alias("priced_orders"),
-            F.sum("total_due").alias("revenue"),
-        )
-    )
+    per_customer = order_sums(read_table(spark, source, "raw_order_header"), "customer_id")
     return (
         per_customer.join(customers, "customer_id")
         .join(broadcast_if_small(mapping), "person_type", "left")

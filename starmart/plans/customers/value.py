@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_sum, or_zero, rounded, rounded_percent
+from starmart.operators.joins import lookup
 from starmart.operators.quantiles import order_statistics
 from starmart.operators.ranking import best_first, top_per_group
+from starmart.operators.windows import whole_table
 from starmart.runtime.scratch import materialize_measured
 from starmart.sources.tables import Source, read_table
 
@@ -20,7 +22,9 @@ def pareto_split(spark: SparkSession, source: Source, top_percent: int = 20) ->
     """
     spend = F.col("spend")
     customers, measured = materialize_measured(
-        _customer_orders(spark, source).groupBy("customer_id").agg(or_zero(F.sum("total_due")).alias("spend")),
+        _customer_orders(spark, source)
+        .groupBy("customer_id")
+        .agg(or_zero(F.sum("total_due")).alias("spend")),
         count=F.count("*"),
     )
     top_count = measured["count"] * top_percent // 100
@@ -63,10 +67,11 @@ def high_value_customers(spark: SparkSession, source: Source, total_above: int =
             F.max("total_due").alias("highest_order"),
         )
         .where(F.col("total_amount") > total_above)
+        .join(accounts, "customer_id")
     )
     # With the amount in the join key, a busy customer's orders are spread over many tasks.
-    amounts = orders.select("sales_order_id", "customer_id", F.col("total_due").alias("highest_order"))
-    return amounts.join(accounts.join(valuable, "customer_id"), ["customer_id", "highest_order"]).select(
+    amounts = orders.withColumnRenamed("total_due", "highest_order")
+    return amounts.join(valuable, ["customer_id", "highest_order"]).select(
         "sales_order_id",
         "customer_id",
         "account_number",
@@ -76,6 +81,27 @@ def high_value_customers(spark: SparkSession, source: Source, total_above: int =
     )
 
 
+def premium_product_buyers(spark: SparkSession, source: Source, times_mean: int = 2) -> DataFrame:
+    """Customers who have bought a product listed above a multiple of the catalogue's mean price."""
+    products = read_table(spark, source, "raw_product")
+    prices = whole_table(products, total=F.sum("list_price"), count=F.count("list_price"))
+    premium = products.where(F.col("list_price") * prices["count"] > times_mean * prices["total"])
+    premium_orders = (
+        lookup(read_table(spark, source, "raw_order_detail"), premium, "product_id", "semi")
+        .select("sales_order_id", F.lit(True).alias("is_premium"))
+        .distinct()
+    )
+    buyers = (
+        _customer_orders(spark, source)
+        .join(premium_orders, "sales_order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("order_count"), F.count("is_premium").alias("premium_orders"))
+        .where(F.col("premium_orders") > 0)
+    )
+    accounts = read_table(spark, source, "raw_customer").select("customer_id", "account_number")
+    return accounts.join(buyers, "customer_id")
+
+
 def customer_top_orders(spark: SparkSession, source: Source, per_customer: int = 3) -> DataFrame:
     """Each customer's largest orders."""
     return top_per_group(

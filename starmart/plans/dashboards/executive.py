@@ -10,9 +10,10 @@ from starmart.functions.numbers import or_zero, rounded, rounded_ratio
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import stack
 from starmart.plans.products.catalog import product_sales, with_category
+from starmart.plans.revenue.summaries import order_sums
 from starmart.plans.warehouse.staging import staged
 from starmart.runtime.scratch import materialize
-from starmart.sources.tables import Source
+from starmart.sources.tables import Source, read_table
 
 
 def executive_dashboard(spark: SparkSession, source: Source, top_territories: int = 6) -> DataFrame:
@@ -21,20 +22,16 @@ def executive_dashboard(spark: SparkSession, source: Source, top_territories: in
     Revenue is the order total with tax and freight, except by category, where it is line totals.
     """
     staging = staged(spark, source)
-    orders = staging["order_header"]
+    orders = read_table(spark, source, "raw_order_header")
     # Four of the panels are sums over this one small summary of the orders.
-    summary = materialize(
-        orders.groupBy(month_start("order_date").alias("month"), "territory_id").agg(
-            F.count("*").alias("orders"),
-            F.count("total_amount").alias("priced_orders"),
-            F.sum("total_amount").alias("revenue"),
-        )
-    )
+    month = month_start("order_date").alias("month")
+    summary = materialize(order_sums(orders, month, "territory_id"))
 
     def revenue_by(rows: DataFrame, label: Column) -> DataFrame:
         return rows.groupBy(label.alias("label")).agg(F.sum("revenue").alias("value"))
 
-    territories = revenue_by(summary.join(staging["territory"], "territory_id"), F.col("territory_name"))
+    placed = summary.join(staging["territory"], "territory_id")
+    territories = revenue_by(placed, F.col("territory_name"))
     years = revenue_by(summary, F.date_format("month", "yyyy"))
     categorised = with_category(product_sales(staging["order_detail"]), source)
     panels = {

@@ -7,13 +7,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import pivot, stack
-from starmart.operators.star import Star
 from starmart.plans.dashboards.stars import live_star, sales_star
 from starmart.plans.quality.suites import REGIONS
 from starmart.sources.schemas import LINE_KEY
@@ -53,7 +52,8 @@ def sales_dashboard(
         ),
         "leaderboard": reps.where(F.col("label") != ""),
     }
-    return stack(cards, "card").select("card", "label", "sublabel", *star.measures, "customer_count")
+    columns = ["card", "label", "sublabel", "net_amount", "line_count", "customer_count"]
+    return stack(cards, "card").select(columns)
 
 
 def sales_by_region_category(
@@ -84,10 +84,12 @@ def sales_by_quarter_region(
 
 def top_product_drill_through(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines behind the best-selling product's bar, with customer and territory."""
-    star = _behind_highest_bar(live_star(spark, source), "product", "product_name")
-    lines = star.details(
+    star = live_star(spark, source)
+    name = F.col("product_name")
+    is_best_seller = _is_highest_bar(star.totals({"product": [name]}), "product_name")
+    lines = star.where("product", is_best_seller).details(
         [*LINE_KEY, "date_actual", "customer_id", "order_qty", "net_amount"],
-        {"customer": ["customer_name"], "product": ["product_name"], "territory": ["territory_name"]},
+        {"customer": ["customer_name"], "product": [name], "territory": ["territory_name"]},
     )
     return lines.select(
         *LINE_KEY,
@@ -101,8 +103,19 @@ def top_product_drill_through(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _behind_highest_bar(star: Star, dimension: str, label: str) -> Star:
-    """The facts of the label with the greatest net amount; the least label wins a tie."""
-    bars = star.totals({dimension: [label]}).dropna()
-    highest = [bar[label] for bar in bars.orderBy(best_first("net_amount", label)).take(1)]
-    return star.where(dimension, F.col(label).isin(highest))
+def top_rep_drill_through(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders behind the first name on the reps' leaderboard, with customer and territory."""
+    star = live_star(spark, source, by_product=False)
+    name = F.col("sales_person_name")
+    named_reps = star.totals({"sales_person": [name]}).where(name != "")
+    orders = star.where("sales_person", _is_highest_bar(named_reps, "sales_person_name")).details(
+        ["sales_order_id", "date_actual", *star.measures],
+        {"customer": ["customer_name"], "sales_person": [name], "territory": ["territory_name"]},
+    )
+    return orders.withColumnRenamed("date_actual", "order_date")
+
+
+def _is_highest_bar(bars: DataFrame, label: str) -> Column:
+    """A test for the label with the greatest net amount; the least label wins a tie."""
+    highest = bars.dropna().orderBy(best_first("net_amount", label)).take(1)
+    return F.col(label).isin([bar[label] for bar in highest])

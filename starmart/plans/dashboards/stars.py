@@ -6,9 +6,11 @@ product, sales_person and territory, so the same question can be put to any of t
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_start
+from starmart.functions.numbers import sums
 from starmart.operators.star import Star
 from starmart.plans.warehouse.facts import PARTITION_COLUMN, lines_with_header
 from starmart.plans.warehouse.marts import DIMENSION_KEYS, DIMENSIONS
@@ -38,9 +40,11 @@ def sales_star(
 def stored_star(warehouse: Warehouse) -> Star:
     """The stored marts, linked by their surrogate keys."""
 
-    def dimension(name: str):
+    def dimension(name: str) -> DataFrame:
         rows = warehouse.marts[_DIMENSIONS[name][0]]
-        return rows.withColumn(PARTITION_COLUMN, F.col("year")) if name == "date" else rows
+        if name == "date":
+            return rows.withColumn(PARTITION_COLUMN, month_start("date_actual"))
+        return rows
 
     keys = {name: (DIMENSION_KEYS[mart],) for name, (mart, _) in _DIMENSIONS.items()}
     # With the partition column in the link, a filter on the calendar prunes the fact's folders.
@@ -64,7 +68,7 @@ def live_star(spark: SparkSession, source: Source, *, by_product: bool = True) -
     if by_product:
         fact = lines_with_header(lines, header, *order_ids)
     else:
-        orders = lines.groupBy("sales_order_id").agg(*(F.sum(name).alias(name) for name in MEASURES))
+        orders = lines.groupBy("sales_order_id").agg(*sums(*MEASURES))
         fact = orders.join(header.select("sales_order_id", *order_ids), "sales_order_id")
     dimensions = LazyTables(
         _DIMENSIONS, lambda name: DIMENSIONS[_DIMENSIONS[name][0]].rows(spark, staging)

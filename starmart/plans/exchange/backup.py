@@ -7,15 +7,13 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.numbers import or_zero
-from starmart.operators.profiling import table_difference
-from starmart.operators.reshape import stack
+from starmart.operators.profiling import compare_tables
 from starmart.runtime.folders import Folder
 from starmart.runtime.threads import for_each_table
 from starmart.sources.files import read_parquet, write_parquet
+from starmart.sources.frames import from_memory
 from starmart.sources.schemas import SALES_TABLE_KEYS
 from starmart.sources.tables import LazyTables, Source, read_as_stored, table_path
 from starmart.storage.warehouse import Layer, Warehouse
@@ -27,7 +25,11 @@ _MANIFEST = "_tables.json"
 
 def back_up(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the tables to a new folder. The list of schemas comes last and marks it complete."""
-    for_each_table(spark, tables, lambda name: write_parquet(tables[name], table_path(folder, name)))
+
+    def save_table(name: str) -> None:
+        write_parquet(tables[name], table_path(folder, name))
+
+    for_each_table(spark, tables, save_table)
     schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
     Folder(spark, folder).create_text(_MANIFEST, json.dumps(schemas))
 
@@ -38,7 +40,8 @@ def restore(folder: str, target: Layer) -> dict[str, DataFrame]:
 
     def restore_table(name: str) -> DataFrame:
         schema = StructType.fromJson(schemas[name])
-        return target.table(name).replace(read_parquet(target.spark, table_path(folder, name), schema))
+        saved = read_parquet(target.spark, table_path(folder, name), schema)
+        return target.table(name).replace(saved)
 
     return for_each_table(target.spark, schemas, restore_table)
 
@@ -51,17 +54,15 @@ def database_backup_restore(
 ) -> DataFrame:
     """Back up the sales tables and feeds, restore them into the layer `restored`, and compare."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    backup_folder = backup_folder or f"{warehouse.path}/backups/{uuid4().hex}"
+    backup_folder = backup_folder or f"{warehouse.path}/_backups/{uuid4().hex}"
     originals = LazyTables(BACKED_UP_TABLES, lambda name: read_as_stored(spark, source, name))
     back_up(spark, originals, backup_folder)
     restored = restore(backup_folder, warehouse.layer("restored"))
-    proofs = {name: _compare(originals[name], copy) for name, copy in restored.items()}
-    return stack(proofs, "table_name")
 
+    def prove(name: str) -> tuple:
+        row_count, differing_rows = compare_tables(originals[name], restored[name])
+        return name, row_count, ",".join(restored[name].columns), differing_rows
 
-def _compare(original: DataFrame, copy: DataFrame) -> DataFrame:
-    return table_difference(original, copy).agg(
-        copy.groupBy().count().scalar().alias("row_count"),
-        F.lit(",".join(copy.columns)).alias("column_names"),
-        or_zero(F.sum("surplus")).alias("differing_rows"),
-    )
+    proofs = list(for_each_table(spark, restored, prove).values())
+    schema = "table_name string, row_count bigint, column_names string, differing_rows bigint"
+    return from_memory(spark, proofs, schema)

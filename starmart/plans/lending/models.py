@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import mean, or_zero
 from starmart.operators.joins import lookup
 from starmart.plans.warehouse.staging import StagingModel
+from starmart.runtime.scratch import materialize
 
 # Each model is named after its CSV folder and keeps the place that a record came from.
 _PLACE = ("file_name", "line_no")
@@ -60,5 +61,6 @@ def _with_loan_figures(
         mean("days_borrowed").alias("avg_days_borrowed"),
         F.max("loaned_at").alias("last_loaned_at"),
     )
-    joined = lookup(records.drop(*_PLACE), figures, key)
+    # Stored first, so that the lookup knows their size and the loans are read only once.
+    joined = lookup(records.drop(*_PLACE), materialize(figures), key)
     return joined.withColumns({name: or_zero(name) for name in counts})

@@ -25,7 +25,8 @@ def order_page(spark: SparkSession, source: Source, offset: int = 200, size: int
         F.desc_nulls_last("total_due"),
         F.asc("sales_order_id"),
     ]
-    rows = page(orders.select("sales_order_id", "status", "ship_date", "total_due"), order, size, offset)
+    shown = orders.select("sales_order_id", "status", "ship_date", "total_due")
+    rows = page(shown, order, size, offset)
     return rows.withColumn("position", F.col("position").cast("bigint"))
 
 

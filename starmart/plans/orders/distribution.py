@@ -79,7 +79,10 @@ def approx_distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
         read_table(spark, source, "raw_order_header")
         .where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"),
+        )
         .withColumns({"year": F.date_format("month", "yyyy"), "month": month_label("month")})
     )
     periods = months.rollup("year", "month").agg(

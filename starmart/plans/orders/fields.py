@@ -16,7 +16,8 @@ def order_charges_unpivot(
 ) -> DataFrame:
     """One row per order and charge, for the money columns whose names match a pattern."""
     orders = read_table(spark, source, "raw_order_header")
-    return unpivot(orders, ["sales_order_id"], matching_columns(orders, pattern), "charge", "amount")
+    charges = matching_columns(orders, pattern)
+    return unpivot(orders, ["sales_order_id"], charges, "charge", "amount")
 
 
 def order_text_cleanup(spark: SparkSession, source: Source) -> DataFrame:

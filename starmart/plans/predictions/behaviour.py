@@ -67,10 +67,12 @@ class BehaviourModel:
         )
         if measured["count"] < MIN_EXAMPLES or not measured["varies"]:
             return cls(family, measured["mean"] or 0.0)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        fitted = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=1e-4).fit(vectors)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=1e-4)
+        fitted = regression.fit(assembler.transform(training))
         intercept, *weights = (
-            round(float(value), _COEFFICIENT_DIGITS) for value in (fitted.intercept, *fitted.coefficients)
+            round(float(value), _COEFFICIENT_DIGITS)
+            for value in (fitted.intercept, *fitted.coefficients)
         )
         return cls(family, measured["mean"], intercept, tuple(weights))
 

@@ -62,7 +62,8 @@ def customer_lifetime_value(
     )
     model = BehaviourModel.fit(examples, F.col("next_year_orders"), "poisson")
     retention = min(measured["retention"] or 0.0, 1.0)
-    present_value = sum(retention**year / (1 + discount_rate) ** (year + 1) for year in range(years))
+    discount = 1 / (1 + discount_rate)
+    present_value = sum(retention**year * discount ** (year + 1) for year in range(years))
 
     past_orders = orders.where(F.col("order_date") < clock_time(cutoff))
     margins, overall = materialize_measured(

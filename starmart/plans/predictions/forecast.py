@@ -33,7 +33,8 @@ def revenue_forecast(
     months = materialize(
         read_table(spark, source, "raw_order_header")
         .where(offset.between(-12 * history_years, 11))
-        .groupBy(F.pmod(offset, F.lit(12)).alias("season"), (-F.floor(offset / 12)).alias("years_ago"))
+        .withColumns({"season": F.pmod(offset, F.lit(12)), "years_ago": -F.floor(offset / 12)})
+        .groupBy("season", "years_ago")
         .agg(or_zero(money_sum("total_due")).alias("revenue"))
     )
     revenue, years_ago = F.col("revenue"), F.col("years_ago")

@@ -76,8 +76,8 @@ def dearest_products(spark: SparkSession, source: Source, per_category: int = 3)
     )
 
 
-def _categorised(products: DataFrame, source: Source) -> DataFrame:
-    rows = _step_up(products, source, "subcategory", "product_subcategory_id", "product_category_id")
+def _categorised(rows: DataFrame, source: Source) -> DataFrame:
+    rows = _step_up(rows, source, "subcategory", "product_subcategory_id", "product_category_id")
     return _step_up(rows, source, "category", "product_category_id")
 
 

@@ -35,7 +35,8 @@ def source_freshness(
         .when(age <= error_after_hours * _SECONDS_PER_HOUR, "warn")
         .otherwise("error")
     )
-    return newest.withColumns({"age_hours": age.cast("double") / _SECONDS_PER_HOUR, "status": status})
+    age_hours = age.cast("double") / _SECONDS_PER_HOUR
+    return newest.withColumns({"age_hours": age_hours, "status": status})
 
 
 def source_table_overview(spark: SparkSession, source: Source) -> DataFrame:

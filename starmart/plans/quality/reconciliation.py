@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators.checks import reconcile
 from starmart.operators.profiling import table_difference
 from starmart.operators.reshape import stack
+from starmart.plans.dashboards.stars import sales_star
+from starmart.plans.products.catalog import product_sales
 from starmart.plans.quality.suites import SUBTOTAL_TOLERANCE
-from starmart.plans.warehouse.facts import sales_fact
 from starmart.plans.warehouse.staging import staged
 from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Source, read_table
@@ -35,7 +36,7 @@ def reconcile_order_totals(
     """
     staging = staged(spark, source)
     header, detail = staging["order_header"], staging["order_detail"]
-    fact = warehouse.marts["fact_sales"] if warehouse else sales_fact(detail, header)
+    fact = sales_star(spark, source, warehouse).fact
     layers = {
         "staging": order_totals(header, detail),
         "fact": order_totals(header, fact, "net_amount"),
@@ -43,6 +44,22 @@ def reconcile_order_totals(
     return stack(layers, "layer").where(F.col("diff") > tolerance)
 
 
+def reconcile_product_revenue(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """List the product names whose revenue in the star differs from that of the staged lines."""
+    staging = staged(spark, source)
+    sales = product_sales(staging["order_detail"])
+    in_staging = sales.join(staging["product"], "product_id", "left")
+    in_star = sales_star(spark, source, warehouse).totals({"product": ["product_name"]})
+    return (
+        in_staging.unionByName(in_star, allowMissingColumns=True)
+        .groupBy("product_name")
+        .agg(F.sum("revenue").alias("staging_amount"), F.sum("net_amount").alias("star_amount"))
+        .where(~F.col("staging_amount").eqNullSafe(F.col("star_amount")))
+    )
+
+
 def orphan_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why the fact has fewer rows than there are lines: list the missing headers."""
     detail = read_table(spark, source, "raw_order_detail")

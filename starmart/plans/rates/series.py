@@ -34,7 +34,8 @@ def rate_moving_average(spark: SparkSession, source: Source) -> DataFrame:
     quotes = materialize(
         read_records(spark, source, "rates")
         .dropna(subset=["currency_code", "timestamp"])
-        .select(*_PLACE, "currency_code", F.col("timestamp").alias("epoch_seconds"), "exchange_rate")
+        .select(*_PLACE, "currency_code", "timestamp", "exchange_rate")
+        .withColumnRenamed("timestamp", "epoch_seconds")
     )
 
     def smoothed(in_time: WindowSpec) -> dict[str, Column]:

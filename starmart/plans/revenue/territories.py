@@ -12,6 +12,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.ranking import best_first, first_per_key
 from starmart.operators.windows import with_running
 from starmart.plans.products.catalog import product_sales, with_category
+from starmart.plans.revenue.summaries import order_sums
 from starmart.plans.warehouse.facts import lines_with_header
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.tables import Source, read_table
@@ -75,15 +76,14 @@ def revenue_by_historic_territory(spark: SparkSession, source: Source) -> DataFr
     orders = read_table(spark, source, "raw_order_header")
     extracts = read_table(spark, source, "customer_extracts")
     matched = asof_join(
-        orders.select("sales_order_id", "customer_id", "order_date", "total_due"),
+        orders.select("customer_id", "order_date", "total_due"),
         extracts.select("customer_id", "extracted_at", "territory_id"),
         "order_date",
         "extracted_at",
         by=["customer_id"],
     )
-    per_customer = matched.groupBy(
-        "customer_id", F.year("order_date").alias("year"), "territory_id"
-    ).agg(F.count("*").alias("orders"), F.sum("total_due").alias("revenue"))
+    year = F.year("order_date").alias("year")
+    per_customer = order_sums(matched, "customer_id", year, "territory_id")
 
     # As a struct, a known customer without a territory differs from an unknown customer.
     today = read_table(spark, source, "raw_customer").select(

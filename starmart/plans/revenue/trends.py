@@ -6,9 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of, month_label, month_start, weekday_number
-from starmart.functions.numbers import money_sum, ratio, rounded, rounded_percent, rounded_ratio
+from starmart.functions.numbers import (
+    money_sum,
+    ratio,
+    rounded,
+    rounded_percent,
+    rounded_ratio,
+    zero_filled,
+)
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import pivot
+from starmart.operators.windows import whole_table
+from starmart.plans.revenue.summaries import order_sums
+from starmart.plans.warehouse.dimensions import date_dimension
+from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Source, read_table
 
 
@@ -62,16 +73,28 @@ def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def calendar_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """Every calendar day from the first order to the last, with its orders and revenue or 0."""
+    days = materialize(
+        read_table(spark, source, "raw_order_header")
+        .groupBy(day_of("order_date").alias("date_actual"))
+        .agg(F.count("*").alias("order_count"), money_sum("total_due").alias("revenue"))
+    )
+    span = whole_table(days, first=F.min("date_actual"), last=F.max("date_actual"))
+    calendar = date_dimension(spark)
+    return (
+        calendar.where(F.col("date_actual").between(span["first"], span["last"]))
+        .join(days, "date_actual", "left")
+        .select(*calendar.columns, *zero_filled("order_count", "revenue"))
+    )
+
+
 def order_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Order counts and mean order value by month of the year and by weekday (Sunday is 0)."""
-    cells = (
-        read_table(spark, source, "raw_order_header")
-        .groupBy(F.month("order_date").alias("month"), weekday_number("order_date").alias("weekday"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count("total_due").alias("priced_orders"),
-            F.sum("total_due").alias("revenue"),
-        )
+    cells = order_sums(
+        read_table(spark, source, "raw_order_header"),
+        F.month("order_date").alias("month"),
+        weekday_number("order_date").alias("weekday"),
     )
     return (
         cells.unpivot(["orders", "priced_orders", "revenue"], None, "period_type", "period")

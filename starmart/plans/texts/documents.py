@@ -27,7 +27,8 @@ def text_search(
 def text_length_by_rating(spark: SparkSession, source: Source) -> DataFrame:
     """The number of reviews and their mean length for each rating."""
     # Measured before the join, so that no text is shuffled.
-    lengths = read_table(spark, source, "documents").select("doc_id", F.length("text").alias("length"))
+    length = F.length("text").alias("length")
+    lengths = read_table(spark, source, "documents").select("doc_id", length)
     return (
         lengths.join(read_table(spark, source, "labels"), "doc_id")
         .groupBy(F.col("quality").alias("rating"))

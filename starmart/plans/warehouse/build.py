@@ -38,8 +38,7 @@ def store_star(warehouse: Warehouse, source: Source) -> dict[str, DataFrame]:
     No mart reads another, so all are written side by side, and published once all are written.
     """
     publish_staging(warehouse, source)
-    drafts = _write_drafts(warehouse, list(STAR))
-    return {name: warehouse.marts.table(name).publish(draft) for name, draft in drafts.items()}
+    return _publish(warehouse, _write_drafts(warehouse, list(STAR)))
 
 
 def warehouse_gated_build(
@@ -85,20 +84,21 @@ class _GatedBuild:
     def build_dimensions(self) -> None:
         ready = [name for name, mart in DIMENSIONS.items() if self._passed(*mart.inputs)]
         drafts = _write_drafts(self.warehouse, ready)
-        self._check(self._read(drafts), {name: suites.MARTS[name] for name in drafts})
-        self._publish({name: draft for name, draft in drafts.items() if self._passed(name)})
+        self._check(_read(self.warehouse, drafts), {name: suites.MARTS[name] for name in drafts})
+        sound = {name: draft for name, draft in drafts.items() if self._passed(name)}
+        self.published |= _publish(self.warehouse, sound)
 
     def build_fact(self) -> None:
         has_dimensions = self.published.keys() >= DIMENSIONS.keys()
         if not (has_dimensions and self._passed(*STAR["fact_sales"].inputs, "staged_totals")):
             return
         drafts = _write_drafts(self.warehouse, ["fact_sales"])
-        tables = {**self.published, **self._read(drafts)}
+        tables = {**self.published, **_read(self.warehouse, drafts)}
         totals = order_totals(self.staging["order_header"], tables["fact_sales"], "net_amount")
         suite = {"fact_sales": suites.MARTS["fact_sales"], "fact_totals": suites.ORDER_TOTALS}
         self._check({**tables, "fact_totals": totals}, suite)
         if self._passed(*suite):
-            self._publish(drafts)
+            self.published |= _publish(self.warehouse, drafts)
 
     def _check(self, tables: Mapping[str, DataFrame], suite: Suite) -> None:
         run = CheckRun(tables, suite)
@@ -110,13 +110,6 @@ class _GatedBuild:
     def _passed(self, *models: str) -> bool:
         return self.failed_models.isdisjoint(models)
 
-    def _read(self, drafts: Mapping[str, Version]) -> dict[str, DataFrame]:
-        return {name: self.warehouse.marts.table(name).read(each) for name, each in drafts.items()}
-
-    def _publish(self, drafts: Mapping[str, Version]) -> None:
-        for name, draft in drafts.items():
-            self.published[name] = self.warehouse.marts.table(name).publish(draft)
-
 
 def _write_drafts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, Version]:
     spark, staging, marts = warehouse.spark, warehouse.staging, warehouse.marts
@@ -128,6 +121,16 @@ def _write_drafts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, Versi
     return for_each_table(spark, names, write)
 
 
+def _read(warehouse: Warehouse, drafts: Mapping[str, Version]) -> dict[str, DataFrame]:
+    return {name: warehouse.marts.table(name).read(draft) for name, draft in drafts.items()}
+
+
+def _publish(warehouse: Warehouse, drafts: Mapping[str, Version]) -> dict[str, DataFrame]:
+    for name, draft in drafts.items():
+        warehouse.marts.table(name).publish(draft)
+    return _read(warehouse, drafts)
+
+
 def _acceptance_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Per mart: its rows, and the number and value of the fact lines that find a row in it.
 
@@ -135,8 +138,9 @@ def _acceptance_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     aggregation, so no join and no second pass is needed.
     """
     keys = {**DIMENSION_KEYS, "fact_sales": F.lit("")}
+    key_by_mart = F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))
     uses = marts["fact_sales"].select(
-        F.explode(F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))).alias("mart", "key"),
+        F.explode(key_by_mart).alias("mart", "key"),
         F.lit(1).alias("lines"),
         "net_amount",
     )

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_start
 from starmart.functions.keys import nullable_key, surrogate_key
-from starmart.functions.numbers import or_zero
+from starmart.functions.numbers import zero_filled
 from starmart.operators.allocation import allocate
 from starmart.operators.joins import lookup
 from starmart.plans.warehouse.staging import staged
@@ -17,7 +18,7 @@ from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source
 
 # Hashed date keys have no order, so stored facts are partitioned by this extra column.
-PARTITION_COLUMN = "order_year"
+PARTITION_COLUMN = "order_month"
 
 
 def lines_with_header(detail: DataFrame, header: DataFrame, *header_columns: str) -> DataFrame:
@@ -41,7 +42,7 @@ def sales_fact(detail: DataFrame, header: DataFrame, *more_columns: Column) -> D
     )
     date_key, customer_key, territory_key, sales_person_key = _order_keys()
     gross = F.col("unit_price") * F.col("order_qty")
-    return lines.select(
+    return _grouped_by_month(lines).select(
         date_key,
         customer_key,
         surrogate_key("product_id").alias("product_key"),
@@ -59,38 +60,51 @@ def sales_fact(detail: DataFrame, header: DataFrame, *more_columns: Column) -> D
         _discount(gross, F.col("unit_price_discount")).alias("discount_amount"),
         F.col("line_total").alias("net_amount"),
         *more_columns,
-        F.year("order_date").alias(PARTITION_COLUMN),
+        PARTITION_COLUMN,
     )
 
 
 def order_fact(detail: DataFrame, header: DataFrame) -> DataFrame:
     """One row per order, so that freight and tax can be summed without double counting."""
-    totals = {
-        "line_count": F.count("*"),
-        "units": F.sum("order_qty"),
-        "net_amount": F.sum("line_total"),
-    }
-    lines = detail.groupBy("sales_order_id").agg(*(each.alias(name) for name, each in totals.items()))
-    return header.join(lines, "sales_order_id", "left").select(
+    lines = detail.groupBy("sales_order_id").agg(
+        F.count("*").alias("line_count"),
+        F.sum("order_qty").alias("units"),
+        F.sum("line_total").alias("net_amount"),
+    )
+    return _grouped_by_month(header.join(lines, "sales_order_id", "left")).select(
         "sales_order_id",
         *_order_keys(),
         "subtotal_amount",
         "tax_amount",
         "freight_amount",
         "total_amount",
-        *(or_zero(name).alias(name) for name in totals),
-        F.year("order_date").alias(PARTITION_COLUMN),
+        *zero_filled("line_count", "units", "net_amount"),
+        PARTITION_COLUMN,
     )
 
 
 def freight_tax_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's freight and tax spread over its lines in proportion to their totals."""
     staging = staged(spark, source)
-    charges = {"freight_amount": "allocated_freight", "tax_amount": "allocated_tax"}
-    detail = staging["order_detail"].select(*LINE_KEY, "product_id", "line_total")
-    lines = lines_with_header(detail, staging["order_header"], *charges)
-    shares = allocate(lines, "sales_order_id", list(charges), "line_total", "sales_order_detail_id")
-    return shares.drop("line_total").withColumnsRenamed(charges)
+    charges = staging["order_header"].select(
+        "sales_order_id",
+        F.col("freight_amount").alias("allocated_freight"),
+        F.col("tax_amount").alias("allocated_tax"),
+    )
+    lines = staging["order_detail"].select(*LINE_KEY, "product_id", "line_total")
+    shares = allocate(lines, charges, "sales_order_id", "line_total", "sales_order_detail_id")
+    return shares.drop("line_total")
+
+
+def _grouped_by_month(rows: DataFrame) -> DataFrame:
+    """Add the partition column and arrange the rows for writing, before hashes make them wide.
+
+    Without this, every task would write a small file to every month. Rebalancing still splits a
+    large month over many tasks.
+    """
+    months = rows.withColumn(PARTITION_COLUMN, month_start("order_date"))
+    balanced = months.hint("rebalance", PARTITION_COLUMN)
+    return balanced.sortWithinPartitions(PARTITION_COLUMN, "sales_order_id")
 
 
 def _order_keys() -> list[Column]:
@@ -106,7 +120,9 @@ def _order_keys() -> list[Column]:
 def _discount(gross: Column, rate: Column) -> Column:
     """Gross times rate with all eight decimals, of which a plain product would keep only six.
 
-    The whole part of the rate needs four decimals and its fraction is narrow enough for eight.
+    A rate narrowed to twelve digits leaves room for them. An absurd rate that does not fit is
+    multiplied in two parts, its whole number and its fraction.
     """
     fraction = (rate % 1).cast("decimal(4,4)")
-    return (gross * (rate - fraction)).cast("decimal(33,4)") + gross * fraction
+    in_two_parts = (gross * (rate - fraction)).cast("decimal(33,4)") + gross * fraction
+    return F.coalesce(gross * rate.try_cast("decimal(12,4)"), in_two_parts)

@@ -13,7 +13,7 @@ from starmart.plans.warehouse.facts import sales_fact
 from starmart.plans.warehouse.staging import SALES_MODELS, staged
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source, read_table
-from starmart.storage.tables import UpsertTable
+from starmart.storage.tables import StoredTable
 from starmart.storage.warehouse import Warehouse
 
 TABLE = "fact_sales_incremental"
@@ -26,14 +26,15 @@ def fact_sales_incremental(
 
     Deliveries that were merged before hold nothing newer than the table, so a rerun skips them.
     """
-    table = (warehouse or Warehouse.temporary(spark)).marts.upsert_table(TABLE, LINE_KEY)
+    table = (warehouse or Warehouse.temporary(spark)).marts.table(TABLE)
     staging = staged(spark, source)
     if not table.exists():
         table.replace(_fact_rows(staging["order_detail"], staging["order_header"]))
 
     updates = read_table(spark, source, "order_detail_updates").dropna(subset="modified_date")
     stored_until = newest_change(table)
-    for extract_no, newest in sorted(updates.groupBy("extract_no").agg(F.max("modified_date")).collect()):
+    deliveries = updates.groupBy("extract_no").agg(F.max("modified_date")).collect()
+    for extract_no, newest in sorted(deliveries):
         if stored_until is None or newest > stored_until:
             delivery = updates.where(F.col("extract_no") == extract_no)
             merge_changed_lines(table, delivery, staging["order_header"], after=stored_until)
@@ -50,7 +51,7 @@ def fact_sales_incremental(
     )
 
 
-def newest_change(table: UpsertTable) -> datetime | None:
+def newest_change(table: StoredTable) -> datetime | None:
     """The greatest `modified_at` in the table.
 
     Each batch is newer than all before it, so only the last one with rows has to be read.
@@ -60,13 +61,13 @@ def newest_change(table: UpsertTable) -> datetime | None:
 
 
 def merge_changed_lines(
-    table: UpsertTable, changes: DataFrame, header: DataFrame, after: datetime | None
+    table: StoredTable, changes: DataFrame, header: DataFrame, after: datetime | None
 ) -> None:
     """Upsert the newest version of each line that was changed strictly `after` the given time."""
     if after is not None:
         changes = changes.where(F.col("modified_date") > clock_time(after))
     newest = first_per_key(changes, LINE_KEY, [F.desc("modified_date"), F.desc("update_id")])
-    table.upsert(_fact_rows(SALES_MODELS["order_detail"].apply(newest), header))
+    table.upsert(_fact_rows(SALES_MODELS["order_detail"].apply(newest), header), LINE_KEY)
 
 
 def _fact_rows(detail: DataFrame, header: DataFrame) -> DataFrame:

@@ -42,8 +42,10 @@ def raw_full_reload(
         table = raw.table(name)
         # The key is checked on the written files, so the source is read only once.
         draft = table.write_draft(read_as_stored(spark, source, name).select(*columns))
-        _require_primary_key(table.read(draft), name)
-        return table.publish(draft)
+        stored = table.read(draft)
+        _require_primary_key(stored, name)
+        table.publish(draft)
+        return stored
 
     def measures(table: DataFrame) -> dict[str, Column]:
         return {**size_measures(table), "newest_modified": F.max("modified_date")}

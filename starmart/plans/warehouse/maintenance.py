@@ -62,7 +62,8 @@ def constrained_line_append(
     """
     table = (warehouse or Warehouse.temporary(spark)).marts.table("order_lines_constrained")
     if not table.exists():
-        stamps = {"loaded_at": F.lit(None).cast("timestamp"), "row_uuid": F.lit(None).cast("string")}
+        nothing = F.lit(None)
+        stamps = {"loaded_at": nothing.cast("timestamp"), "row_uuid": nothing.cast("string")}
         table.replace(read_table(spark, source, "raw_order_detail").withColumns(stamps))
     stored = table.read()
     constraints = {"not_null": F.col("product_id").isNotNull(), "check": F.col("order_qty") > 0}

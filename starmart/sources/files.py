@@ -61,6 +61,8 @@ def read_csv(
         mode="FAILFAST",
         enforceSchema=False,
         inferSchema=schema is None,
+        # Left unset this is the NUL character, which is then lost in front of a quote.
+        charToEscapeQuoteEscaping='"',
         # With a marker that no text equals, only an unquoted empty field is null.
         nullValue=uuid4().hex,
     )

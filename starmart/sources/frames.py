@@ -27,3 +27,8 @@ def from_memory(spark: SparkSession, data: Any, schema: str) -> DataFrame:
     else:
         table = pa.table(data).select(columns.names).cast(arrow_schema)
     return spark.createDataFrame(table, columns)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets Spark see that it is empty without running a task."""
+    return spark.createDataFrame([], schema).limit(0)

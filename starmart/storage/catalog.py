@@ -13,18 +13,26 @@ from starmart.functions.text import quoted_name, sql_literal
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:
-    """Point the external table `name` at existing Parquet files."""
+    """Point the external table with this quoted name at existing Parquet files."""
+    definition = f"({schema.toDDL()}) USING parquet LOCATION {sql_literal(path)}"
+    if not partition_by:
+        unregister(spark, name)
+        spark.sql(f"CREATE TABLE {name} {definition}")
+        return
+    # Until its partitions are listed a table looks empty, so that happens under another name.
+    pending = name.removesuffix("`") + "__pending`"
+    unregister(spark, pending)
+    partitions = ", ".join(map(quoted_name, partition_by))
+    spark.sql(f"CREATE TABLE {pending} {definition} PARTITIONED BY ({partitions})")
+    spark.catalog.recoverPartitions(pending)
     unregister(spark, name)
-    layout = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})" if partition_by else ""
-    columns = schema.toNullable().toDDL()
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {sql_literal(path)}")
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
+    spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
     """Define a view. Its query is resolved on every use, so it follows its tables' reloads."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    unregister(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
 def unregister(spark: SparkSession, name: str) -> None:

@@ -23,13 +23,14 @@ def export(rows: DataFrame, path: str, file_format: str) -> str:
     write, _ = FORMATS[file_format]
     versions = Versions(rows.sparkSession, path)
     folder = versions.new_folder()
-    write(rows, folder)
-    versions.publish(Version((folder,), rows.schema, notes={"format": file_format}))
-    return folder
+    write(rows, versions.path_of(folder))
+    versions.publish(Version([folder], rows.schema, notes={"format": file_format}))
+    return versions.path_of(folder)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The current export below `path`, with the column types that it was written from."""
-    version = Versions(spark, path).require_current()
+    versions = Versions(spark, path)
+    version = versions.require_current()
     _, read = FORMATS[version.notes["format"]]
-    return read(spark, version.folders[0], version.schema)
+    return read(spark, versions.path_of(version.folders[0]), version.schema)

@@ -1,20 +1,30 @@
-"""Stored Parquet tables, listed in Spark's catalog."""
+"""Stored Parquet tables, listed in Spark's catalog, that change whole or not at all."""
 
 from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import quoted_name
+from starmart.runtime.folders import Folder
 from starmart.storage import catalog
 from starmart.storage.versions import Version, Versions
 
+MAX_BATCHES = 16
+# Batches that together exceed this share of the base's size are folded into it.
+MAX_BATCH_SHARE = 0.25
+
 
 class StoredTable:
-    """A table whose content is replaced whole or not at all."""
+    """A base folder of rows, plus a folder for each batch appended or upserted since.
+
+    Parquet files cannot be updated, and changes to old orders touch nearly every file. So a
+    batch is written beside the base, at a cost that follows the batch and not the table, and a
+    view puts them together. After `MAX_BATCHES` they are compacted.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark = spark
@@ -26,37 +36,48 @@ class StoredTable:
         return self.versions.current() is not None
 
     def notes(self) -> dict:
-        """What the writer of the current content recorded with it, such as its progress."""
+        """What the writer of the current content recorded with it."""
         version = self.versions.current()
         return version.notes if version else {}
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The current rows, or those of a draft."""
         version = version or self.versions.require_current()
-        rows = self.spark.read.schema(version.schema).parquet(*version.folders)
-        return rows.select(*map(quoted_name, version.schema.names)) if version.partition_by else rows
+        if len(version.folders) > 1:
+            return self.spark.sql(self._view_query(version))
+        return self._scan(version, version.folders[0])
+
+    def batches(self) -> list[DataFrame]:
+        """The base and each later batch as they were written, oldest first."""
+        version = self.versions.require_current()
+        return [self._scan(version, folder) for folder in version.folders]
 
     def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> Version:
         """Write new content without showing it to anyone, so that it can be checked first."""
         folder = self.versions.new_folder()
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return Version((folder,), rows.schema, tuple(partition_by), notes)
+        rows.write.partitionBy(*partition_by).parquet(self.versions.path_of(folder))
+        return Version([folder], rows.schema.toNullable(), partition_by, notes=notes)
 
-    def publish(self, draft: Version) -> DataFrame:
-        """Make a draft the table's content and return its rows."""
+    def publish(self, draft: Version) -> None:
+        """Make a draft the table's content."""
         self.versions.publish(draft)
         self.register(draft)
-        return self.read(draft)
 
     def register(self, version: Version) -> None:
         """Point the catalog entry at a version."""
-        catalog.register_table(
-            self.spark, self.name, version.folders[0], version.schema, version.partition_by
-        )
+        if len(version.folders) > 1:
+            catalog.register_view(self.spark, self.name, self._view_query(version))
+        else:
+            path = self.versions.path_of(version.folders[0])
+            catalog.register_table(
+                self.spark, self.name, path, version.schema, version.partition_by
+            )
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Store `rows` as the table's content and return them as stored. They may read from it."""
-        return self.publish(self.write_draft(rows, partition_by, **notes))
+        draft = self.write_draft(rows, partition_by, **notes)
+        self.publish(draft)
+        return self.read(draft)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply any chain of updates, deletes and column changes in one pass over the table."""
@@ -64,17 +85,23 @@ class StoredTable:
         return self.replace(change(self.read(version)), version.partition_by, **version.notes)
 
     def append(self, rows: DataFrame) -> None:
-        """Add files to the table, creating it if absent. Existing files are left alone."""
-        version = self.versions.current()
-        if version is None:
-            self.replace(rows)
-            return
-        writer = rows.to(version.schema.toNullable()).write.mode("append")
-        writer.partitionBy(*version.partition_by).parquet(version.folders[0])
-        self.register(version)
+        """Add rows, matched to the table's columns by name. Creates the table if absent."""
+        self._add_batch(rows, upsert_rule=None)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], newest: Sequence[str] = ()) -> None:
+        """Replace all rows of each key that `rows` have. Creates the table if absent.
+
+        With `newest`, a stored row stays if it is greater in those columns, null being least.
+        Upserting the same rows again changes nothing.
+        """
+        self._add_batch(rows, upsert_rule={"key": list(key), "newest": list(newest)})
+
+    def compact(self) -> None:
+        """Fold the batches into the base, so that reading is a plain scan again."""
+        self.rewrite(lambda rows: rows)
 
     def truncate(self) -> None:
-        """Remove all rows and keep the columns."""
+        """Remove all rows and notes, and keep the columns."""
         version = self.versions.require_current()
         self.replace(self.read(version).limit(0), version.partition_by)
 
@@ -84,107 +111,59 @@ class StoredTable:
             self.versions.publish(None)
         catalog.unregister(self.spark, self.name)
 
-
-class UpsertTable:
-    """A table that takes changes by key at a cost that follows the batch, not the table.
-
-    Parquet files cannot be updated, and changes to old orders touch nearly every file. So each
-    batch is written beside the base rows, a view reconciles them, and after `max_batches` they
-    are folded into a new base. For each key the view shows the rows that are greatest in the
-    `newest` columns (null is least), and among those the rows written last.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        path: str,
-        key: Sequence[str],
-        newest: Sequence[str] = (),
-        max_batches: int = 16,
-    ):
-        self.spark = spark
-        self.name = name
-        self.versions = Versions(spark, path)
-        self.key = list(key)
-        self.newest = list(newest)
-        self.max_batches = max_batches
-
-    def exists(self) -> bool:
-        """Whether any content has been published."""
-        return self.versions.current() is not None
-
-    def read(self) -> DataFrame:
-        """The current rows, with all changes applied."""
-        version = self.versions.require_current()
-        base, *batches = version.folders
-        if not batches:
-            return self._scan(version, base).drop("_batch")
-        return self.spark.sql(
-            self._reconciling_query(),
-            base=self._scan(version, base),
-            changes=self._scan(version, *batches),
-        )
-
-    def batches(self) -> list[DataFrame]:
-        """The base rows and each later batch, as they were written, oldest first."""
-        version = self.versions.require_current()
-        return [self._scan(version, folder).drop("_batch") for folder in version.folders]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the new base, without any pending batch."""
-        base = rows.withColumn("_batch", F.lit(0))
-        rule = {"upsert": {"key": self.key, "newest": self.newest}}
-        self._publish(Version((self._write(base),), base.schema.toNullable(), notes=rule))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge a batch in, creating the table if absent. Repeating a batch changes nothing."""
+    def _add_batch(self, rows: DataFrame, upsert_rule: dict | None) -> None:
         version = self.versions.current()
         if version is None:
             self.replace(rows)
             return
-        batch_no = len(version.folders)
-        folder = self._write(rows.withColumn("_batch", F.lit(batch_no)).to(version.schema))
-        self._publish(dataclasses.replace(version, folders=(*version.folders, folder)))
-        if batch_no >= self.max_batches:
-            self.compact()
+        if version.partition_by:
+            raise ValueError(f"{self.name} is partitioned, so it can only be rewritten or replaced")
+        if len(version.folders) > 1 and version.upsert_rule != upsert_rule:
+            raise ValueError(f"{self.name} has batches under another rule; compact it first")
+        written = Observation()
+        counted = rows.to(version.schema).observe(written, F.count("*").alias("rows"))
+        batch = self.write_draft(counted)
+        if written.get["rows"]:
+            folders = [*version.folders, *batch.folders]
+            grown = dataclasses.replace(version, folders=folders, upsert_rule=upsert_rule)
+            self.publish(self._folded(grown) if len(folders) > MAX_BATCHES else grown)
+
+    def _folded(self, version: Version) -> Version:
+        """Merge the batches into one folder, together with the base only if they are large."""
+        base, *batches = (
+            Folder(self.spark, self.versions.path_of(folder)).size() for folder in version.folders
+        )
+        kept = version.folders[:1] if sum(batches) <= MAX_BATCH_SHARE * base else []
+        merged = self.read(dataclasses.replace(version, folders=version.folders[len(kept) :]))
+        return dataclasses.replace(version, folders=[*kept, *self.write_draft(merged).folders])
 
-    def compact(self) -> None:
-        """Fold the pending batches into the base, so that reading needs no join."""
-        self.replace(self.read())
+    def _scan(self, version: Version, folder: str) -> DataFrame:
+        rows = self.spark.read.schema(version.schema).parquet(self.versions.path_of(folder))
+        # Spark moves partition columns to the end.
+        return rows.to(version.schema) if version.partition_by else rows
 
-    def register(self, version: Version) -> None:
-        """Point the catalog's reconciling view at a version."""
-        base, *batches = version.folders
-        query = self._reconciling_query() if batches else "SELECT * EXCEPT (_batch) FROM {base}"
-        names = ",".join(folder.rpartition("/")[2] for folder in batches)
-        paths = {"base": base, "changes": f"{self.versions.path}/{{{names}}}"}
-        files = {role: f"parquet.{quoted_name(path)}" for role, path in paths.items()}
-        catalog.register_view(self.spark, self.name, query.format(**files))
-
-    def _reconciling_query(self) -> str:
-        key = ", ".join(map(quoted_name, self.key))
-        order = ", ".join(f"{quoted_name(name)} DESC" for name in (*self.newest, "_batch"))
-        contested = "SELECT * FROM {changes}"
-        same_key = " AND ".join(f"b.{name} <=> c.{name}" for name in map(quoted_name, self.key))
-        if self.newest:
-            contested += f" UNION ALL SELECT * FROM {{base}} b SEMI JOIN {{changes}} c ON {same_key}"
-        return f"""
-            SELECT * EXCEPT (_batch) FROM {{base}} b ANTI JOIN {{changes}} c ON {same_key}
-            UNION ALL
-            SELECT * EXCEPT (_batch, _rank)
-            FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank
-                  FROM ({contested}))
-            WHERE _rank = 1"""
-
-    def _scan(self, version: Version, *folders: str) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.versions.new_folder()
-        rows.write.parquet(folder)
-        return folder
+    def _view_query(self, version: Version) -> str:
+        def files(folders: Sequence[str]) -> str:
+            return "parquet." + quoted_name(self.versions.path_of("{" + ",".join(folders) + "}"))
 
-    def _publish(self, version: Version) -> None:
-        self.versions.publish(version)
-        self.register(version)
+        if version.upsert_rule is None:
+            return f"SELECT * FROM {files(version.folders)}"
+        base, *batches = version.folders
+        return _upsert_query(files([base]), files(batches), **version.upsert_rule)
+
+
+def _upsert_query(base: str, batches: str, key: Sequence[str], newest: Sequence[str]) -> str:
+    """The base rows that no batch mentions, and the winning rows of each key that one does."""
+    same_key = " AND ".join(f"base.{name} <=> batches.{name}" for name in map(quoted_name, key))
+    rivals = "SELECT * FROM batches"
+    if newest:
+        rivals += f" UNION ALL SELECT *, '' FROM base SEMI JOIN batches ON {same_key}"
+    winners_first = ", ".join(f"{quoted_name(name)} DESC" for name in (*newest, "_folder"))
+    rank = f"rank() OVER (PARTITION BY {', '.join(map(quoted_name, key))} ORDER BY {winners_first})"
+    return f"""
+        WITH base AS (SELECT * FROM {base}),
+        batches AS (SELECT *, split_part(_metadata.file_path, '/', -2) AS _folder FROM {batches})
+        SELECT * FROM base ANTI JOIN batches ON {same_key}
+        UNION ALL
+        SELECT * EXCEPT (_folder, _rank) FROM (SELECT *, {rank} AS _rank FROM ({rivals}))
+        WHERE _rank = 1"""

@@ -8,6 +8,7 @@ Here readers see the earlier version until the new one is complete. Nothing is e
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -21,11 +22,15 @@ _DATA_PREFIX = "data-"
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up one state of a table, and what its writer wants remembered."""
+    """One state of a table: the names of its folders, oldest first, and how to read them.
 
-    folders: tuple[str, ...]
+    `notes` is whatever the writer wants remembered with the rows, such as its progress.
+    """
+
+    folders: Sequence[str]
     schema: StructType
-    partition_by: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
+    upsert_rule: dict | None = None
     notes: dict = field(default_factory=dict)
 
 
@@ -38,21 +43,18 @@ class Versions:
         self._records = Folder(spark, f"{self.path}/_versions")
 
     def new_folder(self) -> str:
-        """An unused path to write to. Nobody reads it until it is published."""
-        return f"{self.path}/{_DATA_PREFIX}{uuid4().hex}"
+        """An unused name that sorts after those of all published folders."""
+        return f"{_DATA_PREFIX}{self._last_number() + 1:08d}-{uuid4().hex[:12]}"
+
+    def path_of(self, folder: str) -> str:
+        """The full path of one of the folders."""
+        return f"{self.path}/{folder}"
 
     def current(self) -> Version | None:
         """The version published last; None if there is none or it was withdrawn."""
         number = self._last_number()
         record = json.loads(self._records.read_text(_record_name(number))) if number else None
-        if record is None:
-            return None
-        return Version(
-            tuple(f"{self.path}/{name}" for name in record["folders"]),
-            StructType.fromJson(record["schema"]),
-            tuple(record["partition_by"]),
-            record["notes"],
-        )
+        return record and Version(**{**record, "schema": StructType.fromJson(record["schema"])})
 
     def require_current(self) -> Version:
         """The version published last, which must exist."""
@@ -63,20 +65,14 @@ class Versions:
 
     def publish(self, version: Version | None) -> None:
         """Make `version` the current one, or withdraw the current one by passing None."""
-        record = version and {
-            "folders": [folder.removeprefix(f"{self.path}/") for folder in version.folders],
-            "schema": version.schema.jsonValue(),
-            "partition_by": version.partition_by,
-            "notes": version.notes,
-        }
+        record = version and {**vars(version), "schema": version.schema.jsonValue()}
         self._records.create_text(_record_name(self._last_number() + 1), json.dumps(record))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of writes that have not been published."""
+        """The paths of earlier versions and of writes that have not been published."""
         version = self.current()
-        names = [name for name in self._root.names() if name.startswith(_DATA_PREFIX)]
-        folders = [f"{self.path}/{name}" for name in names]
-        return [folder for folder in folders if not version or folder not in version.folders]
+        unused = set(self._root.names()).difference(version.folders if version else ())
+        return [self.path_of(name) for name in sorted(unused) if name.startswith(_DATA_PREFIX)]
 
     def _last_number(self) -> int:
         names = [name for name in self._records.names() if name.endswith(".json")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from uuid import uuid4
 
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.text import quoted_name, sql_literal
 from starmart.runtime.folders import Folder
 from starmart.runtime.scratch import scratch_folder
-from starmart.sources.frames import from_memory
+from starmart.sources.frames import no_rows
 from starmart.storage import catalog
-from starmart.storage.tables import StoredTable, UpsertTable
+from starmart.storage.tables import StoredTable
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -33,6 +33,8 @@ class Layer(Mapping[str, DataFrame]):
                 f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_literal(self.path)}"
             )
             self._register_stored_tables()
+        elif (location := spark.catalog.getDatabase(self.database).locationUri) != self.path:
+            raise ValueError(f"The database {database} belongs to {location}; use another prefix")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this layer."""
@@ -42,15 +44,11 @@ class Layer(Mapping[str, DataFrame]):
         """The stored table of that name, whether or not it exists yet."""
         return StoredTable(self.spark, self.qualified(name), f"{self.path}/{name}")
 
-    def upsert_table(self, name: str, key: Sequence[str], newest: Sequence[str] = ()) -> UpsertTable:
-        """The table of that name that takes changes by key, whether or not it exists yet."""
-        return UpsertTable(self.spark, self.qualified(name), f"{self.path}/{name}", key, newest)
-
     def create_table(self, name: str, schema: str, *, replace: bool = False) -> StoredTable:
         """Create an empty table. An existing one is kept unless `replace` is set."""
         table = self.table(name)
         if replace or not table.exists():
-            table.replace(from_memory(self.spark, [], schema))
+            table.replace(no_rows(self.spark, schema))
         return table
 
     def create_view(self, name: str, query: str) -> None:
@@ -77,10 +75,7 @@ class Layer(Mapping[str, DataFrame]):
     def _register_stored_tables(self) -> None:
         for name in self._folder.names():
             table = self.table(name)
-            version = table.versions.current()
-            if version and "upsert" in version.notes:
-                self.upsert_table(name, **version.notes["upsert"]).register(version)
-            elif version:
+            if version := table.versions.current():
                 table.register(version)
 
 
@@ -120,3 +115,8 @@ class Warehouse:
     def layer(self, name: str) -> Layer:
         """Open a layer, creating it if absent."""
         return Layer(self.spark, f"{self.prefix}{name}", f"{self.path}/{name}")
+
+    def open_layers(self) -> list[Layer]:
+        """Open every layer that the folder has, which makes their stored tables visible to SQL."""
+        names = Folder(self.spark, self.path).names()
+        return [self.layer(name) for name in names if name.isidentifier() and name[0] != "_"]

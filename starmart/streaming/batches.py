@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage.tables import StoredTable, UpsertTable
+from starmart.storage.tables import StoredTable
 
 
 def feed_table(
     stream: DataFrame,
-    table: StoredTable | UpsertTable,
+    table: StoredTable,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.history import periods
+from starmart.sources.frames import no_rows
 from starmart.sources.tables import stream_table
-from starmart.storage.tables import UpsertTable
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.batches import feed_table
 
-
-def territory_periods(warehouse: Warehouse) -> UpsertTable:
-    """The history table. A batch replaces all periods of the customers that it mentions."""
-    return warehouse.marts.upsert_table("customer_territory_periods", ["customer_id"])
+TABLE = "customer_territory_periods"
 
 
 def start_customer_history(
@@ -27,14 +24,17 @@ def start_customer_history(
     from them whenever that customer turns up in a batch.
     """
     sightings = warehouse.raw.table("customer_sightings")
-    history = territory_periods(warehouse)
+    history = warehouse.marts.table(TABLE)
+    narrow = extracts.select("customer_id", "extracted_at", "territory_id")
+    if not history.exists():
+        history.replace(_territory_periods(no_rows(warehouse.spark, narrow.schema)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        sightings.append(batch)
-        affected = sightings.read().distinct().join(batch.select("customer_id").distinct(), "customer_id", "semi")
-        history.upsert(periods(affected, "customer_id", ["territory_id"], "extracted_at"))
+        sightings.append(batch.distinct())
+        customers = batch.select("customer_id").distinct()
+        affected = sightings.read().join(customers, "customer_id", "semi")
+        history.upsert(_territory_periods(affected), ["customer_id"])
 
-    narrow = extracts.select("customer_id", "extracted_at", "territory_id")
     return feed_table(narrow, history, apply_batch, every)
 
 
@@ -45,4 +45,8 @@ def stream_customer_history(
     warehouse = warehouse or Warehouse.temporary(spark)
     extracts = stream_table(spark, source, "customer_extracts")
     start_customer_history(warehouse, extracts).awaitTermination()
-    return territory_periods(warehouse).read()
+    return warehouse.marts.table(TABLE).read()
+
+
+def _territory_periods(sightings: DataFrame) -> DataFrame:
+    return periods(sightings, "customer_id", ["territory_id"], "extracted_at")

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import month_start
+from starmart.functions.numbers import sums
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.tables import Source, stream_table
-from starmart.storage.tables import StoredTable
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.batches import feed_table
 
-
-def monthly_totals(warehouse: Warehouse) -> StoredTable:
-    """The table of line counts and net amounts by month and region."""
-    return warehouse.marts.table("monthly_region_revenue")
+TABLE = "monthly_region_revenue"
+_COLUMNS = "month date, region_group string, line_count bigint, net_amount decimal(38,6)"
 
 
 def start_monthly_revenue(
@@ -27,7 +25,7 @@ def start_monthly_revenue(
     Adding is not repeatable, so the totals are published together with the number of the last
     batch in them, and a batch that comes again after a restart is skipped.
     """
-    table = monthly_totals(warehouse)
+    table = warehouse.marts.create_table(TABLE, _COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.notes().get("last_batch", -1):
@@ -35,10 +33,12 @@ def start_monthly_revenue(
         staging = staged(warehouse.spark, source)
         counted = batch.withColumns({"line_count": F.lit(1), "net_amount": F.col("line_total")})
         orders = _sum_by(counted, "sales_order_id").join(staging["order_header"], "sales_order_id")
-        months = _sum_by(orders.withColumn("month", month_start("order_date")), "month", "territory_id")
-        totals = months.join(staging["territory"], "territory_id", "left")
-        if table.exists():
-            totals = totals.unionByName(table.read(), allowMissingColumns=True)
+        dated = orders.withColumn("month", month_start("order_date"))
+        totals = (
+            _sum_by(dated, "month", "territory_id")
+            .join(staging["territory"], "territory_id", "left")
+            .unionByName(table.read(), allowMissingColumns=True)
+        )
         table.replace(_sum_by(totals, "month", "region_group"), last_batch=batch_id)
 
     return feed_table(lines.select("sales_order_id", "line_total"), table, apply_batch, every)
@@ -51,8 +51,8 @@ def stream_monthly_revenue(
     warehouse = warehouse or Warehouse.temporary(spark)
     lines = stream_table(spark, source, "raw_order_detail")
     start_monthly_revenue(warehouse, source, lines).awaitTermination()
-    return monthly_totals(warehouse).read()
+    return warehouse.marts.table(TABLE).read()
 
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("line_count", "net_amount")))
+    return rows.groupBy(*keys).agg(*sums("line_count", "net_amount"))

@@ -9,29 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.ranking import first_per_key
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import read_table, stream_table
-from starmart.storage.tables import UpsertTable
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.batches import feed_table
 
+TABLE = "order_lines_current"
+
 # A line's versions are ordered by their own content, never by their arrival.
 _NEWEST = ("modified_date", "update_id")
 
 
-def current_lines(warehouse: Warehouse) -> UpsertTable:
-    """The table that holds the newest version of every order line."""
-    return warehouse.marts.upsert_table("order_lines_current", LINE_KEY, _NEWEST)
-
-
 def start_line_upserts(
     warehouse: Warehouse, starting_lines: DataFrame, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Create the table from `starting_lines` if it is absent, and merge each batch of changes."""
-    table = current_lines(warehouse)
+    table = warehouse.marts.table(TABLE)
     if not table.exists():
         table.replace(starting_lines.withColumn("update_id", F.lit(None).cast("bigint")))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        table.upsert(first_per_key(batch, LINE_KEY, [F.desc(name) for name in _NEWEST]))
+        newest = first_per_key(batch, LINE_KEY, [F.desc(name) for name in _NEWEST])
+        table.upsert(newest, LINE_KEY, _NEWEST)
 
     return feed_table(changes, table, apply_batch, every)
 
@@ -44,5 +41,5 @@ def stream_order_line_upsert(
     lines = read_table(spark, source, "raw_order_detail")
     changes = stream_table(spark, source, "order_detail_updates")
     start_line_upserts(warehouse, lines, changes).awaitTermination()
-    stored = current_lines(warehouse).read()
+    stored = warehouse.marts.table(TABLE).read()
     return stored.select(*LINE_KEY, "product_id", "order_qty", "unit_price", "line_total", *_NEWEST)

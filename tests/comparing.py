@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
-    """Column names, types and rows must agree; row order is free and doubles may differ slightly."""
+    """Column names, types and rows must agree, in any order and up to floating-point noise."""
     with duckdb.connect() as database:
         for path in Path(source).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
