@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.adhoc import run_sql
 from starmart.jobs import Job, all_jobs
+from starmart.plans.lending.models import LENDING_MODELS
+from starmart.plans.warehouse.staging import SALES_MODELS
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import build_session
 from starmart.sources import files
@@ -56,9 +58,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their parameters."""
+    entries = []
     for name, job in all_jobs().items():
-        settings = " ".join(f"{each.name}={each.default}" for each in _settable(job).values())
-        print(f"{name} {settings}".rstrip(), inspect.getdoc(job).splitlines()[0], sep="\n    ")
+        settings = [f"{each.name}={each.default}" for each in _settable(job).values()]
+        entries.append(f"{' '.join([name, *settings])}\n    {job.__doc__.splitlines()[0]}\n")
+    sys.stdout.write("".join(entries))
 
 
 def _run_job(options: argparse.Namespace) -> int:
@@ -80,6 +84,7 @@ def _run_query(options: argparse.Namespace) -> int:
     spark, warehouse = _connect(options)
     if warehouse:
         warehouse.open_layers()
+        _restore_staging_views(warehouse)
     return _deliver(run_sql(spark, options.source or {}, options.query, options.arg), options)
 
 
@@ -99,6 +104,13 @@ def _list_unused(options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _restore_staging_views(warehouse: Warehouse) -> None:
+    """Views live only in the catalog, which starts empty unless there is a metastore."""
+    for name, model in {**SALES_MODELS, **LENDING_MODELS}.items():
+        if model.raw_table in warehouse.raw and name not in warehouse.staging:
+            model.publish(warehouse, name)
+
+
 def _connect(options: argparse.Namespace) -> tuple[SparkSession, Warehouse | None]:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     return spark, Warehouse(spark, options.warehouse, options.prefix) if options.warehouse else None

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
 from starmart.functions.text import quoted_name, sql_literal
+from starmart.operators.joins import broadcast_if_small
 from starmart.runtime.scratch import materialize
 from starmart.sources.frames import from_memory, no_rows
 
@@ -167,7 +168,7 @@ class CheckRun:
                 verdicts.append(F.when(_breaks_rule(check), no))
             elif owner == model:
                 found = self._findings.where(F.col("check_no") == no)
-                bad = found.select(F.col("value").alias(f"_bad_{no}"))
+                bad = broadcast_if_small(found.select(F.col("value").alias(f"_bad_{no}")))
                 rows = rows.join(bad, _key_text(*check.columns) == F.col(f"_bad_{no}"), "left")
                 verdicts.append(F.when(F.expr(check.scope) & F.col(f"_bad_{no}").isNotNull(), no))
         judged = rows.withColumn("_check_no", F.explode(F.array(*verdicts)))

@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_key_filter
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# A table this small is broadcast even if the session's automatic broadcasts are turned off.
+ALWAYS_SMALL_BYTES = 512 * 1024
 
 
 def is_small(table: DataFrame, *, measure: bool = False) -> bool:
-    """Whether the table may be broadcast, going by Spark's size estimate.
+    """Whether Spark's estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`.
 
     The estimate ignores filters and multiplies the sides of a join, so it errs on the large
     side. With `measure`, a table that looks too large is computed once to learn its real size.
     """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= MAX_BROADCAST_BYTES:
+    limit = max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), ALWAYS_SMALL_BYTES)
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
         return True
     if not measure:
         return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return (size or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

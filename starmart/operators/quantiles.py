@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName, as_column
-from starmart.functions.numbers import whole_quotient
+from starmart.functions.numbers import or_zero, whole_quotient
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ranges import key_part, sort_key, split_into_ranges
-from starmart.runtime.scratch import materialize
 
 
 def order_statistics(
@@ -31,40 +30,40 @@ def order_statistics(
     ascending order with nulls last. The result has one row per group and position that exists:
     the `by` columns, `row_count`, `position_name` and the `order` columns.
     """
-    ranged = split_into_ranges(rows.select(*by, *order), by, order).rows
-    group = Window.partitionBy(*by)
+    ranges = split_into_ranges(rows.select(*by, *order), by, order)
     wanted = positions(F.col("row_count"))
-    named = F.map_from_arrays(F.lit(list(wanted)), F.array(*wanted.values()))
-    offset = F.col("position") - F.col("before")
-    targets = materialize(
-        ranged.groupBy(*by, "_range")
-        .agg(F.count("*").alias("size"))
-        .withColumns(
-            {
-                "row_count": F.sum("size").over(group),
-                "before": F.sum("size").over(group.orderBy("_range")) - F.col("size"),
-            }
-        )
-        .select("*", F.explode(named).alias("position_name", "position"))
-        .where(offset.between(1, F.col("size")))
-        .select(*by, "_range", "row_count", "position_name", offset.alias("offset"))
-    )
+    places = F.array(*wanted.values())
 
-    # The number of ranges is bounded, so the list of wanted ones is too.
-    candidates = ranged.join(F.broadcast(targets.select("_range").distinct()), "_range")
-    in_range = Window.partitionBy(*by, "_range").orderBy("_key")
-    values = (
-        candidates.groupBy(*by, "_range", "_key")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("through", F.sum("copies").over(in_range))
+    def is_covered(position: Column) -> Column:
+        return (position - F.col("_before")).between(1, F.col("_size"))
+
+    # At most three rows per cut, however large the table is.
+    group = Window.partitionBy(*by)
+    range_sizes = (
+        ranges.rows.where(ranges.in_cut_group)
+        .groupBy(*by, "_range")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("row_count", F.sum("_size").over(group))
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
+        .withColumn("_wanted", F.exists(places, is_covered))
     )
+
+    # A group without a summary lies in a single range, so it is small enough to sort whole.
+    in_range = Window.partitionBy(*by, "_range")
+    earlier = F.sum("_size").over(in_range.orderBy("_key")) - F.col("_size")
     return (
-        join_null_safe(values, targets, [*by, "_range"], "inner")
-        .where(F.col("offset").between(F.col("through") - F.col("copies") + 1, F.col("through")))
+        join_null_safe(ranges.rows, F.broadcast(range_sizes), [*by, "_range"], "left")
+        .where(F.coalesce("_wanted", F.lit(True)))
+        .groupBy(*by, "_range", "row_count", "_before", "_key")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("row_count", F.coalesce("row_count", F.sum("_size").over(in_range)))
+        .withColumn("_before", or_zero("_before") + earlier)
+        .select("*", F.posexplode(places).alias("_index", "_position"))
+        .where(is_covered(F.col("_position")))
         .select(
             *by,
             "row_count",
-            "position_name",
+            F.lit(list(wanted))[F.col("_index")].alias("position_name"),
             *(key_part(F.col("_key"), at).alias(name) for at, name in enumerate(order, len(by))),
         )
     )

@@ -13,9 +13,9 @@ from starmart.functions import ColumnOrName, as_column
 from starmart.runtime.session import shuffle_partitions
 from starmart.sources.files import MICROSECOND_FORMATS
 
-ROWS_PER_RANGE = 2_000_000
 RANGES_PER_TASK = 4
-MAX_CUTS = 16_000
+MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE = 10_000, 2_000_000
+MIN_CUTS, MAX_CUTS = 31, 16_383
 SAMPLES_PER_CUT = 40
 
 
@@ -54,9 +54,7 @@ def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     """
     keyed = rows.withColumn("_key", sort_key(*by, *order))
     row_count = max(rows.count(), 1)
-    tasks = shuffle_partitions(rows.sparkSession)
-    wanted = max(RANGES_PER_TASK * tasks, row_count // ROWS_PER_RANGE)
-    wanted = min(wanted, MAX_CUTS)
+    wanted = _cut_count(row_count, shuffle_partitions(rows.sparkSession))
     sample = keyed.select("_key").sample(min(1.0, wanted * SAMPLES_PER_CUT / row_count), seed=0)
 
     def group_hash(key: Column) -> Column:
@@ -77,6 +75,13 @@ def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     return Ranges(_with_range_number(keyed, cuts, wanted), in_cut_group)
 
 
+def _cut_count(row_count: int, tasks: int) -> int:
+    """A few ranges per task, so that uneven ones even out, unless that makes them tiny or huge."""
+    range_size = row_count // (RANGES_PER_TASK * tasks)
+    range_size = min(max(range_size, MIN_ROWS_PER_RANGE), MAX_ROWS_PER_RANGE)
+    return min(max(row_count // range_size, MIN_CUTS), MAX_CUTS)
+
+
 def _with_range_number(keyed: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
     """Add `_range`: twice the number of cuts below `_key`, plus 1 if the next cut equals it.
 

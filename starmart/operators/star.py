@@ -29,6 +29,7 @@ class Star:
     measures: Sequence[str]
     dimensions: Mapping[str, DataFrame]
     keys: Mapping[str, Sequence[str]]
+    is_summary: bool = False
 
     def where(self, name: str, condition: Column) -> Star:
         """Keep the facts whose row in the named dimension meets the condition."""
@@ -44,7 +45,7 @@ class Star:
         """
         count_distinct = count_distinct or {}
         keys = self._keys_of([*by, *count_distinct.values()])
-        rows = self.fact.groupBy(keys).agg(*sums(*self.measures))
+        rows = self.fact if self.is_summary else self.fact.groupBy(keys).agg(*sums(*self.measures))
         labels = []
         for name, wanted in by.items():
             described, added = self._describe(name, wanted)
@@ -81,7 +82,7 @@ class Star:
         def summary(keys: list[str]) -> Star:
             left_out = sum(1 << bit for bit, key in enumerate(all_keys[::-1]) if key not in keys)
             fact = summed.where(F.col("_grain") == left_out).select(*keys, *self.measures)
-            return replace(self, fact=fact)
+            return replace(self, fact=fact, is_summary=True)
 
         return list(map(summary, key_sets))
 

@@ -53,7 +53,10 @@ def customer_territory_union(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def person_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
-    """Every person's level in the chain of who reports to whom, and the person at its top."""
+    """Every person's level in the chain of who reports to whom, and the person at its top.
+
+    This needs the source's person table, since the raw layer leaves `parent_id` out.
+    """
     person_id = F.col("business_entity_id").alias("person_id")
     people = read_table(spark, source, "raw_person").select(person_id, "parent_id")
     return walk_hierarchy(people, "person_id", "parent_id")

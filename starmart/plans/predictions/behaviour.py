@@ -6,7 +6,7 @@ is known by then. It is applied to the customers as they look at the cut-off.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -46,51 +46,27 @@ def customer_behaviour(orders: DataFrame, cutoff: date, years_before: int = 0) -
     )
 
 
-@dataclass(frozen=True)
-class BehaviourModel:
-    """A generalised linear model of a probability ("binomial") or of a count ("poisson")."""
+def learn_outcome(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, family: str
+) -> Column:
+    """Fit a generalised linear model and return its prediction as an expression of `features`.
 
-    family: str
-    mean_outcome: float
-    intercept: float = 0.0
-    weights: tuple[float, ...] = ()
-
-    @classmethod
-    def fit(cls, examples: DataFrame, outcome: Column, family: str) -> BehaviourModel:
-        """Train on rows of `customer_behaviour`. Each iteration is one distributed aggregation."""
-        features = _features()
-        training, measured = materialize_measured(
-            examples.withColumns(features).select(*features, outcome.cast("double").alias("label")),
-            count=F.count("*"),
-            mean=F.avg("label"),
-            varies=F.min("label") < F.max("label"),
-        )
-        if measured["count"] < MIN_EXAMPLES or not measured["varies"]:
-            return cls(family, measured["mean"] or 0.0)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        regression = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=1e-4)
-        fitted = regression.fit(assembler.transform(training))
-        intercept, *weights = (
-            round(float(value), _COEFFICIENT_DIGITS)
-            for value in (fitted.intercept, *fitted.coefficients)
-        )
-        return cls(family, measured["mean"], intercept, tuple(weights))
-
-    def prediction(self) -> Column:
-        """The expected outcome, as an expression over the columns of `customer_behaviour`."""
-        if not self.weights:
-            return F.lit(self.mean_outcome)
-        terms = zip(self.weights, _features().values(), strict=True)
-        score = sum((weight * feature for weight, feature in terms), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score)
-
-
-def _features() -> dict[str, Column]:
-    """Counts enter as logarithms, so that one customer with very many orders is no outlier."""
-    return {
-        "years_since_last": F.col("recency_days") / 365,
-        "log_recency": F.log1p("recency_days"),
-        "log_tenure": F.log1p("tenure_days"),
-        "log_frequency": F.log("frequency"),
-        "log_last_year_orders": F.log1p("last_year_orders"),
-    }
+    `family` is "binomial" for a probability or "poisson" for a count. Each iteration of the fit
+    is one distributed aggregation over the examples.
+    """
+    named = {f"feature_{number}": feature for number, feature in enumerate(features)}
+    training, measured = materialize_measured(
+        examples.withColumns(named).select(*named, outcome.cast("double").alias("label")),
+        count=F.count("*"),
+        mean=F.avg("label"),
+        varies=F.min("label") < F.max("label"),
+    )
+    if measured["count"] < MIN_EXAMPLES or not measured["varies"]:
+        return F.lit(measured["mean"] or 0.0)
+
+    assembler = VectorAssembler(inputCols=list(named), outputCol="features")
+    regression = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=1e-4)
+    fitted = regression.fit(assembler.transform(training))
+    terms = zip((fitted.intercept, *fitted.coefficients), (F.lit(1), *features), strict=True)
+    score = sum(feature * round(float(weight), _COEFFICIENT_DIGITS) for weight, feature in terms)
+    return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)

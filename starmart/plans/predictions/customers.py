@@ -11,7 +11,7 @@ from starmart.functions.dates import clock_time
 from starmart.functions.numbers import or_zero, ratio, rounded
 from starmart.operators.joins import lookup
 from starmart.plans.predictions import DEFAULT_CUTOFF
-from starmart.plans.predictions.behaviour import BehaviourModel, customer_behaviour
+from starmart.plans.predictions.behaviour import customer_behaviour, learn_outcome
 from starmart.runtime.scratch import materialize_measured
 from starmart.sources.tables import Source, read_table
 
@@ -28,13 +28,15 @@ def customer_churn_model(
     """
     orders = read_table(spark, source, "raw_order_header")
     churned = F.col("next_year_orders") == 0
-    model = BehaviourModel.fit(customer_behaviour(orders, cutoff, 1), churned, "binomial")
+    # Lifetime order counts add no accuracy here, and mislead after a one-off surge of orders.
+    features = [F.col("recency_days") / 365, F.log1p("last_year_orders")]
+    risk = learn_outcome(customer_behaviour(orders, cutoff, 1), features, churned, "binomial")
     return customer_behaviour(orders, cutoff).select(
         "customer_id",
         "frequency",
         "recency_days",
         churned.alias("churned"),
-        model.prediction().alias("churn_probability"),
+        risk.alias("churn_probability"),
     )
 
 
@@ -60,7 +62,10 @@ def customer_lifetime_value(
             F.sum(F.when(established, F.col("last_year_orders"))),
         ),
     )
-    model = BehaviourModel.fit(examples, F.col("next_year_orders"), "poisson")
+    # Counts enter as logarithms, so that one customer with very many orders is no outlier.
+    counts = ("recency_days", "tenure_days", "frequency", "last_year_orders")
+    features = [F.col("recency_days") / 365, *map(F.log1p, counts)]
+    order_rate = learn_outcome(examples, features, F.col("next_year_orders"), "poisson")
     retention = min(measured["retention"] or 0.0, 1.0)
     discount = 1 / (1 + discount_rate)
     present_value = sum(retention**year * discount ** (year + 1) for year in range(years))
@@ -71,7 +76,7 @@ def customer_lifetime_value(
     )
     prior_margin = PRIOR_ORDERS * (overall["per_order"] or 0.0)
     per_order = (F.col("margin") + prior_margin) / (F.col("orders") + PRIOR_ORDERS)
-    expected_orders = F.when(F.col("frequency") > 0, model.prediction()).otherwise(0.0)
+    expected_orders = F.when(F.col("frequency") > 0, order_rate).otherwise(0.0)
     next_year = or_zero(expected_orders * per_order)
     return (
         read_table(spark, source, "raw_customer")

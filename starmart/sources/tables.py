@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime.folders import Folder
 from starmart.sources.schemas import TABLE_SCHEMAS
 
 # A folder that holds `<table>.parquet` (a file or a folder of files) for each table, or any
@@ -56,6 +57,10 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The files of a source table as a stream, present and future ones alike."""
+    if not isinstance(folder, str):
+        raise TypeError(f"A stream of {name} needs a source folder to watch")
+    if f"{name}.parquet" not in Folder(spark, folder).names():
+        raise FileNotFoundError(table_path(folder, name))
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(folder, "{" + name + "}")

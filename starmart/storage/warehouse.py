@@ -60,8 +60,11 @@ class Layer(Mapping[str, DataFrame]):
         tables = map(self.table, self._folder.names())
         return [folder for table in tables for folder in table.versions.unused_folders()]
 
+    def __contains__(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def __getitem__(self, name: str) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.qualified(name)):
+        if name not in self:
             raise KeyError(name)
         return self.spark.table(self.qualified(name))
 

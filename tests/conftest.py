@@ -63,7 +63,7 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small tables down the routes of large ones: no broadcast joins, and hot keys split."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ALWAYS_SMALL_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import clock_time
 from starmart.plans.predictions.customers import customer_churn_model, customer_lifetime_value
 from starmart.plans.predictions.forecast import revenue_forecast
 from starmart.sources.schemas import SALES_TABLE_KEYS
@@ -56,6 +57,15 @@ def test_churn_scores_beat_recency_alone(spark, large_source):
     assert area_under_roc(scored.churn_probability, scored.churned) > by_recency
 
 
+def test_churn_scores_withstand_a_one_off_surge(spark, large_source):
+    surge = F.when(F.xxhash64("sales_order_id") % 3 == 0, clock_time(datetime(2013, 5, 5)))
+    orders = read_table(spark, large_source, "raw_order_header")
+    source = {"raw_order_header": orders.withColumn("order_date", F.coalesce(surge, "order_date"))}
+    scored = customer_churn_model(spark, source).toPandas()
+    by_recency = area_under_roc(scored.recency_days, scored.churned)
+    assert area_under_roc(scored.churn_probability, scored.churned) > by_recency
+
+
 def test_expected_orders_beat_the_past_yearly_average(spark, large_source):
     orders = read_table(spark, large_source, "raw_order_header")
     outcome = orders.where(F.year("order_date") == 2014).groupBy("customer_id").count()

@@ -45,3 +45,11 @@ def test_shuffled_arrivals_and_a_crash_after_storing(spark, warehouse, tmp_path,
     deliver(2)
     for _ in range(2):
         assert_matches_sql(job(spark, source, warehouse), spec_sql(name), source)
+
+
+def test_a_stream_without_its_table_fails_instead_of_staying_empty(spark, warehouse, tmp_path):
+    job = all_jobs()["stream_customer_history"]
+    with pytest.raises(FileNotFoundError, match="customer_extracts"):
+        job(spark, str(tmp_path))
+    with pytest.raises(TypeError, match="source folder"):
+        job(spark, warehouse.raw)

@@ -70,6 +70,13 @@ def test_loaded_files_can_be_queried(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+def test_staging_views_can_be_queried_in_a_fresh_catalog(spark, messy_source, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path), "--prefix"]
+    main(["run", "raw_full_reload", "--source", messy_source, *warehouse, "loading_"])
+    main(["sql", "SELECT DISTINCT customer_type FROM later_staging.customer", *warehouse, "later_"])
+    assert "individual" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments",
     [["nothing"], ["order_page", "--set", "colour=red"], ["order_page", "--set", "size=many"]],
