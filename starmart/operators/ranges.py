@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starmart.functions import ColumnOrName, as_column
+from starmart.functions.text import quoted_name
 from starmart.runtime.session import shuffle_partitions
 from starmart.sources.files import MICROSECOND_FORMATS
 
@@ -53,26 +54,26 @@ def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column
     is the same in every pass over the data and in every retry of a task.
     """
     keyed = rows.withColumn("_key", sort_key(*by, *order))
-    row_count = max(rows.count(), 1)
-    wanted = _cut_count(row_count, shuffle_partitions(rows.sparkSession))
-    sample = keyed.select("_key").sample(min(1.0, wanted * SAMPLES_PER_CUT / row_count), seed=0)
-
-    def group_hash(key: Column) -> Column:
-        return F.xxhash64(F.lit(0), *(key_part(key, index) for index in range(len(by))))
-
-    step = F.ceil(F.size("keys") / wanted)
-    drawn = (
-        sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
-        .select(F.filter("keys", lambda _, index: (index + 1) % step == 0).alias("cuts"))
-        .select(
-            F.to_json("cuts", MICROSECOND_FORMATS).alias("cuts"),
-            F.array_distinct(F.transform("cuts", group_hash)).alias("groups"),
-        )
-        .first()
+    group_hash = f"xxhash64({', '.join(['0', *map(quoted_name, by)])})"
+    cuts = dict(_draw_cuts(keyed, F.expr(group_hash)))
+    in_cut_group = f"{group_hash} IN ({', '.join(map(str, set(cuts.values()))) or 'NULL'})"
+    return Ranges(_with_range_number(keyed, list(cuts)), F.expr(in_cut_group))
+
+
+def _draw_cuts(keyed: DataFrame, group_hash: Column) -> list[Row]:
+    """Evenly spaced keys of a sample in ascending order, each as JSON and with its group's hash."""
+    row_count = max(keyed.count(), 1)
+    wanted = _cut_count(row_count, shuffle_partitions(keyed.sparkSession))
+    step = min(max(row_count // wanted, 1), SAMPLES_PER_CUT)
+    return (
+        keyed.select("_key", group_hash.alias("group"))
+        .sample(min(1.0, wanted * step / row_count), seed=0)
+        .repartition(1)
+        .sortWithinPartitions("_key")
+        .where(F.monotonically_increasing_id() % step == step - 1)
+        .select(F.to_json("_key", MICROSECOND_FORMATS), "group")
+        .take(MAX_CUTS)
     )
-    cuts = F.from_json(F.lit(drawn.cuts), ArrayType(keyed.schema["_key"].dataType))
-    in_cut_group = group_hash(F.col("_key")).isin(drawn.groups) if by else F.lit(True)
-    return Ranges(_with_range_number(keyed, cuts, wanted), in_cut_group)
 
 
 def _cut_count(row_count: int, tasks: int) -> int:
@@ -82,16 +83,20 @@ def _cut_count(row_count: int, tasks: int) -> int:
     return min(max(row_count // range_size, MIN_CUTS), MAX_CUTS)
 
 
-def _with_range_number(keyed: DataFrame, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add `_range`: twice the number of cuts below `_key`, plus 1 if the next cut equals it.
+def _with_range_number(keyed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Add `_range`: twice the number of cuts below `_key`, plus 1 if a cut equals it.
 
-    The binary search takes one projection per step, which Spark compiles; a loop written with
-    `aggregate` would be interpreted and several times slower.
+    The binary search takes one projection per step, which Spark compiles. Each step is given
+    only the cuts that it can arrive at, so the plan holds every cut once.
     """
-    key, below = F.col("_key"), F.col("_range")
-    keyed = keyed.withColumn("_range", F.lit(0))
-    for power in reversed(range(max_cuts.bit_length())):
-        stride = 2**power
-        advance = F.when(F.get(cuts, below + (stride - 1)) < key, stride).otherwise(0)
-        keyed = keyed.withColumn("_range", below + advance)
-    return keyed.withColumn("_range", below * 2 + F.get(cuts, below).eqNullSafe(key).cast("int"))
+    key, below, tied = F.col("_key"), F.col("_below"), F.col("_tied")
+    cuts_type = ArrayType(keyed.schema["_key"].dataType)
+    keyed = keyed.withColumns({"_below": F.lit(0), "_tied": F.lit(False)})
+    for power in reversed(range(len(cuts).bit_length())):
+        reachable = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{reachable}]"), cuts_type), below)
+        goes_right = F.when(cut < key, 1).otherwise(0)
+        keyed = keyed.withColumns(
+            {"_below": below * 2 + goes_right, "_tied": tied | cut.eqNullSafe(key)}
+        )
+    return keyed.withColumn("_range", below * 2 + tied.cast("int")).drop("_below", "_tied")

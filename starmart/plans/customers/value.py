@@ -36,23 +36,23 @@ def pareto_split(spark: SparkSession, source: Source, top_percent: int = 20) ->
     through_cut = or_zero(F.sum(F.when(spend >= cut, spend)))
     top_spend = through_cut - or_zero((F.count_if(spend >= cut) - top_count) * cut)
 
-    def segment(name: str, size: int, revenue: Column, cumulative: Column) -> Column:
-        figures = {
-            "revenue": rounded(revenue),
-            "pct": rounded_percent(revenue, total, 1),
-            "cumulative_pct": rounded_percent(cumulative, total, 1),
-        }
+    def segment(name: str, size: int, own: Column, cumulative: Column) -> Column:
+        sums = F.struct(own.alias("own"), cumulative.alias("cumulative"), total.alias("total"))
         return F.struct(
             F.lit(name).alias("segment"),
             F.lit(size).cast("bigint").alias("customers"),
-            *(F.when(F.lit(size > 0), figure).alias(label) for label, figure in figures.items()),
+            F.when(F.lit(size > 0), sums).alias("spend"),
         )
 
-    segments = F.array(
-        segment(f"Top {top_percent}%", top_count, top_spend, through_cut),
-        segment(f"Bottom {100 - top_percent}%", rest_count, total - top_spend, total),
+    top = segment(f"Top {top_percent}%", top_count, top_spend, through_cut)
+    rest = segment(f"Bottom {100 - top_percent}%", rest_count, total - top_spend, total)
+    return customers.select(F.inline(F.array(top, rest))).select(
+        "segment",
+        "customers",
+        rounded("spend.own").alias("revenue"),
+        rounded_percent("spend.own", "spend.total", 1).alias("pct"),
+        rounded_percent("spend.cumulative", "spend.total", 1).alias("cumulative_pct"),
     )
-    return customers.agg(segments.alias("segments")).select(F.inline("segments"))
 
 
 def high_value_customers(spark: SparkSession, source: Source, total_above: int = 2000) -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators import windows
+from starmart.operators import ranges, windows
 from starmart.operators.ranges import split_into_ranges
 from starmart.operators.windows import whole_table, with_running, with_sliding
 from starmart.sources.frames import from_memory
 from tests.comparing import assert_same_rows
+from tests.plans import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,11 @@ def test_whole_table_aggregates_reach_every_row(spark):
     numbers = spark.range(4)
     overall = whole_table(numbers, total=F.sum("id"))
     assert_same_rows(numbers.select(F.col("id") - overall["total"]), [(-6,), (-5,), (-4,), (-3,)])
+
+
+def test_thousands_of_cuts_give_the_same_ranks_from_a_plan_of_modest_size(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_CUTS", 2_000)
+    rows = spark.range(20_000).withColumn("team", F.col("id") % 500)
+    ranked = with_running(rows, ["id"], by=["team"], rank="place")
+    assert len(physical_plan(ranked)) < 150 * ranges.MIN_CUTS
+    assert ranked.where("place <> id DIV 500 + 1").isEmpty()
