@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_names(names: Iterable[str]) -> str:
+    """A list of names for an SQL statement."""
+    return ", ".join(map(quoted_name, names))
+
+
 def sql_literal(value: str | float) -> str:
     """A text or a number as a Spark SQL literal."""
     if isinstance(value, str):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_key_filter
+from starmart.runtime.sizes import broadcast_threshold, estimated_bytes
 
 # A table this small is broadcast even if the session's automatic broadcasts are turned off.
 ALWAYS_SMALL_BYTES = 512 * 1024
@@ -16,11 +17,11 @@ ALWAYS_SMALL_BYTES = 512 * 1024
 def is_small(table: DataFrame, *, measure: bool = False) -> bool:
     """Whether Spark's estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`.
 
-    The estimate ignores filters and multiplies the sides of a join, so it errs on the large
-    side. With `measure`, a table that looks too large is computed once to learn its real size.
+    The estimate of a filtered or joined table is far too high. With `measure`, a table that
+    looks too large is computed once to learn its real size.
     """
-    limit = max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), ALWAYS_SMALL_BYTES)
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    limit = max(broadcast_threshold(table.sparkSession), ALWAYS_SMALL_BYTES)
+    if estimated_bytes(table) <= limit:
         return True
     if not measure:
         return False

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import whole_quotient
+from starmart.operators.windows import with_running
 from starmart.runtime.scratch import scratch_folder
 from starmart.sources.tables import Source, read_table
 from starmart.storage.exports import export, read_export
@@ -27,23 +29,35 @@ def csv_export_reload(spark: SparkSession, source: Source, path: str | None = No
     )
 
 
-def json_order_documents(spark: SparkSession, source: Source, path: str | None = None) -> DataFrame:
-    """Export one JSON document per order, with its charges and lines nested, and read them back."""
-    path = path or scratch_folder(spark, "orders-json")
-    header = read_table(spark, source, "raw_order_header")
-    export(order_documents(header, read_table(spark, source, "raw_order_detail")), path, "json")
-    return read_export(spark, path)
-
+def json_order_documents(
+    spark: SparkSession, source: Source, path: str | None = None, max_lines: int | None = None
+) -> DataFrame:
+    """Export one JSON document per order, with its charges and lines nested, and read them back.
 
-def order_documents(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """One row per order with all its lines in an array, so an order has to fit in one row."""
-    line = F.struct("sales_order_detail_id", "product_id", "order_qty", "line_total")
-    lines = detail.groupBy("sales_order_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    return header.join(lines, "sales_order_id", "left").select(
+    A document is a single row, which cannot exceed 2 GB. If an order may be larger, set
+    `max_lines`: its lines then continue in further documents, numbered from 0 in `part`.
+    """
+    path = path or scratch_folder(spark, "orders-json")
+    header = read_table(spark, source, "raw_order_header").select(
         "sales_order_id",
         "order_date",
         "customer_id",
         "comment",
         F.struct("sub_total", "tax_amt", "freight").alias("charges"),
-        F.coalesce("lines", F.array()).alias("order_lines"),
     )
+    lines = _line_arrays(read_table(spark, source, "raw_order_detail"), max_lines)
+    documents = header.join(lines, "sales_order_id", "left").withColumn(
+        "order_lines", F.coalesce("order_lines", F.array())
+    )
+    export(documents.fillna({"part": 0}) if max_lines else documents, path, "json")
+    return read_export(spark, path)
+
+
+def _line_arrays(detail: DataFrame, max_lines: int | None) -> DataFrame:
+    """`order_lines` in the order of their ids, per order or per `part` of an order."""
+    document = [F.col("sales_order_id")]
+    if max_lines:
+        detail = with_running(detail, ["sales_order_detail_id"], by=["sales_order_id"], rank="line")
+        document.append(whole_quotient(F.col("line") - 1, max_lines).alias("part"))
+    line = F.struct("sales_order_detail_id", "product_id", "order_qty", "line_total")
+    return detail.groupBy(document).agg(F.sort_array(F.collect_list(line)).alias("order_lines"))

@@ -57,11 +57,11 @@ def warehouse_gated_build(
     build.build_fact()
     warehouse.audit.table("build_checks").replace(reduce(DataFrame.unionByName, build.reports))
 
-    sizes = stack({name: rows.groupBy().count() for name, rows in build.published.items()}, "mart")
-    marts = from_memory(spark, [(name,) for name in STAR], "mart string")
-    return marts.join(sizes, "mart", "left").select(
-        "mart", F.col("count").isNotNull().alias("published"), F.col("count").alias("row_count")
-    )
+    outcome = [F.lit(True).alias("published"), F.count("*").alias("row_count")]
+    published = stack({name: rows.agg(*outcome) for name, rows in build.published.items()}, "mart")
+    held_back = [(name, False, None) for name in STAR if name not in build.published]
+    schema = "mart string, published boolean, row_count bigint"
+    return published.unionByName(from_memory(spark, held_back, schema))
 
 
 class _GatedBuild:
@@ -116,13 +116,13 @@ def _write_drafts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, Versi
 
     def write(name: str) -> Version:
         mart = STAR[name]
-        return marts.table(name).write_draft(mart.rows(spark, staging), mart.partition_by)
+        return marts.table(name).write_draft(mart.rows(spark, staging), mart.layout)
 
     return for_each_table(spark, names, write)
 
 
 def _read(warehouse: Warehouse, drafts: Mapping[str, Version]) -> dict[str, DataFrame]:
-    return {name: warehouse.marts.table(name).read(draft) for name, draft in drafts.items()}
+    return {name: warehouse.marts.table(name).read_draft(draft) for name, draft in drafts.items()}
 
 
 def _publish(warehouse: Warehouse, drafts: Mapping[str, Version]) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnOrName
 from starmart.functions.dates import month_start
 from starmart.functions.keys import nullable_key, surrogate_key
 from starmart.functions.numbers import zero_filled
@@ -27,9 +28,15 @@ def lines_with_header(detail: DataFrame, header: DataFrame, *header_columns: str
     return lookup(detail, orders, "sales_order_id", "inner")
 
 
-def sales_fact(detail: DataFrame, header: DataFrame, *more_columns: Column) -> DataFrame:
-    """One row per order line that has a header, with five dimension keys and three amounts."""
-    lines = lines_with_header(
+def sales_fact(detail: DataFrame, header: DataFrame) -> DataFrame:
+    """One row per order line that has a header, arranged for storing by month."""
+    lines = _grouped_by_month(sales_lines(detail, header))
+    return lines.select(*sales_fact_columns(), PARTITION_COLUMN)
+
+
+def sales_lines(detail: DataFrame, header: DataFrame) -> DataFrame:
+    """Staged lines with all that `sales_fact_columns` needs from their headers."""
+    return lines_with_header(
         detail,
         header,
         "order_date",
@@ -40,9 +47,13 @@ def sales_fact(detail: DataFrame, header: DataFrame, *more_columns: Column) -> D
         "status_name",
         "is_online",
     )
+
+
+def sales_fact_columns() -> list[ColumnOrName]:
+    """Five dimension keys, the line's own figures, and its gross, discount and net amounts."""
     date_key, customer_key, territory_key, sales_person_key = _order_keys()
     gross = F.col("unit_price") * F.col("order_qty")
-    return _grouped_by_month(lines).select(
+    return [
         date_key,
         customer_key,
         surrogate_key("product_id").alias("product_key"),
@@ -59,9 +70,7 @@ def sales_fact(detail: DataFrame, header: DataFrame, *more_columns: Column) -> D
         gross.alias("gross_amount"),
         _discount(gross, F.col("unit_price_discount")).alias("discount_amount"),
         F.col("line_total").alias("net_amount"),
-        *more_columns,
-        PARTITION_COLUMN,
-    )
+    ]
 
 
 def order_fact(detail: DataFrame, header: DataFrame) -> DataFrame:

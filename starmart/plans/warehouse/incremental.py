@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import clock_time
 from starmart.operators.ranking import first_per_key
-from starmart.plans.warehouse.facts import sales_fact
+from starmart.plans.warehouse.facts import sales_fact_columns, sales_lines
 from starmart.plans.warehouse.staging import SALES_MODELS, staged
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source, read_table
@@ -29,7 +29,7 @@ def fact_sales_incremental(
     table = (warehouse or Warehouse.temporary(spark)).marts.table(TABLE)
     staging = staged(spark, source)
     if not table.exists():
-        table.replace(_fact_rows(staging["order_detail"], staging["order_header"]))
+        table.upsert(_fact_rows(staging["order_detail"], staging["order_header"]), LINE_KEY)
 
     updates = read_table(spark, source, "order_detail_updates").dropna(subset="modified_date")
     stored_until = newest_change(table)
@@ -71,4 +71,5 @@ def merge_changed_lines(
 
 
 def _fact_rows(detail: DataFrame, header: DataFrame) -> DataFrame:
-    return sales_fact(detail, header, F.col("source_modified_at").alias("modified_at"))
+    modified_at = F.col("source_modified_at").alias("modified_at")
+    return sales_lines(detail, header).select(*sales_fact_columns(), modified_at)

@@ -42,7 +42,7 @@ def raw_full_reload(
         table = raw.table(name)
         # The key is checked on the written files, so the source is read only once.
         draft = table.write_draft(read_as_stored(spark, source, name).select(*columns))
-        stored = table.read(draft)
+        stored = table.read_draft(draft)
         _require_primary_key(stored, name)
         table.publish(draft)
         return stored

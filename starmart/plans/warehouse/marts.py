@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.warehouse import dimensions, facts
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.tables import Source
+from starmart.storage.catalog import PLAIN, Layout
 from starmart.storage.warehouse import Warehouse
 
 
@@ -19,7 +20,7 @@ class Mart:
 
     model: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    layout: Layout = PLAIN
 
     def rows(self, spark: SparkSession, staging: Mapping[str, DataFrame]) -> DataFrame:
         """The mart's rows, not yet stored."""
@@ -28,6 +29,7 @@ class Mart:
 
 
 _ORDERS = ("order_detail", "order_header")
+_BY_MONTH = Layout(partition_by=[facts.PARTITION_COLUMN])
 
 DIMENSIONS = {
     "dim_date": Mart(dimensions.date_dimension),
@@ -36,8 +38,8 @@ DIMENSIONS = {
     "dim_sales_person": Mart(dimensions.sales_person_dimension, ("sales_person", "person")),
     "dim_sales_territory": Mart(dimensions.territory_dimension, ("territory",)),
 }
-STAR = {"fact_sales": Mart(facts.sales_fact, _ORDERS, (facts.PARTITION_COLUMN,)), **DIMENSIONS}
-MARTS = {**STAR, "fact_orders": Mart(facts.order_fact, _ORDERS, (facts.PARTITION_COLUMN,))}
+STAR = {"fact_sales": Mart(facts.sales_fact, _ORDERS, _BY_MONTH), **DIMENSIONS}
+MARTS = {**STAR, "fact_orders": Mart(facts.order_fact, _ORDERS, _BY_MONTH)}
 
 # The column that links the sales fact to each dimension.
 DIMENSION_KEYS = {
@@ -54,9 +56,8 @@ def rebuild_mart(
 ) -> DataFrame:
     """Build one mart by name, replace its stored table and return the stored rows."""
     table = (warehouse or Warehouse.temporary(spark)).marts.table(mart)
-    partition_by = MARTS[mart].partition_by
-    rows = MARTS[mart].rows(spark, staged(spark, source))
-    return table.replace(rows, partition_by).drop(*partition_by)
+    rows, layout = MARTS[mart].rows(spark, staged(spark, source)), MARTS[mart].layout
+    return table.replace(rows, layout).drop(*layout.partition_by)
 
 
 def dim_customer(

@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a wildcard pattern, without fetching the others."""
+        matches = self._files.globStatus(self._hadoop_path(self._location, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The number of bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()

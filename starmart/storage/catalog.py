@@ -1,38 +1,93 @@
-"""Entries in Spark's catalog, through which SQL and BI tools find the tables and views."""
+"""Entries in Spark's catalog, through which SQL and BI tools find the tables and views.
+
+Names are qualified and quoted, as `Layer.qualified` gives them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.functions.text import quoted_name, sql_literal
+from starmart.functions.text import quoted_names, sql_literal
+from starmart.runtime.session import shuffle_partitions
+from starmart.runtime.sizes import input_bytes
+
+HELPER_MARK = "__"
+_BUCKET_BYTES = 128 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged in files: in folders by value, or in buckets by hash."""
+
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def sized_for(self, rows: DataFrame) -> Layout:
+        """The layout with enough buckets for these rows and for all cores, up to one per task."""
+        if not self.bucket_by:
+            return self
+        spark = rows.sparkSession
+        wanted = max(input_bytes(rows) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+        return replace(self, buckets=min(wanted, shuffle_partitions(spark)))
+
+
+PLAIN = Layout()
+
+
+def write_files(rows: DataFrame, name: str, path: str, layout: Layout) -> None:
+    """Write the Parquet files for the table `name` to a new folder."""
+    if not layout.bucket_by:
+        rows.write.partitionBy(*layout.partition_by).parquet(path)
+        return
+    # Spark writes buckets only for a table in the catalog, so one is listed for the moment.
+    spark, pending = rows.sparkSession, helper_name(name, "pending")
+    unregister(spark, pending)
+    (
+        rows.repartition(layout.buckets, *layout.bucket_by)
+        .write.bucketBy(layout.buckets, *layout.bucket_by)
+        .sortBy(*layout.bucket_by)
+        .saveAsTable(pending, "parquet", partitionBy=list(layout.partition_by), path=path)
+    )
+    unregister(spark, pending)
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession, name: str, path: str, schema: StructType, layout: Layout = PLAIN
 ) -> None:
-    """Point the external table with this quoted name at existing Parquet files."""
+    """Make `name` an external table over existing Parquet files."""
     definition = f"({schema.toDDL()}) USING parquet LOCATION {sql_literal(path)}"
-    if not partition_by:
+    if layout.partition_by:
+        definition += f" PARTITIONED BY ({quoted_names(layout.partition_by)})"
+    if key := quoted_names(layout.bucket_by):
+        definition += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS"
+    if _is_defined_as(spark, name, definition):
+        spark.catalog.refreshTable(name)
+        return
+    definition += f" COMMENT '{_fingerprint(definition)}'"
+    if not layout.partition_by:
         unregister(spark, name)
         spark.sql(f"CREATE TABLE {name} {definition}")
         return
     # Until its partitions are listed a table looks empty, so that happens under another name.
-    pending = name.removesuffix("`") + "__pending`"
+    pending = helper_name(name, "pending")
     unregister(spark, pending)
-    partitions = ", ".join(map(quoted_name, partition_by))
-    spark.sql(f"CREATE TABLE {pending} {definition} PARTITIONED BY ({partitions})")
+    spark.sql(f"CREATE TABLE {pending} {definition}")
     spark.catalog.recoverPartitions(pending)
     unregister(spark, name)
     spark.sql(f"ALTER TABLE {pending} RENAME TO {name}")
 
 
 def register_view(spark: SparkSession, name: str, query: str) -> None:
-    """Define a view. Its query is resolved on every use, so it follows its tables' reloads."""
-    unregister(spark, name)
-    spark.sql(f"CREATE VIEW {name} AS {query}")
+    """Make `name` a view. It is resolved on every use, so it follows its tables' reloads."""
+    if not _is_defined_as(spark, name, query):
+        unregister(spark, name)
+        spark.sql(f"CREATE VIEW {name} COMMENT '{_fingerprint(query)}' AS {query}")
 
 
 def unregister(spark: SparkSession, name: str) -> None:
@@ -43,3 +98,19 @@ def unregister(spark: SparkSession, name: str) -> None:
     if kind not in ("VIEW", "EXTERNAL"):
         raise ValueError(f"{name} is a {kind.lower()} table; dropping it would delete its files")
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def helper_name(name: str, role: str) -> str:
+    """The name of an entry that only serves the table `name`."""
+    return f"{name.removesuffix('`')}{HELPER_MARK}{role}`"
+
+
+def _is_defined_as(spark: SparkSession, name: str, definition: str) -> bool:
+    """Whether the entry's comment shows that it was made from this very definition."""
+    if not spark.catalog.tableExists(name):
+        return False
+    return spark.catalog.getTable(name).description == _fingerprint(definition)
+
+
+def _fingerprint(definition: str) -> str:
+    return f"starmart {sha256(definition.encode()).hexdigest()[:16]}"

@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import quoted_name
+from starmart.functions.text import quoted_name, quoted_names
 from starmart.runtime.folders import Folder
 from starmart.storage import catalog
+from starmart.storage.catalog import PLAIN, Layout
 from starmart.storage.versions import Version, Versions
 
 MAX_BATCHES = 16
@@ -30,6 +31,7 @@ class StoredTable:
         self.spark = spark
         self.name = name
         self.versions = Versions(spark, path)
+        self._base_name = catalog.helper_name(name, "base")
 
     def exists(self) -> bool:
         """Whether any content has been published."""
@@ -40,23 +42,26 @@ class StoredTable:
         version = self.versions.current()
         return version.notes if version else {}
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The current rows, or those of a draft."""
-        version = version or self.versions.require_current()
-        if len(version.folders) > 1:
-            return self.spark.sql(self._view_query(version))
-        return self._scan(version, version.folders[0])
+    def read(self) -> DataFrame:
+        """The current rows. A catalog entry that has fallen behind is repaired on the way."""
+        version = self.versions.require_current()
+        self.register(version)
+        return self.spark.table(self.name).to(version.schema)
 
     def batches(self) -> list[DataFrame]:
         """The base and each later batch as they were written, oldest first."""
         version = self.versions.require_current()
         return [self._scan(version, folder) for folder in version.folders]
 
-    def write_draft(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> Version:
+    def write_draft(self, rows: DataFrame, layout: Layout = PLAIN, **notes) -> Version:
         """Write new content without showing it to anyone, so that it can be checked first."""
-        folder = self.versions.new_folder()
-        rows.write.partitionBy(*partition_by).parquet(self.versions.path_of(folder))
-        return Version([folder], rows.schema.toNullable(), partition_by, notes=notes)
+        folder, layout = self.versions.new_folder(), layout.sized_for(rows)
+        catalog.write_files(rows, self.name, self.versions.path_of(folder), layout)
+        return Version([folder], rows.schema.toNullable(), layout, notes=notes)
+
+    def read_draft(self, draft: Version) -> DataFrame:
+        """The rows of a draft."""
+        return self._scan(draft, draft.folders[0])
 
     def publish(self, draft: Version) -> None:
         """Make a draft the table's content."""
@@ -65,36 +70,42 @@ class StoredTable:
 
     def register(self, version: Version) -> None:
         """Point the catalog entry at a version."""
-        if len(version.folders) > 1:
-            catalog.register_view(self.spark, self.name, self._view_query(version))
+        base, *batches = version.folders
+        name = self._base_name if batches else self.name
+        path = self.versions.path_of(base)
+        catalog.register_table(self.spark, name, path, version.schema, version.layout)
+        if batches:
+            catalog.register_view(self.spark, self.name, self._combined(version, name, batches))
         else:
-            path = self.versions.path_of(version.folders[0])
-            catalog.register_table(
-                self.spark, self.name, path, version.schema, version.partition_by
-            )
+            catalog.unregister(self.spark, self._base_name)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
+    def replace(self, rows: DataFrame, layout: Layout = PLAIN, **notes) -> DataFrame:
         """Store `rows` as the table's content and return them as stored. They may read from it."""
-        draft = self.write_draft(rows, partition_by, **notes)
+        draft = self.write_draft(rows, layout, **notes)
         self.publish(draft)
-        return self.read(draft)
+        return self.read_draft(draft)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply any chain of updates, deletes and column changes in one pass over the table."""
         version = self.versions.require_current()
-        return self.replace(change(self.read(version)), version.partition_by, **version.notes)
+        return self.replace(change(self.read()), version.layout, **version.notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name. Creates the table if absent."""
-        self._add_batch(rows, upsert_rule=None)
+        self._add_batch(rows, None, PLAIN)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], newest: Sequence[str] = ()) -> None:
         """Replace all rows of each key that `rows` have. Creates the table if absent.
 
         With `newest`, a stored row stays if it is greater in those columns, null being least.
-        Upserting the same rows again changes nothing.
+        Upserting the same rows again changes nothing. A table created here is bucketed by the
+        key, so reading it shuffles only the batches. That join cannot match nulls, so a null key
+        is refused.
         """
-        self._add_batch(rows, upsert_rule={"key": list(key), "newest": list(newest)})
+        has_key = F.expr(" AND ".join(f"{quoted_name(name)} IS NOT NULL" for name in key))
+        rows = rows.where(F.assert_true(has_key, f"A row for {self.name} has a null key").isNull())
+        rule = {"key": list(key), "newest": list(newest)}
+        self._add_batch(rows, rule, Layout(bucket_by=key))
 
     def compact(self) -> None:
         """Fold the batches into the base, so that reading is a plain scan again."""
@@ -102,68 +113,76 @@ class StoredTable:
 
     def truncate(self) -> None:
         """Remove all rows and notes, and keep the columns."""
-        version = self.versions.require_current()
-        self.replace(self.read(version).limit(0), version.partition_by)
+        self.replace(self.read().limit(0), self.versions.require_current().layout)
 
     def drop(self) -> None:
         """Withdraw the table, if it exists. Its folders become unused."""
         if self.exists():
             self.versions.publish(None)
         catalog.unregister(self.spark, self.name)
+        catalog.unregister(self.spark, self._base_name)
 
-    def _add_batch(self, rows: DataFrame, upsert_rule: dict | None) -> None:
+    def _add_batch(self, rows: DataFrame, upsert_rule: dict | None, first_layout: Layout) -> None:
         version = self.versions.current()
         if version is None:
-            self.replace(rows)
+            self.replace(rows, first_layout)
             return
-        if version.partition_by:
-            raise ValueError(f"{self.name} is partitioned, so it can only be rewritten or replaced")
         if len(version.folders) > 1 and version.upsert_rule != upsert_rule:
             raise ValueError(f"{self.name} has batches under another rule; compact it first")
         written = Observation()
         counted = rows.to(version.schema).observe(written, F.count("*").alias("rows"))
-        batch = self.write_draft(counted)
+        folders = [*version.folders, *self.write_draft(counted).folders]
         if written.get["rows"]:
-            folders = [*version.folders, *batch.folders]
             grown = dataclasses.replace(version, folders=folders, upsert_rule=upsert_rule)
-            self.publish(self._folded(grown) if len(folders) > MAX_BATCHES else grown)
+            self.publish(grown)
+            if len(folders) > MAX_BATCHES:
+                self._fold(grown)
 
-    def _folded(self, version: Version) -> Version:
+    def _fold(self, version: Version) -> None:
         """Merge the batches into one folder, together with the base only if they are large."""
-        base, *batches = (
-            Folder(self.spark, self.versions.path_of(folder)).size() for folder in version.folders
-        )
-        kept = version.folders[:1] if sum(batches) <= MAX_BATCH_SHARE * base else []
-        merged = self.read(dataclasses.replace(version, folders=version.folders[len(kept) :]))
-        return dataclasses.replace(version, folders=[*kept, *self.write_draft(merged).folders])
+        base, *batches = version.folders
+        if sum(map(self._size, batches)) > MAX_BATCH_SHARE * self._size(base):
+            self.compact()
+            return
+        merged = self.spark.sql(self._combined(version, self._files(batches[:1]), batches[1:]))
+        folders = [base, *self.write_draft(merged).folders]
+        self.publish(dataclasses.replace(version, folders=folders))
+
+    def _combined(self, version: Version, base: str, batches: Sequence[str]) -> str:
+        """The query that applies the folders `batches` to the relation `base`."""
+        columns, files = quoted_names(version.schema.names), self._files(batches)
+        if version.upsert_rule:
+            return _upsert_query(columns, base, files, **version.upsert_rule)
+        return f"SELECT {columns} FROM {base} UNION ALL SELECT {columns} FROM {files}"
+
+    def _files(self, folders: Sequence[str]) -> str:
+        return "parquet." + quoted_name(self.versions.path_of("{" + ",".join(folders) + "}"))
 
     def _scan(self, version: Version, folder: str) -> DataFrame:
         rows = self.spark.read.schema(version.schema).parquet(self.versions.path_of(folder))
         # Spark moves partition columns to the end.
-        return rows.to(version.schema) if version.partition_by else rows
+        return rows.to(version.schema)
 
-    def _view_query(self, version: Version) -> str:
-        def files(folders: Sequence[str]) -> str:
-            return "parquet." + quoted_name(self.versions.path_of("{" + ",".join(folders) + "}"))
-
-        if version.upsert_rule is None:
-            return f"SELECT * FROM {files(version.folders)}"
-        base, *batches = version.folders
-        return _upsert_query(files([base]), files(batches), **version.upsert_rule)
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, self.versions.path_of(folder)).size()
 
 
-def _upsert_query(base: str, batches: str, key: Sequence[str], newest: Sequence[str]) -> str:
+def _upsert_query(
+    columns: str, base: str, batches: str, key: Sequence[str], newest: Sequence[str]
+) -> str:
     """The base rows that no batch mentions, and the winning rows of each key that one does."""
-    same_key = " AND ".join(f"base.{name} <=> batches.{name}" for name in map(quoted_name, key))
-    rivals = "SELECT * FROM batches"
+    keys = quoted_names(key)
+    rivals = f"SELECT {columns}, _folder FROM batches"
     if newest:
-        rivals += f" UNION ALL SELECT *, '' FROM base SEMI JOIN batches ON {same_key}"
+        rivals += f" UNION ALL SELECT {columns}, '' FROM {base} SEMI JOIN batches USING ({keys})"
     winners_first = ", ".join(f"{quoted_name(name)} DESC" for name in (*newest, "_folder"))
-    rank = f"rank() OVER (PARTITION BY {', '.join(map(quoted_name, key))} ORDER BY {winners_first})"
     return f"""
-        WITH base AS (SELECT * FROM {base}),
-        batches AS (SELECT *, split_part(_metadata.file_path, '/', -2) AS _folder FROM {batches})
-        SELECT * FROM base ANTI JOIN batches ON {same_key}
+        WITH batches AS (
+            SELECT *, split_part(_metadata.file_path, '/', -2) AS _folder FROM {batches}
+        ), ranked AS (
+            SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {winners_first}) AS _rank
+            FROM ({rivals})
+        )
+        SELECT {columns} FROM {base} ANTI JOIN batches USING ({keys})
         UNION ALL
-        SELECT * EXCEPT (_folder, _rank) FROM (SELECT *, {rank} AS _rank FROM ({rivals}))
-        WHERE _rank = 1"""
+        SELECT {columns} FROM ranked WHERE _rank = 1"""

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.runtime.folders import Folder
+from starmart.storage.catalog import PLAIN, Layout
 
 _DATA_PREFIX = "data-"
 
@@ -29,10 +30,20 @@ class Version:
 
     folders: Sequence[str]
     schema: StructType
-    partition_by: Sequence[str] = ()
+    layout: Layout = PLAIN
     upsert_rule: dict | None = None
     notes: dict = field(default_factory=dict)
 
+    def to_record(self) -> dict:
+        """The version as plain values, for JSON."""
+        return {**vars(self), "schema": self.schema.jsonValue(), "layout": vars(self.layout)}
+
+    @classmethod
+    def from_record(cls, record: dict) -> Version:
+        """The inverse of `to_record`."""
+        schema, layout = StructType.fromJson(record["schema"]), Layout(**record["layout"])
+        return cls(**{**record, "schema": schema, "layout": layout})
+
 
 class Versions:
     """The numbered versions below one path. One job at a time may write to it."""
@@ -54,7 +65,7 @@ class Versions:
         """The version published last; None if there is none or it was withdrawn."""
         number = self._last_number()
         record = json.loads(self._records.read_text(_record_name(number))) if number else None
-        return record and Version(**{**record, "schema": StructType.fromJson(record["schema"])})
+        return record and Version.from_record(record)
 
     def require_current(self) -> Version:
         """The version published last, which must exist."""
@@ -65,7 +76,7 @@ class Versions:
 
     def publish(self, version: Version | None) -> None:
         """Make `version` the current one, or withdraw the current one by passing None."""
-        record = version and {**vars(version), "schema": version.schema.jsonValue()}
+        record = version and version.to_record()
         self._records.create_text(_record_name(self._last_number() + 1), json.dumps(record))
 
     def unused_folders(self) -> list[str]:
@@ -75,8 +86,8 @@ class Versions:
         return [self.path_of(name) for name in sorted(unused) if name.startswith(_DATA_PREFIX)]
 
     def _last_number(self) -> int:
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        name = self._records.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
 
 def _record_name(number: int) -> str:

@@ -70,7 +70,8 @@ class Layer(Mapping[str, DataFrame]):
 
     def __iter__(self) -> Iterator[str]:
         entries = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        return (entry.tableName for entry in entries if not entry.isTemporary)
+        names = (entry.tableName for entry in entries if not entry.isTemporary)
+        return (name for name in names if catalog.HELPER_MARK not in name)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

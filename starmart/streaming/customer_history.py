@@ -25,9 +25,6 @@ def start_customer_history(
     """
     sightings = warehouse.raw.table("customer_sightings")
     history = warehouse.marts.table(TABLE)
-    narrow = extracts.select("customer_id", "extracted_at", "territory_id")
-    if not history.exists():
-        history.replace(_territory_periods(no_rows(warehouse.spark, narrow.schema)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         sightings.append(batch.distinct())
@@ -35,6 +32,7 @@ def start_customer_history(
         affected = sightings.read().join(customers, "customer_id", "semi")
         history.upsert(_territory_periods(affected), ["customer_id"])
 
+    narrow = extracts.select("customer_id", "extracted_at", "territory_id")
     return feed_table(narrow, history, apply_batch, every)
 
 
@@ -45,7 +43,10 @@ def stream_customer_history(
     warehouse = warehouse or Warehouse.temporary(spark)
     extracts = stream_table(spark, source, "customer_extracts")
     start_customer_history(warehouse, extracts).awaitTermination()
-    return warehouse.marts.table(TABLE).read()
+    history = warehouse.marts.table(TABLE)
+    if not history.exists():
+        return _territory_periods(no_rows(spark, extracts.schema))
+    return history.read()
 
 
 def _territory_periods(sightings: DataFrame) -> DataFrame:

@@ -31,8 +31,11 @@ def start_monthly_revenue(
         if batch_id <= table.notes().get("last_batch", -1):
             return
         staging = staged(warehouse.spark, source)
+        # New lines mostly belong to recent orders, so this range spares most of the header scan.
+        low, high = batch.agg(F.min("sales_order_id"), F.max("sales_order_id")).first()
+        headers = staging["order_header"].where(F.col("sales_order_id").between(low, high))
         counted = batch.withColumns({"line_count": F.lit(1), "net_amount": F.col("line_total")})
-        orders = _sum_by(counted, "sales_order_id").join(staging["order_header"], "sales_order_id")
+        orders = _sum_by(counted, "sales_order_id").join(headers, "sales_order_id")
         dated = orders.withColumn("month", month_start("order_date"))
         totals = (
             _sum_by(dated, "month", "territory_id")

@@ -24,7 +24,7 @@ def start_line_upserts(
     """Create the table from `starting_lines` if it is absent, and merge each batch of changes."""
     table = warehouse.marts.table(TABLE)
     if not table.exists():
-        table.replace(starting_lines.withColumn("update_id", F.lit(None).cast("bigint")))
+        table.upsert(starting_lines.withColumn("update_id", F.lit(None).cast("bigint")), LINE_KEY)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         newest = first_per_key(batch, LINE_KEY, [F.desc(name) for name in _NEWEST])

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from starmart.plans.exchange.archive import archive_orders, extract_recent_orders
 from starmart.plans.exchange.backup import back_up, restore
 from starmart.plans.exchange.databases import copy_table, database_source
+from starmart.plans.exchange.order_exports import json_order_documents
 from starmart.plans.exchange.sales_reports import INPUT_COLUMNS, export_sales_reports
 from starmart.plans.warehouse.marts import dim_sales_territory
 from starmart.sources.files import write_csv
@@ -52,6 +53,15 @@ def test_an_extract_keeps_recent_orders_unchanged(spark, warehouse, tmp_path, me
     assert_same_rows(summary.select("status", "order_count"), recent.groupBy("status").count())
 
 
+def test_a_large_order_continues_in_further_documents(spark, messy_source):
+    whole = json_order_documents(spark, messy_source).collect()
+    joined = {order.sales_order_id: [] for order in whole}
+    for part in json_order_documents(spark, messy_source, max_lines=7).orderBy("part").collect():
+        assert len(joined[part.sales_order_id]) == 7 * part.part and len(part.order_lines) <= 7
+        joined[part.sales_order_id] += part.order_lines
+    assert joined == {order.sales_order_id: order.order_lines for order in whole}
+
+
 def test_only_a_complete_backup_is_restored(spark, warehouse, tmp_path, messy_source):
     tables = {"extracts": read_table(spark, messy_source, "customer_extracts")}
     back_up(spark, tables, str(tmp_path / "complete"))

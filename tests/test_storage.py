@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from starmart.runtime.scratch import materialize, shared_root
 from starmart.sources.frames import from_memory
 from starmart.storage import tables
+from starmart.storage.catalog import Layout
 from starmart.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows
+from tests.plans import physical_plan
 
 
 @pytest.fixture
@@ -48,10 +50,25 @@ def test_a_failed_write_leaves_no_trace(spark, table, rows, change):
 
 
 def test_an_upsert_replaces_all_rows_of_a_key(table, rows):
-    table.upsert(rows((1, 1), (1, 2), (2, 9), (None, 0)), ["k"])
-    table.upsert(rows((1, 3), (3, 3), (None, 3)), ["k"])
+    table.upsert(rows((1, 1), (1, 2), (2, 9)), ["k"])
+    table.upsert(rows((1, 3), (3, 3)), ["k"])
     table.upsert(rows((3, 1), (3, 2)), ["k"])
-    assert_holds(table, [(1, 3), (2, 9), (3, 1), (3, 2), (None, 3)])
+    with pytest.raises(PySparkException, match="null key"):
+        table.upsert(rows((2, 0), (None, 3)), ["k"])
+    assert_holds(table, [(1, 3), (2, 9), (3, 1), (3, 2)])
+
+
+def test_reading_upserts_shuffles_only_the_batches(table, rows, as_if_large):
+    for _ in range(2):
+        table.upsert(rows((1, 1)), ["k"], newest=["v"])
+    plan = physical_plan(table.read())
+    assert plan.count("Bucketed: true") == 2 and "Bucketed: false" not in plan
+
+
+def test_reading_repairs_a_catalog_entry_that_fell_behind(table, rows):
+    table.replace(rows((1, 1)))
+    table.versions.publish(table.write_draft(rows((2, 2))))
+    assert_holds(table, [(2, 2)])
 
 
 @pytest.mark.parametrize(("share", "folders"), [(0, 2), (1000, 3)])
@@ -78,7 +95,8 @@ def test_batches_under_different_rules_do_not_mix(table, rows):
 def test_create_truncate_and_drop(warehouse, rows):
     table = warehouse.marts.create_table("things", "k int, v int")
     assert_holds(table, [])
-    table.replace(rows((1, 1), (None, 2)), partition_by=["k"])
+    table.replace(rows((None, 2)), Layout(partition_by=["k"]))
+    table.append(rows((1, 1)))
     assert_holds(warehouse.marts.create_table("things", "other string"), [(1, 1), (None, 2)])
     table.truncate()
     assert_holds(table, [])
