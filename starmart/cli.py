@@ -10,6 +10,7 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import UnionType
 from typing import Any
 
@@ -22,13 +23,19 @@ from starmart.plans.warehouse.staging import SALES_MODELS
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import build_session
 from starmart.sources import files
+from starmart.sources.csv_text import read_lines
+from starmart.sources.external import csv_source, database_source
+from starmart.sources.jdbc import Database, DatabaseTable
+from starmart.sources.tables import Source
 from starmart.storage.exports import FORMATS, export
 from starmart.storage.warehouse import Warehouse
 
+_SOURCE_TYPES = ("parquet", "csv", "database")
 _READERS = {
     "csv": files.read_csv,
     "json": files.read_json,
     "json_array": lambda spark, pattern: files.read_json(spark, pattern, array=True),
+    "lines": read_lines,
     "parquet": files.read_parquet,
 }
 # How the text of `--set` becomes a parameter of each type; any other type is read as JSON.
@@ -76,7 +83,8 @@ def _run_job(options: argparse.Namespace) -> int:
     spark, warehouse = _connect(options)
     if "warehouse" in inspect.signature(job).parameters:
         arguments["warehouse"] = warehouse
-    return _deliver(job(spark, options.source or warehouse.raw, **arguments), options)
+    source = _open_source(spark, options) if options.source else warehouse.raw
+    return _deliver(job(spark, source, **arguments), options)
 
 
 def _run_query(options: argparse.Namespace) -> int:
@@ -85,7 +93,8 @@ def _run_query(options: argparse.Namespace) -> int:
     if warehouse:
         warehouse.open_layers()
         _restore_staging_views(warehouse)
-    return _deliver(run_sql(spark, options.source or {}, options.query, options.arg), options)
+    source = _open_source(spark, options) if options.source else {}
+    return _deliver(run_sql(spark, source, options.query, options.arg), options)
 
 
 def _load_files(options: argparse.Namespace) -> None:
@@ -116,6 +125,19 @@ def _connect(options: argparse.Namespace) -> tuple[SparkSession, Warehouse | Non
     return spark, Warehouse(spark, options.warehouse, options.prefix) if options.warehouse else None
 
 
+def _open_source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    aliases = dict(alias.split("=", 1) for alias in options.alias)
+    if options.source_type == "csv":
+        return csv_source(spark, options.source, aliases)
+    if options.source_type == "database":
+        settings = json.loads(Path(options.source).read_text(encoding="utf-8"))
+        places = settings.pop("tables")
+        database = Database(**settings)
+        tables = {name: DatabaseTable(database, *at.split(".", 1)) for name, at in places.items()}
+        return database_source(spark, tables, aliases)
+    return options.source
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.fail_if:
         result = materialize(result)
@@ -168,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table")
     load.add_argument("--format", choices=_READERS, default="csv")
     for each in (run, query):
-        each.add_argument("--source", help="folder that holds <table>.parquet")
+        each.add_argument("--source", help="folder of tables, or JSON file describing a database")
+        each.add_argument("--source-type", choices=_SOURCE_TYPES, default="parquet")
+        each.add_argument("--alias", action="append", default=[], metavar="COLUMN=SOURCE_NAME")
         each.add_argument("--rows", type=int, default=50, help="number of rows to show")
         each.add_argument("--export", metavar="PATH", help="write the whole result here instead")
         each.add_argument("--format", choices=FORMATS, default="parquet")

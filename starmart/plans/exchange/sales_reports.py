@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
@@ -13,10 +13,9 @@ from starmart.operators.profiling import summarise_tables
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import stack
 from starmart.plans.products.catalog import with_category, with_product_name
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize, scratch_folder
 from starmart.runtime.threads import for_each_table
-from starmart.sources.files import read_csv
-from starmart.sources.schemas import TABLE_SCHEMAS
+from starmart.sources.tables import Source, read_table
 from starmart.storage.exports import export, read_export
 
 # The input tables, with the columns that the reports use.
@@ -35,22 +34,18 @@ REPORT_FORMATS = {
 
 
 def export_sales_reports(
-    spark: SparkSession,
-    csv_folder: str,
-    report_folder: str,
-    top: int = 10,
-    line_end: str | None = None,
+    spark: SparkSession, source: Source, report_folder: str | None = None, top: int = 10
 ) -> DataFrame:
-    """Read `<table>.csv` from one folder, export the reports to another and read them back.
+    """Export monthly revenue as CSV, categories as Parquet and top products as a JSON array.
 
-    A fourth export, `input_quality`, counts each input's rows and the orders that lack a
-    customer or repeat an id.
+    Returns the three reports as read back. A fourth export, `input_quality`, counts each input's
+    rows and the orders that lack a customer or repeat an id.
     """
+    report_folder = report_folder or scratch_folder(spark, "reports")
 
     def load(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{csv_folder}/{name}.csv", TABLE_SCHEMAS[name], line_end=line_end)
-        # Several reports read each input, and parsing text is the dearest part of the job.
-        return materialize(rows.select(INPUT_COLUMNS[name]))
+        # Several reports read each input, and parsing a CSV source is the dearest part of the job.
+        return materialize(read_table(spark, source, name).select(INPUT_COLUMNS[name]))
 
     tables = for_each_table(spark, INPUT_COLUMNS, load)
     reports = {**_reports(tables, top), "input_quality": _input_quality(tables)}
@@ -85,7 +80,7 @@ def _reports(tables: Mapping[str, DataFrame], top: int) -> dict[str, DataFrame]:
 
 
 def _input_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def measures(table: DataFrame) -> dict:
+    def measures(table: DataFrame) -> dict[str, Column]:
         if table is not tables["raw_order_header"]:
             return {"row_count": F.count("*")}
         return {

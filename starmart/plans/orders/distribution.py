@@ -57,7 +57,10 @@ def freight_trend_fit(spark: SparkSession, source: Source, below: int = 10_000)
 
 
 def approx_order_quartiles(spark: SparkSession, source: Source, accuracy: int = 5000) -> DataFrame:
-    """Quartiles of order value per territory in one pass, off by at most 1/accuracy in rank."""
+    """Quartiles of order value per territory in one pass, off by at most 1/accuracy in rank.
+
+    The sketch holds doubles, so it returns amounts exactly up to fifteen digits.
+    """
     quartiles = F.percentile_approx("total_due", list(QUARTILES.values()), accuracy)
     return (
         read_table(spark, source, "raw_order_header")

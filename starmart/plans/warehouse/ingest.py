@@ -4,30 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.operators.profiling import size_measures, summarise_tables
 from starmart.runtime.folders import Folder
 from starmart.runtime.threads import for_each_table
-from starmart.sources.schemas import SALES_TABLE_KEYS, TABLE_SCHEMAS
+from starmart.sources.schemas import SALES_TABLE_KEYS, raw_schema
 from starmart.sources.tables import Source, read_as_stored, table_path
 from starmart.storage import catalog
 from starmart.storage.warehouse import Warehouse
 
-# Source columns that no model uses: a row identifier, survey XML and the referral link.
-UNLOADED_COLUMNS = ("rowguid", "demographics", "parent_id")
-
 
 class PrimaryKeyError(ValueError):
     """A delivered table has a null or repeated primary key."""
 
 
-def raw_schema(name: str) -> StructType:
-    """The columns that the raw layer keeps of a source table."""
-    declared = StructType.fromDDL(TABLE_SCHEMAS[name])
-    return StructType([column for column in declared if column.name not in UNLOADED_COLUMNS])
-
-
 def raw_full_reload(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -46,10 +46,11 @@ def read_csv(
     pattern: str,
     schema: Schema | None = None,
     *,
+    infer_types: bool = True,
     separator: str = ",",
     line_end: str | None = None,
 ) -> DataFrame:
-    """Well-formed CSV files that share one header; types are inferred if no schema is given.
+    """Well-formed CSV files that share one header. Without a schema, types are inferred or text.
 
     A malformed record or a differing header fails the read. For files that cannot be trusted,
     see `sources.csv_text`. Line ends are detected unless `line_end` names them.
@@ -60,7 +61,7 @@ def read_csv(
         multiLine=True,
         mode="FAILFAST",
         enforceSchema=False,
-        inferSchema=schema is None,
+        inferSchema=infer_types,
         # Left unset this is the NUL character, which is then lost in front of a quote.
         charToEscapeQuoteEscaping='"',
         # With a marker that no text equals, only an unquoted empty field is null.

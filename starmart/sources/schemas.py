@@ -1,5 +1,7 @@
 """The declared columns of the source tables and of the CSV folders."""
 
+from pyspark.sql.types import StructType
+
 MONEY = "decimal(19,4)"
 
 _ORDER_LINE = f"""
@@ -70,6 +72,9 @@ SALES_TABLE_KEYS = {
     "raw_sales_person": ("business_entity_id",),
 }
 
+# Source columns that no model uses: a row identifier, questionnaire XML and the referral link.
+UNLOADED_COLUMNS = ("rowguid", "demographics", "parent_id")
+
 CSV_FOLDER_SCHEMAS = {
     "books": "book_id bigint, title string, author string, genre string, published_year int",
     "members": "member_id bigint, full_name string, joined_at date, membership_tier string",
@@ -77,3 +82,9 @@ CSV_FOLDER_SCHEMAS = {
     "rates": """
         currency_rate_id bigint, timestamp bigint, currency_code string, exchange_rate double""",
 }
+
+
+def raw_schema(name: str) -> StructType:
+    """The columns that the raw layer keeps of a source table."""
+    declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return StructType([column for column in declared if column.name not in UNLOADED_COLUMNS])

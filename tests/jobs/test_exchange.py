@@ -10,10 +10,11 @@ from py4j.protocol import Py4JJavaError
 
 from starmart.plans.exchange.archive import archive_orders, extract_recent_orders
 from starmart.plans.exchange.backup import back_up, restore
-from starmart.plans.exchange.databases import copy_table, database_source
+from starmart.plans.exchange.databases import copy_table
 from starmart.plans.exchange.order_exports import json_order_documents
 from starmart.plans.exchange.sales_reports import INPUT_COLUMNS, export_sales_reports
 from starmart.plans.warehouse.marts import dim_sales_territory
+from starmart.sources.external import csv_source, database_source
 from starmart.sources.files import write_csv
 from starmart.sources.jdbc import Database, DatabaseTable
 from starmart.sources.tables import read_table
@@ -81,7 +82,7 @@ def test_reports_are_exported_in_three_formats_with_an_input_check(spark, tmp_pa
     for name in INPUT_COLUMNS:
         write_csv(read_table(spark, source, name), f"{tmp_path}/in/{name}.csv")
 
-    reports = export_sales_reports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    reports = export_sales_reports(spark, csv_source(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
     expected = [
         ("monthly_revenue", "2012-05", 2, None, Decimal("3.00")),
         ("category_analysis", "Boats", 1, 2, Decimal("20.00")),

@@ -1,14 +1,18 @@
 """The command line, and the SQL that can be run through it."""
 
+import json
 from decimal import Decimal
+from uuid import uuid4
 
 import pytest
 
 from starmart.adhoc import run_sql
 from starmart.cli import main
 from starmart.jobs import all_jobs
+from starmart.sources.files import read_csv
+from starmart.sources.jdbc import Database, DatabaseTable
 from starmart.storage.exports import read_export
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 PORTABLE_QUERIES = {
     "right join": """
@@ -70,6 +74,35 @@ def test_loaded_files_can_be_queried(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 1
 
 
+@pytest.mark.parametrize("source_type", ["csv", "database"])
+def test_a_source_may_spell_its_columns_differently(spark, tmp_path, source_type):
+    source, file = tmp_path, tmp_path / "raw_territory.csv"
+    file.write_text(
+        "Name,TerritoryID,Group,CountryRegionCode,Extra,"
+        "ModifiedDate,CostYTD,CostLastYear,SalesYTD,SalesLastYear\n"
+        "North,7,Europe,NA,x,2012-05-01 08:00:00,1,2,3,4\n"
+    )
+    if source_type == "database":
+        url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+        table = DatabaseTable(Database(url), "Sales", "Territory")
+        table.reload(read_csv(spark, str(file)), ["TerritoryID"])
+        source = tmp_path / "shop.json"
+        source.write_text(json.dumps({"url": url, "tables": {"raw_territory": "Sales.Territory"}}))
+    options = ["--source", str(source), "--source-type", source_type, "--alias", "group_name=Group"]
+    main(["run", "dim_sales_territory", *options, "--export", f"{tmp_path}/out"])
+    stored = read_export(spark, f"{tmp_path}/out").drop("territory_key")
+    assert_same_rows(stored, [(7, "North", "NA", "Europe")])
+
+
+def test_dropped_files_can_be_loaded_as_lines(spark, tmp_path, capsys):
+    (tmp_path / "drop" / "loans").mkdir(parents=True)
+    (tmp_path / "drop" / "loans" / "a.csv").write_text("book_id,loan_id\n1,2\nn/a,3\n")
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "drop_"]
+    main(["load", f"{tmp_path}/drop/**/*.csv", "csv_lines", "--format", "lines", *warehouse])
+    main(["run", "csv_rejected_lines", *warehouse])
+    assert "bad book_id" in capsys.readouterr().out
+
+
 def test_staging_views_can_be_queried_in_a_fresh_catalog(spark, messy_source, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path), "--prefix"]
     main(["run", "raw_full_reload", "--source", messy_source, *warehouse, "loading_"])
