@@ -13,6 +13,7 @@ from starmart.functions.numbers import or_zero
 from starmart.functions.text import quoted_name, sql_literal
 from starmart.operators.joins import broadcast_if_small
 from starmart.runtime.scratch import materialize
+from starmart.sources.files import LOSSLESS_JSON
 from starmart.sources.frames import from_memory, no_rows
 
 CHECK_COLUMNS = ("model", "column_name", "check_type")
@@ -29,6 +30,11 @@ class Check:
     parent: tuple[str, str] | None = None
     scope: str = "true"
 
+    @property
+    def is_uniqueness(self) -> bool:
+        """Whether the check is that `columns` do not repeat."""
+        return not self.rule and not self.parent
+
     def only_where(self, condition: str) -> Check:
         """The same check, applied only to the rows that meet an SQL condition."""
         return replace(self, scope=condition)
@@ -96,16 +102,7 @@ class CheckRun:
         self._checks = dict(enumerate((model, check) for model in suite for check in suite[model]))
         parents = [check.parent[0] for _, check in self._checks.values() if check.parent]
         self._tables = {model: tables[model] for model in (*suite, *parents)}
-
-        votes = reduce(DataFrame.unionByName, map(self._votes, self._tables))
-        of_uniqueness = F.col("check_no").isin(
-            [no for no, (_, check) in self._checks.items() if not check.rule and not check.parent]
-        )
-        failures = F.when(of_uniqueness, (F.sum("uses") > 1).cast("bigint")).when(
-            F.min("uses") > 0, F.sum("uses")
-        )
-        tallies = votes.groupBy("check_no", "value").agg(failures.alias("failures"))
-        self._findings = materialize(tallies.where(F.col("failures") > 0))
+        self._findings = materialize(self._find_failures())
 
     def report(self) -> DataFrame:
         """One row per check, passing or not, with its number of `failures`."""
@@ -126,7 +123,8 @@ class CheckRun:
         models = dict.fromkeys(model for model, _ in self.failed)
         nothing = no_rows(self._findings.sparkSession, "check_no int, record string")
         offenders = reduce(DataFrame.unionByName, map(self._offenders, models), nothing)
-        return offenders.join(self._listing(), "check_no").select(*CHECK_COLUMNS, "record")
+        named = offenders.join(F.broadcast(self._listing()), "check_no")
+        return named.select(*CHECK_COLUMNS, "record")
 
     @cached_property
     def _failed_numbers(self) -> list[int]:
@@ -134,6 +132,7 @@ class CheckRun:
         return sorted(row.check_no for row in failed.collect())
 
     def _listing(self) -> DataFrame:
+        """One row per declared check."""
         rows = [
             (no, model, check.column_name, check.check_type)
             for no, (model, check) in self._checks.items()
@@ -141,6 +140,16 @@ class CheckRun:
         schema = "check_no int, model string, column_name string, check_type string"
         return from_memory(self._findings.sparkSession, rows, schema)
 
+    def _find_failures(self) -> DataFrame:
+        """The `failures` of each check under each offending `value`."""
+        votes = reduce(DataFrame.unionByName, map(self._votes, self._tables))
+        uniqueness = [no for no, (_, check) in self._checks.items() if check.is_uniqueness]
+        is_repeated, nobody_vouches = F.sum("uses") > 1, F.min("uses") > 0
+        failures = F.when(F.col("check_no").isin(uniqueness), is_repeated.cast("bigint"))
+        failures = failures.when(nobody_vouches, F.sum("uses"))
+        tallies = votes.groupBy("check_no", "value").agg(failures.alias("failures"))
+        return tallies.where(F.col("failures") > 0)
+
     def _votes(self, model: str) -> DataFrame:
         """A model's votes; `uses` is 1 for a row under test and 0 for a parent that vouches."""
 
@@ -159,8 +168,9 @@ class CheckRun:
         return self._tables[model].select(F.inline(F.array(*votes))).dropna(subset="value")
 
     def _offenders(self, model: str) -> DataFrame:
+        """A model's rows that break a rule or have an offending value, once per failed check."""
         rows = self._tables[model]
-        record = F.to_json(F.struct(*map(quoted_name, rows.columns)), {"ignoreNullFields": "false"})
+        record = F.to_json(F.struct(*map(quoted_name, rows.columns)), LOSSLESS_JSON)
         verdicts = []
         for no in self._failed_numbers:
             owner, check = self._checks[no]

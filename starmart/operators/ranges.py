@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from starmart.functions import ColumnOrName, as_column
 from starmart.functions.text import quoted_name
 from starmart.runtime.session import shuffle_partitions
-from starmart.sources.files import MICROSECOND_FORMATS
+from starmart.sources.files import LOSSLESS_JSON
 
 RANGES_PER_TASK = 4
 MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE = 10_000, 2_000_000
@@ -71,7 +71,7 @@ def _draw_cuts(keyed: DataFrame, group_hash: Column) -> list[Row]:
         .repartition(1)
         .sortWithinPartitions("_key")
         .where(F.monotonically_increasing_id() % step == step - 1)
-        .select(F.to_json("_key", MICROSECOND_FORMATS), "group")
+        .select(F.to_json("_key", LOSSLESS_JSON), "group")
         .take(MAX_CUTS)
     )
 

@@ -1,4 +1,4 @@
-"""Find the keys that would overload a task, so that their rows can avoid the shuffle."""
+"""Keep the rows of a dominant key from ending up in one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import whole_quotient
 from starmart.runtime.session import shuffle_partitions
 
 MAX_HOT_KEYS = 256
@@ -16,6 +17,9 @@ MAX_HOT_KEYS = 256
 MIN_HOT_ROWS = 20_000
 SAMPLE_FRACTION = 0.002
 
+PIECES_PER_FOLDER = 16
+IDS_PER_RUN = 10_000
+
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold over half of a task's fair share of rows; None if none does.
@@ -38,3 +42,14 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return known | F.col(key).isNull() if None in values else known
 
     return reduce(and_, map(is_hot, keys))
+
+
+def arranged_for_folders(rows: DataFrame, partition_by: Sequence[str], row_id: str) -> DataFrame:
+    """Shuffle and sort rows for a partitioned write, so that each folder gets few, large files.
+
+    A folder is salted by runs of consecutive ids. One with few rows thus stays whole, while a
+    hot one is spread over several tasks, which Spark splits further if they are still large.
+    """
+    piece = F.pmod(whole_quotient(F.col(row_id), IDS_PER_RUN), F.lit(PIECES_PER_FOLDER))
+    balanced = rows.withColumn("_piece", piece).hint("rebalance", *partition_by, "_piece")
+    return balanced.drop("_piece").sortWithinPartitions(*partition_by, row_id)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.dates import clock_time
 from starmart.functions.numbers import mean, money_sum
+from starmart.operators.skew import arranged_for_folders
 from starmart.sources.files import read_parquet, write_parquet
 from starmart.sources.schemas import TABLE_SCHEMAS
 from starmart.storage.warehouse import Warehouse
@@ -18,7 +19,8 @@ from starmart.storage.warehouse import Warehouse
 def archive_orders(orders: DataFrame, address: str) -> None:
     """Write orders to a new folder, in subfolders by year and quarter."""
     folders = {"year": F.year("order_date"), "quarter": F.quarter("order_date")}
-    write_parquet(orders.withColumns(folders), address, list(folders))
+    arranged = arranged_for_folders(orders.withColumns(folders), list(folders), "sales_order_id")
+    write_parquet(arranged, address, list(folders))
 
 
 def extract_recent_orders(warehouse: Warehouse, address: str, since: date) -> DataFrame:

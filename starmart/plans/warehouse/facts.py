@@ -14,6 +14,7 @@ from starmart.functions.keys import nullable_key, surrogate_key
 from starmart.functions.numbers import zero_filled
 from starmart.operators.allocation import allocate
 from starmart.operators.joins import lookup
+from starmart.operators.skew import arranged_for_folders
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source
@@ -30,7 +31,7 @@ def lines_with_header(detail: DataFrame, header: DataFrame, *header_columns: str
 
 def sales_fact(detail: DataFrame, header: DataFrame) -> DataFrame:
     """One row per order line that has a header, arranged for storing by month."""
-    lines = _grouped_by_month(sales_lines(detail, header))
+    lines = _by_month(sales_lines(detail, header), "sales_order_detail_id")
     return lines.select(*sales_fact_columns(), PARTITION_COLUMN)
 
 
@@ -80,7 +81,7 @@ def order_fact(detail: DataFrame, header: DataFrame) -> DataFrame:
         F.sum("order_qty").alias("units"),
         F.sum("line_total").alias("net_amount"),
     )
-    return _grouped_by_month(header.join(lines, "sales_order_id", "left")).select(
+    return _by_month(header.join(lines, "sales_order_id", "left"), "sales_order_id").select(
         "sales_order_id",
         *_order_keys(),
         "subtotal_amount",
@@ -105,15 +106,10 @@ def freight_tax_allocation(spark: SparkSession, source: Source) -> DataFrame:
     return shares.drop("line_total")
 
 
-def _grouped_by_month(rows: DataFrame) -> DataFrame:
-    """Add the partition column and arrange the rows for writing, before hashes make them wide.
-
-    Without this, every task would write a small file to every month. Rebalancing still splits a
-    large month over many tasks.
-    """
+def _by_month(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add the partition column and arrange the rows for writing, before hashes make them wide."""
     months = rows.withColumn(PARTITION_COLUMN, month_start("order_date"))
-    balanced = months.hint("rebalance", PARTITION_COLUMN)
-    return balanced.sortWithinPartitions(PARTITION_COLUMN, "sales_order_id")
+    return arranged_for_folders(months, [PARTITION_COLUMN], row_id)
 
 
 def _order_keys() -> list[Column]:

@@ -19,10 +19,11 @@ from starmart.runtime.scratch import materialize_measured
 Schema = StructType | str
 
 # Spark's default formats stop at milliseconds.
-MICROSECOND_FORMATS = {
+_MICROSECOND_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+LOSSLESS_JSON = {**_MICROSECOND_FORMATS, "ignoreNullFields": "false"}
 
 _CSV_DIALECT = {
     "header": True,
@@ -91,9 +92,6 @@ def with_source_file(scanned: DataFrame) -> DataFrame:
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files, in nested `name=value` folders if `partition_by` is given."""
-    if partition_by:
-        # Rebalancing gives each folder few files and still splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.partitionBy(*partition_by).parquet(folder)
 
 
@@ -101,7 +99,7 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Write CSV files with headers. Null is an empty field and empty text is a quoted one."""
     rows.write.options(
         **_CSV_DIALECT,
-        **MICROSECOND_FORMATS,
+        **_MICROSECOND_FORMATS,
         sep=separator,
         lineSep="\n",
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
@@ -110,7 +108,7 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Write one JSON document per line, with null fields spelled out."""
-    rows.write.options(**MICROSECOND_FORMATS, ignoreNullFields=False).json(folder)
+    rows.write.options(**LOSSLESS_JSON).json(folder)
 
 
 def write_json_arrays(
@@ -120,11 +118,10 @@ def write_json_arrays(
 
     A result that fits in one file keeps its order.
     """
-    options = {**MICROSECOND_FORMATS, "ignoreNullFields": "false"}
     numbered, measured = materialize_measured(
         rows.select(
             F.monotonically_increasing_id().alias("place"),
-            F.to_json(F.struct("*"), options).alias("document"),
+            F.to_json(F.struct("*"), LOSSLESS_JSON).alias("document"),
         ),
         rows=F.count("*"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 from uuid import uuid4
@@ -94,7 +95,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch storage, for a run whose tables need not last."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_scratch_databases)
+        return warehouse
 
     @cached_property
     def raw(self) -> Layer:
@@ -124,3 +128,9 @@ class Warehouse:
         """Open every layer that the folder has, which makes their stored tables visible to SQL."""
         names = Folder(self.spark, self.path).names()
         return [self.layer(name) for name in names if name.isidentifier() and name[0] != "_"]
+
+    def _drop_scratch_databases(self) -> None:
+        """Keep a temporary warehouse's layers from piling up in a lasting metastore."""
+        if SparkSession.getActiveSession():
+            for database in self.spark.catalog.listDatabases(f"{self.prefix}*"):
+                self.spark.sql(f"DROP DATABASE {quoted_name(database.name)} CASCADE")

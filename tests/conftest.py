@@ -11,6 +11,9 @@ from starmart.runtime.session import build_session
 from starmart.storage.warehouse import Warehouse
 from tests.tables import messy_tables, write_source
 
+# On small tables the optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,9 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}"
-            ),
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -62,10 +63,16 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Send small tables down the routes of large ones: no broadcast joins, and hot keys split."""
+    """Send small tables down the routes of large ones: shuffled, in many tasks, hot keys split."""
     monkeypatch.setattr(joins, "ALWAYS_SMALL_BYTES", -1)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)

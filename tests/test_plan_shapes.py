@@ -10,9 +10,11 @@ from starmart.jobs import all_jobs
 from starmart.operators.allocation import allocate
 from starmart.operators.asof import asof_join
 from starmart.operators.joins import lookup
+from starmart.operators.skew import arranged_for_folders
 from starmart.operators.windows import with_running
 from starmart.plans.dashboards.stars import stored_star
 from starmart.plans.warehouse.build import store_star
+from starmart.sources.files import write_parquet
 from tests.plans import physical_plan
 
 ROWS = 60_000
@@ -56,6 +58,14 @@ def test_a_date_filter_prunes_the_stored_fact(warehouse, sample_source):
     assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(order_month", plan)
 
 
+def test_a_hot_folder_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    month = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 10_000))
+    rows = spark.range(400_000).withColumns({"month": month, "text": F.md5(F.hex("id"))})
+    write_parquet(arranged_for_folders(rows, ["month"], "id"), f"{tmp_path}/out", ["month"])
+    assert len(list(tmp_path.glob("out/month=-1/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("out/month=7/*.parquet"))) == 1
+
+
 @pytest.fixture
 def skewed(spark, as_if_large):
     """Rows of which a third share one key and one time, with Spark's own remedies turned off."""
