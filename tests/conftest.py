@@ -6,13 +6,12 @@ import os
 
 import pytest
 
-from starmart.operators import joins, skew
 from starmart.runtime.session import build_session
 from starmart.storage.warehouse import Warehouse
+from tests.plans import taken_for_large
 from tests.tables import messy_tables, write_source
 
-# On small tables the optimising compiler costs more time than it saves.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -62,17 +61,6 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the routes of large ones: shuffled, in many tasks, hot keys split."""
-    monkeypatch.setattr(joins, "ALWAYS_SMALL_BYTES", -1)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with taken_for_large(spark):
+        yield

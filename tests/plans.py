@@ -1,15 +1,58 @@
-"""Look at the physical plans that a job runs."""
+"""Look at the physical plans that jobs run, and make small tables take those of large ones."""
 
 from __future__ import annotations
 
-import contextlib
-import io
+import re
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.operators import joins, skew
+
+_UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+_LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The output of `explain("formatted")`."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The text that `explain("formatted")` prints."""
+    explainer = rows.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan must neither pair all rows with all others nor run Python on them."""
+    assert not _UNSCALABLE_STEPS.findall(physical_plan(rows))
+
+
+@contextmanager
+def only_scalable_writes(spark: SparkSession):
+    """Apply `assert_scalable` to every table and intermediate result that is written."""
+    frame_class = type(spark.range(0))
+    writer = frame_class.write.fget
+
+    def checking_writer(rows: DataFrame):
+        assert_scalable(rows)
+        return writer(rows)
+
+    with patch.object(frame_class, "write", property(checking_writer)):
+        yield
+
+
+@contextmanager
+def taken_for_large(spark: SparkSession):
+    """Send small tables down the routes of large ones: shuffled, in many tasks, hot keys split."""
+    for name, value in _LARGE_TABLE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        with (
+            patch.object(joins, "ALWAYS_SMALL_BYTES", -1),
+            patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=2),
+        ):
+            yield
+    finally:
+        for name in _LARGE_TABLE_SETTINGS:
+            spark.conf.unset(name)

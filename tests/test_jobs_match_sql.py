@@ -1,44 +1,64 @@
-"""Every job that has an SQL statement beside it must return that statement's rows."""
+"""Every job that has an SQL statement beside it must return that statement's rows.
+
+One job on small tables leaves most cores idle, so the selected jobs run side by side and each
+test reports the outcome of one.
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from starmart.jobs import all_jobs
 from starmart.specs import spec_files, spec_sql
 from tests.comparing import assert_matches_sql
-from tests.plans import physical_plan
+from tests.plans import assert_scalable, only_scalable_writes, taken_for_large
 
 pytestmark = pytest.mark.parametrize("name", [name for name in all_jobs() if name in spec_files()])
 
-UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+CONCURRENT_JOBS = 6
+
+
+def compare_selected_jobs(spark, request, source: str) -> Callable[[str], None]:
+    """Run the jobs of the tests that use this fixture; the result raises a job's failure."""
+
+    def compare(name: str) -> None:
+        result = all_jobs()[name](spark, source)
+        assert_matches_sql(result, spec_sql(name), source)
+        assert_scalable(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        outcomes: dict[str, Future] = {name: pool.submit(compare, name) for name in names}
+    return lambda name: outcomes[name].result()
+
+
+@pytest.fixture(scope="module")
+def assert_right_on_sample(spark, request, sample_source):
+    return compare_selected_jobs(spark, request, sample_source)
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plans of all tables and intermediate results that are written during the test."""
-    frame_class, plans = type(spark.range(0)), []
-    writer = frame_class.write.fget
+@pytest.fixture(scope="module")
+def assert_right_on_messy(spark, request, messy_source):
+    with taken_for_large(spark), only_scalable_writes(spark):
+        return compare_selected_jobs(spark, request, messy_source)
 
-    def recording_writer(rows):
-        plans.append(physical_plan(rows))
-        return writer(rows)
 
-    monkeypatch.setattr(frame_class, "write", property(recording_writer))
-    return plans
+@pytest.fixture(scope="module")
+def assert_right_on_empty(spark, request, empty_source):
+    return compare_selected_jobs(spark, request, empty_source)
 
 
-def test_on_the_sample_tables(spark, sample_source, name):
-    assert_matches_sql(all_jobs()[name](spark, sample_source), spec_sql(name), sample_source)
+def test_on_the_sample_tables(assert_right_on_sample, name):
+    assert_right_on_sample(name)
 
 
-def test_on_messy_tables_taken_for_large(spark, messy_source, as_if_large, written_plans, name):
-    result = all_jobs()[name](spark, messy_source)
-    assert_matches_sql(result, spec_sql(name), messy_source)
-    assert not UNSCALABLE_STEPS.findall("".join([*written_plans, physical_plan(result)]))
+def test_on_messy_tables_taken_for_large(assert_right_on_messy, name):
+    assert_right_on_messy(name)
 
 
-def test_on_empty_tables(spark, empty_source, name):
-    assert_matches_sql(all_jobs()[name](spark, empty_source), spec_sql(name), empty_source)
+def test_on_empty_tables(assert_right_on_empty, name):
+    assert_right_on_empty(name)
