@@ -18,7 +18,7 @@ MIN_HOT_ROWS = 20_000
 SAMPLE_FRACTION = 0.002
 
 PIECES_PER_FOLDER = 16
-IDS_PER_RUN = 10_000
+IDS_PER_RUN = 50_000
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -131,6 +131,15 @@ def test_database_columns_bind_by_position(spark, database_table):
     assert_same_rows(database_table.extract(spark, ["id", "at"], "id"), [row])
 
 
+def test_a_load_that_would_cut_decimals_is_refused_and_keeps_the_rows(spark, database_table):
+    whole = from_memory(spark, [(1, Decimal(2))], "id bigint, amount decimal(31,0)")
+    fine = from_memory(spark, [(1, Decimal("2.5"))], "id bigint, amount decimal(38,6)")
+    database_table.reload(whole, ["id"])
+    with pytest.raises(ValueError, match="keeps 0 of 6 decimal places"):
+        database_table.reload(fine, ["id"])
+    assert_same_rows(database_table.extract(spark, whole.columns, "id"), whole)
+
+
 def test_a_load_starts_again_when_a_repeated_task_collides(spark, database_table, monkeypatch):
     append, calls = DatabaseTable.append, []
 
