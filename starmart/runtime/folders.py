@@ -45,12 +45,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as `create_file` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         pending = self._hadoop_path(self._location, f".pending-{uuid4().hex}")
         final = self._hadoop_path(self._location, name)
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(pending, final):
