@@ -42,8 +42,11 @@ def train_quality_model(
         .where(F.col("size") <= max_bytes)
         .dropDuplicates(["draw"])
     )
-    bytes_so_far = F.sum("size").over(Window.orderBy("draw"))
-    affordable = candidates.select("draw", (bytes_so_far <= max_bytes).alias("fits")).where("fits")
+    affordable = (
+        bounded_sample(candidates.select("draw", "size"), max_examples, "draw")
+        .withColumn("size", F.sum("size").over(Window.orderBy("draw")))
+        .where(F.col("size") <= max_bytes)
+    )
     examples = sorted(candidates.join(F.broadcast(affordable), "draw", "semi").collect())
     texts = [bytes(example.text) for example in examples]
     return byte_cnn.train(texts, np.array([example.label for example in examples]))
