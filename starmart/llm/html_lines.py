@@ -13,6 +13,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 BLANK_LINES_PER_BOX = 2
+# A title's box is more than a heading if it has this share of the prose around it.
+_BODY_SHARE = 0.1
 
 # HTML elements by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -87,23 +89,35 @@ class _Boxes:
     """Numbers the layout boxes. An article is one box, and so is a run of like siblings."""
 
     def __init__(self, elements: list[_Element]):
-        self._parents, numbers = [0], {}
+        self._parents, self._articles, self._headings, numbers = [0], set(), set(), {}
         for serial, element in enumerate(elements[1:]):
             element.box = outer = element.parent.box
             is_data_cell = element.tag == "td" and not element.has_blocks
-            if element.tag in _BOXES and not element.parent.in_article and not is_data_cell:
-                repeats = element.kind or element.tag == "section" or not element.has_blocks
-                look = (element.kind, element.has_blocks) if repeats else serial
-                name = (outer, element.tag, serial if element.tag == "article" else look)
-                element.box = numbers.setdefault(name, len(self._parents))
-                if element.box == len(self._parents):
-                    self._parents.append(outer)
-
-    def steps(self, one: int, other: int) -> int:
-        """How many box edges lie between two boxes, counted up to two."""
-        if one == other:
+            if element.tag not in _BOXES or element.parent.in_article or is_data_cell:
+                continue
+            repeats = element.kind or element.tag == "section" or not element.has_blocks
+            is_unique = element.tag == "article" or element.has_title or not repeats
+            name = serial if is_unique else (outer, element.tag, element.kind, element.has_blocks)
+            element.box = numbers.setdefault(name, len(self._parents))
+            if element.box == len(self._parents):
+                self._parents.append(outer)
+            has_body = element.length >= _BODY_SHARE * element.parent.length
+            if element.tag == "article" or (element.has_title and has_body):
+                self._articles.add(element.box)
+            elif element.has_title:
+                self._headings.add(element.box)
+
+    def steps(self, one: int, following: int) -> int:
+        """How far apart two boxes are: 0, 1 or 2.
+
+        A box that holds a title with its text stands apart from all around it. One that holds
+        little more than the title leads on to the following box.
+        """
+        outer, inner = sorted([one, following])
+        if outer == inner:
             return 0
-        return 1 if self._parents[max(one, other)] == min(one, other) else 2
+        adjoins = self._parents[inner] == outer or one in self._headings
+        return 1 if adjoins and inner not in self._articles else 2
 
 
 class _Reader(HTMLParser):
@@ -175,5 +189,6 @@ class _Reader(HTMLParser):
             linked = sum(len(data.strip()) for element, data in runs if element.in_link)
             # What stands between the links of a menu is no prose either.
             prose = len(text) - linked if 3 * linked < 2 * len(text) else 0
-            runs[0][0].length += prose
-            self.blocks.append((runs[0][0], text, prose))
+            holder = runs[0][0]
+            holder.length += 0 if holder.in_title else prose
+            self.blocks.append((holder, text, prose))
