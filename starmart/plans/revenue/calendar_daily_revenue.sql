@@ -4,8 +4,9 @@ SELECT md5(day::VARCHAR) AS date_key, day AS date_actual, year(day)::INTEGER AS
        dayname(day) AS day_name, weekofyear(day)::INTEGER AS iso_week, isodow(day) > 5 AS is_weekend,
        quarter(day) <> quarter(day - 1) AS is_quarter_start, month(day) <> month(day + 1) AS is_month_end,
        count(sales_order_id) AS order_count, coalesce(sum(total_due), 0) AS revenue
-FROM (SELECT DATE '2010-01-01' + range::INTEGER AS day FROM range(7670))
+FROM (
+    SELECT unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM raw_order_header
+)
 LEFT JOIN raw_order_header ON order_date::DATE = day
-WHERE day BETWEEN (SELECT min(order_date)::DATE FROM raw_order_header)
-              AND (SELECT max(order_date)::DATE FROM raw_order_header)
 GROUP BY day

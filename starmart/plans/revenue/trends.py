@@ -16,9 +16,8 @@ from starmart.functions.numbers import (
 )
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import pivot
-from starmart.operators.windows import whole_table
 from starmart.plans.revenue.summaries import order_sums
-from starmart.plans.warehouse.dimensions import date_dimension
+from starmart.plans.warehouse.dimensions import describe_days
 from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Source, read_table
 
@@ -80,12 +79,10 @@ def calendar_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(day_of("order_date").alias("date_actual"))
         .agg(F.count("*").alias("order_count"), money_sum("total_due").alias("revenue"))
     )
-    span = whole_table(days, first=F.min("date_actual"), last=F.max("date_actual"))
-    calendar = date_dimension(spark)
-    return (
-        calendar.where(F.col("date_actual").between(span["first"], span["last"]))
-        .join(days, "date_actual", "left")
-        .select(*calendar.columns, *zero_filled("order_count", "revenue"))
+    span = days.agg(F.sequence(F.min("date_actual"), F.max("date_actual")).alias("days"))
+    calendar = describe_days(span.select(F.explode("days").alias("date_actual")))
+    return calendar.join(days, "date_actual", "left").select(
+        *calendar.columns, *zero_filled("order_count", "revenue")
     )
 
 

@@ -24,9 +24,14 @@ def date_spine(spark: SparkSession, start: date, end: date) -> DataFrame:
 def date_dimension(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
-    """The calendar, with the parts and flags by which reports group days."""
+    """The calendar from `start` up to, but not including, `end`."""
+    return describe_days(date_spine(spark, start, end))
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """Each `date_actual` with its key and the parts and flags by which reports group days."""
     day = F.col("date_actual")
-    return date_spine(spark, start, end).select(
+    return days.select(
         surrogate_key(day).alias("date_key"),
         day,
         F.year(day).alias("year"),
