@@ -1,13 +1,15 @@
-"""Describe customers' past behaviour, and learn from it what they do in the following year.
+"""Describe customers' past behaviour, and learn from it what they do next.
 
-A model is trained on the customers as they looked one year before the cut-off, whose next year
-is known by then. It is applied to the customers as they look at the cut-off.
+A model is trained on the customers as they looked one horizon before the cut-off, whose orders
+within that horizon are known by then. It is applied to the customers as they look at the cut-off.
+The horizon is a year, or less if the history is too short for that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,52 +19,70 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of
 from starmart.runtime.scratch import materialize_measured
 
-# With fewer examples than this, a model would fit noise; everyone gets the mean outcome instead.
-MIN_EXAMPLES = 50
+YEAR_DAYS = 365
 _REGULARISATION = 0.001
 # Tasks are summed in the order they finish, which moves the last digits of a coefficient.
 _COEFFICIENT_DIGITS = 6
 
 
-def customer_behaviour(orders: DataFrame, cutoff: date, years_before: int = 0) -> DataFrame:
-    """One row per customer who had ordered by the cut-off, or by some whole years before it.
+def training_horizon(orders: DataFrame, cutoff: date) -> int:
+    """A year's days, or half the days for which the oldest quarter of customers has been buying.
 
-    `next_year_orders` is the outcome. All other columns use earlier orders only.
+    A few stray early orders thus do not make a short history look long.
     """
-    today = F.add_months(F.lit(cutoff), -12 * years_before)
+    tenures = customer_behaviour(orders, cutoff, YEAR_DAYS).groupBy("tenure_days").count().collect()
+    if not tenures:
+        return YEAR_DAYS
+    days, counts = zip(*sorted(tenures, reverse=True), strict=True)
+    quarter = sum(counts) / 4
+    tenure = next(day for day, older in zip(days, accumulate(counts)) if older >= quarter)
+    return min(YEAR_DAYS, (tenure + 1) // 2)
+
+
+def customer_behaviour(orders: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """One row per customer who had ordered by the cut-off; `later_orders` covers the next year."""
+    return _behaviour(orders, cutoff, horizon, F.add_months(F.lit(cutoff), 12))
+
+
+def training_examples(orders: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """The customers as of one horizon before the cut-off; `later_orders` reaches up to it."""
+    return _behaviour(orders, cutoff - timedelta(horizon), horizon, F.lit(cutoff))
+
+
+def _behaviour(orders: DataFrame, today: date, horizon: int, end: Column) -> DataFrame:
+    """`later_orders` is the outcome. All other columns use earlier orders only."""
     day = day_of("order_date")
-    age = F.when(day < today, F.datediff(today, day))
+    age = F.when(day < today, F.datediff(F.lit(today), day))
     return (
-        orders.where(F.col("customer_id").isNotNull() & (day < F.add_months(today, 12)))
+        orders.where(F.col("customer_id").isNotNull() & (day < end))
         .groupBy("customer_id")
         .agg(
             F.count(age).alias("frequency"),
             F.min(age).alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            F.count_if(age <= 365).alias("last_year_orders"),
-            F.count_if(day >= today).alias("next_year_orders"),
+            F.count_if(age <= horizon).alias("recent_orders"),
+            F.count_if(day >= today).alias("later_orders"),
         )
         .where(F.col("frequency") > 0)
     )
 
 
 def learn_outcome(
-    examples: DataFrame, features: Sequence[Column], outcome: Column, family: str
+    examples: DataFrame, features: Sequence[Column], outcome: Column, family: str, prior: Column
 ) -> Column:
     """Fit a generalised linear model and return its prediction as an expression of `features`.
 
     `family` is "binomial" for a probability or "poisson" for a count. Each iteration of the fit
-    is one distributed aggregation over the examples.
+    is one distributed aggregation over the examples. Only if no two of them differ in their
+    outcome is there nothing to learn, and then the `prior` stands.
     """
     named = {f"feature_{number}": feature for number, feature in enumerate(features)}
     training, measured = materialize_measured(
         examples.withColumns(named).select(*named, outcome.cast("double").alias("label")),
-        count=F.count("*"),
-        mean=F.avg("label"),
         varies=F.min("label") < F.max("label"),
     )
-    if measured["count"] < MIN_EXAMPLES or not measured["varies"]:
-        return F.lit(measured["mean"] or 0.0)
+    if not measured["varies"]:
+        return prior
 
     assembler = VectorAssembler(inputCols=list(named), outputCol="features")
     regression = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION, tol=1e-4)

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import clock_time
 from starmart.functions.numbers import or_zero, ratio, rounded
 from starmart.operators.joins import lookup
 from starmart.plans.predictions import DEFAULT_CUTOFF
-from starmart.plans.predictions.behaviour import customer_behaviour, learn_outcome
+from starmart.plans.predictions.behaviour import (
+    YEAR_DAYS,
+    customer_behaviour,
+    learn_outcome,
+    training_examples,
+    training_horizon,
+)
 from starmart.runtime.scratch import materialize_measured
 from starmart.sources.tables import Source, read_table
 
@@ -24,14 +30,17 @@ def customer_churn_model(
 ) -> DataFrame:
     """Score each customer's risk of placing no order in the year from the cut-off.
 
-    `churned` is what really happened, as far as the orders reach, for judging the scores.
+    `churned` is what really happened, as far as the orders reach, for judging the scores. A risk
+    that was learned over less than a year is compounded to one.
     """
     orders = read_table(spark, source, "raw_order_header")
-    churned = F.col("next_year_orders") == 0
+    horizon = training_horizon(orders, cutoff)
+    churned = F.col("later_orders") == 0
     # Lifetime order counts add no accuracy here, and mislead after a one-off surge of orders.
-    features = [F.col("recency_days") / 365, F.log1p("last_year_orders")]
-    risk = learn_outcome(customer_behaviour(orders, cutoff, 1), features, churned, "binomial")
-    return customer_behaviour(orders, cutoff).select(
+    features = [F.col("recency_days") / YEAR_DAYS, F.log1p("recent_orders")]
+    examples, prior = training_examples(orders, cutoff, horizon), F.exp(-_assumed_orders(horizon))
+    risk = learn_outcome(examples, features, churned, "binomial", prior) ** (YEAR_DAYS / horizon)
+    return customer_behaviour(orders, cutoff, horizon).select(
         "customer_id",
         "frequency",
         "recency_days",
@@ -50,23 +59,25 @@ def customer_lifetime_value(
     """Each customer's margin up to the cut-off plus the discounted margin expected after it.
 
     Next year's margin is the expected number of orders times the expected margin per order.
-    Later years shrink as the orders of established customers have shrunk from year to year.
+    Later years change as the orders of established customers did from one horizon to the next.
     A customer who has not ordered yet has no basis for a prediction and gets 0.
     """
     orders = read_table(spark, source, "raw_order_header")
-    established = F.col("tenure_days") >= 365
+    horizon = training_horizon(orders, cutoff)
+    established = F.col("tenure_days") >= horizon
     examples, measured = materialize_measured(
-        customer_behaviour(orders, cutoff, 1),
+        training_examples(orders, cutoff, horizon),
         retention=ratio(
-            F.sum(F.when(established, F.col("next_year_orders"))),
-            F.sum(F.when(established, F.col("last_year_orders"))),
+            F.sum(F.when(established, F.col("later_orders"))),
+            F.sum(F.when(established, F.col("recent_orders"))),
         ),
     )
     # Counts enter as logarithms, so that one customer with very many orders is no outlier.
-    counts = ("recency_days", "tenure_days", "frequency", "last_year_orders")
-    features = [F.col("recency_days") / 365, *map(F.log1p, counts)]
-    order_rate = learn_outcome(examples, features, F.col("next_year_orders"), "poisson")
-    retention = min(measured["retention"] or 0.0, 1.0)
+    counts = ("recency_days", "tenure_days", "frequency", "recent_orders")
+    features = [F.col("recency_days") / YEAR_DAYS, *map(F.log1p, counts)]
+    outcome, prior = F.col("later_orders"), _assumed_orders(horizon)
+    order_rate = learn_outcome(examples, features, outcome, "poisson", prior) * YEAR_DAYS / horizon
+    retention = 1.0 if measured["retention"] is None else measured["retention"]
     discount = 1 / (1 + discount_rate)
     present_value = sum(retention**year * discount ** (year + 1) for year in range(years))
 
@@ -80,7 +91,7 @@ def customer_lifetime_value(
     next_year = or_zero(expected_orders * per_order)
     return (
         read_table(spark, source, "raw_customer")
-        .join(customer_behaviour(orders, cutoff), "customer_id", "left")
+        .join(customer_behaviour(orders, cutoff, horizon), "customer_id", "left")
         .join(margins, "customer_id", "left")
         .select(
             "customer_id",
@@ -93,6 +104,11 @@ def customer_lifetime_value(
     )
 
 
+def _assumed_orders(horizon: int) -> Column:
+    """Without any known outcome: one order in a year plus the days since the customer's last."""
+    return horizon / (YEAR_DAYS + F.col("recency_days"))
+
+
 def _customer_margins(orders: DataFrame, source: Source) -> DataFrame:
     """Each customer's `orders` and their `margin`: line totals less the cost of known products."""
     spark = orders.sparkSession

@@ -2,44 +2,48 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start, months_apart
+from starmart.functions.dates import day_of, month_start, months_apart
 from starmart.functions.numbers import money_sum, or_zero, ratio
 from starmart.plans.predictions import DEFAULT_CUTOFF
 from starmart.runtime.scratch import materialize
 from starmart.sources.tables import Source, read_table
 
-# Yearly growth beyond these factors is taken for a one-off and not projected in full.
-GROWTH_LIMITS = (0.5, 2.0)
-
 
 def revenue_forecast(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF, history_years: int = 3
+    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Forecast the twelve months from the cut-off, beside the outcome and the year before.
 
     The model is a yearly growth factor times a level for each month of the year. Growth is the
     median ratio between a month and the same month a year earlier. A month's level is the median
     of its past revenues, each grown to the forecast year. Medians keep one huge order from
-    bending either.
+    bending either. Every month before the cut-off takes part, weighted by the square root of its
+    trading days, so that a few stray orders count for less than a month of business.
     """
     if cutoff.day != 1:
         raise ValueError(f"The cut-off must be the first day of a month, not {cutoff}")
     offset = months_apart(F.lit(cutoff), month_start("order_date"))
     months = materialize(
         read_table(spark, source, "raw_order_header")
-        .where(offset.between(-12 * history_years, 11))
+        .where(offset < 12)
         .withColumns({"season": F.pmod(offset, F.lit(12)), "years_ago": -F.floor(offset / 12)})
         .groupBy("season", "years_ago")
-        .agg(or_zero(money_sum("total_due")).alias("revenue"))
+        .agg(
+            or_zero(money_sum("total_due")).alias("revenue"),
+            F.floor(F.sqrt(F.count_distinct(day_of("order_date")))).alias("weight"),
+        )
     )
     revenue, years_ago = F.col("revenue"), F.col("years_ago")
     growth = _yearly_growth(months.where(years_ago > 0))
-    level = F.median(F.when(years_ago > 0, revenue * F.pow(growth, years_ago)))
+    grown = revenue * F.pow(growth, years_ago)
+    usable = F.when((years_ago > 0) & (F.abs(grown) < math.inf), grown)
+    level = F.percentile(usable, 0.5, F.col("weight"))
     seasons = spark.range(12).select(F.col("id").cast("int").alias("season"))
     return (
         seasons.join(months, "season", "left")
@@ -56,7 +60,7 @@ def _yearly_growth(history: DataFrame) -> float:
     """The median growth of a month over the same month a year earlier; 1 if there is no pair."""
     year_before = Window.partitionBy("season").orderBy("years_ago").rangeBetween(1, 1)
     ratios = history.where(F.col("revenue") > 0).select(
-        ratio("revenue", F.max("revenue").over(year_before)).alias("growth")
+        ratio("revenue", F.max("revenue").over(year_before)).alias("growth"),
+        F.least("weight", F.max("weight").over(year_before)).alias("weight"),
     )
-    lowest, highest = GROWTH_LIMITS
-    return min(max(ratios.agg(F.median("growth")).first()[0] or 1.0, lowest), highest)
+    return ratios.agg(F.percentile("growth", 0.5, F.col("weight"))).first()[0] or 1.0

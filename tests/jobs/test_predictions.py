@@ -50,6 +50,55 @@ def test_the_forecast_follows_growth_and_ignores_one_huge_order(spark, tmp_path)
         assert month.forecast_revenue == pytest.approx(float(month.actual_revenue))
 
 
+def test_the_forecast_uses_all_history_and_follows_threefold_growth(spark, tmp_path):
+    # December has orders only in the first year, and one stray order lies years before all others.
+    sales = [
+        (datetime(year, month, day), 3 ** (year - 2009))
+        for year in range(2009, 2014)
+        for month in range(1, 13 if year == 2009 else 12)
+        for day in range(1, 5)
+    ]
+    orders = [
+        {"sales_order_id": number, "order_date": day, "total_due": amount}
+        for number, (day, amount) in enumerate([*sales, (datetime(2001, 12, 1), 77)])
+    ]
+    months = revenue_forecast(spark, write_source(tmp_path, {"raw_order_header": orders})).collect()
+    assert [month.forecast_revenue for month in months] == pytest.approx([4 * 3**5] * 12)
+
+
+@pytest.fixture(scope="module")
+def one_year_of_history(spark, large_source):
+    """The orders from 2013 on, and a few stray ones from 2009."""
+    tables = {name: read_table(spark, large_source, name) for name in SALES_TABLE_KEYS}
+    orders = tables["raw_order_header"].where(~F.year("order_date").between(2010, 2012))
+    return {**tables, "raw_order_header": orders}
+
+
+def test_churn_is_learned_from_one_year_of_history(spark, one_year_of_history):
+    scored = customer_churn_model(spark, one_year_of_history).toPandas()
+    by_recency = area_under_roc(scored.recency_days, scored.churned)
+    assert area_under_roc(scored.churn_probability, scored.churned) > by_recency - 0.03
+
+
+def test_orders_are_predicted_from_one_year_of_history(spark, one_year_of_history):
+    orders = one_year_of_history["raw_order_header"]
+    outcome = orders.where(F.year("order_date") == 2014).groupBy("customer_id").count()
+    values = customer_lifetime_value(spark, one_year_of_history).where("past_orders > 0")
+    judged = values.join(outcome, "customer_id", "left").fillna(0).toPandas()
+    assert 0.5 < judged.expected_orders_next_year.sum() / judged["count"].sum() < 2
+    assert area_under_roc(judged.expected_orders_next_year, judged["count"] > 0) > 0.7
+
+
+def test_without_known_outcomes_risk_rises_with_recency(spark, tmp_path):
+    orders = [
+        {"sales_order_id": day, "customer_id": day, "order_date": datetime(2013, 12, day)}
+        for day in (1, 10, 31)
+    ]
+    scored = customer_churn_model(spark, write_source(tmp_path, {"raw_order_header": orders}))
+    first, second, third = (row.churn_probability for row in sorted(scored.collect()))
+    assert 1 > first > second > third > 0
+
+
 def test_churn_scores_beat_recency_alone(spark, large_source):
     scored = customer_churn_model(spark, large_source).toPandas()
     assert scored.churn_probability.between(0, 1).all()
