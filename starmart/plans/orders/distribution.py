@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, month_start, weekday_number
 from starmart.functions.numbers import rounded, rounded_mean
 from starmart.operators.distributions import QUARTILES, box_stats, fit_line, histogram
+from starmart.operators.joins import broadcast_if_small, join_null_safe
 from starmart.operators.quantiles import exact_quantiles
+from starmart.runtime.scratch import materialize_measured
+from starmart.sources.schemas import MONEY
 from starmart.sources.tables import Source, read_table
 
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 # 2**14 registers give a HyperLogLog sketch a standard error below 1%.
 _SKETCH_BITS = 14
+# A double tells apart all amounts of four decimal places below this.
+_EXACT_AS_DOUBLE = 1e11
 
 
 def basket_value_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,18 +64,42 @@ def freight_trend_fit(spark: SparkSession, source: Source, below: int = 10_000)
 def approx_order_quartiles(spark: SparkSession, source: Source, accuracy: int = 5000) -> DataFrame:
     """Quartiles of order value per territory in one pass, off by at most 1/accuracy in rank.
 
-    The sketch holds doubles, so it returns amounts exactly up to fifteen digits.
+    The sketch holds doubles. If an estimate has more than fifteen digits, a second pass finds
+    the real amount that it stands for.
     """
-    quartiles = F.percentile_approx("total_due", list(QUARTILES.values()), accuracy)
-    return (
-        read_table(spark, source, "raw_order_header")
-        .where(F.col("total_due").isNotNull())
-        .groupBy("territory_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        )
+    orders = read_table(spark, source, "raw_order_header").select("territory_id", "total_due")
+    orders = orders.dropna(subset="total_due")
+    sketch = F.percentile_approx(F.col("total_due").cast("double"), [*QUARTILES.values()], accuracy)
+    figures = F.count("*").alias("order_count"), sketch.alias("found")
+    estimates, measured = materialize_measured(
+        orders.groupBy("territory_id").agg(*figures),
+        inexact=F.bool_or(F.exists("found", lambda value: F.abs(value) >= _EXACT_AS_DOUBLE)),
+    )
+    if measured["inexact"]:
+        return _as_real_amounts(estimates, orders)
+    quartiles = [F.col("found")[no].cast(MONEY).alias(name) for no, name in enumerate(QUARTILES)]
+    return estimates.select("territory_id", "order_count", *quartiles)
+
+
+def _as_real_amounts(estimates: DataFrame, orders: DataFrame) -> DataFrame:
+    """Of the amounts that round to an estimate, take the one closest to the quartile's rank."""
+    as_double = F.col("total_due").cast("double")
+    amount = F.when(as_double == F.col("estimate"), F.col("total_due")).alias("amount")
+    ascending = Window.partitionBy("territory_id", "quartile").orderBy("amount")
+    ranked = (
+        join_null_safe(orders, broadcast_if_small(estimates), ["territory_id"], "inner")
+        .select("*", F.posexplode("found").alias("quartile", "estimate"))
+        .where(as_double <= F.col("estimate"))
+        .groupBy("territory_id", "order_count", "quartile", amount)
+        .count()
+        .withColumn("last_rank", F.sum("count").over(ascending))
     )
+    quartiles = []
+    for no, (name, share) in enumerate(QUARTILES.items()):
+        candidate = F.when(F.col("quartile") == no, F.col("amount"))
+        reaching = F.when(F.col("last_rank") >= share * F.col("order_count"), candidate)
+        quartiles.append(F.coalesce(F.min(reaching), F.max(candidate)).alias(name))
+    return ranked.groupBy("territory_id", "order_count").agg(*quartiles)
 
 
 def approx_distinct_customers(spark: SparkSession, source: Source) -> DataFrame:

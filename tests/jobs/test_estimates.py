@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,23 @@ from starmart.plans.orders.browse import sample_fixed_count, sample_percent
 from starmart.plans.orders.distribution import approx_distinct_customers, approx_order_quartiles
 from starmart.sources.tables import read_table
 from tests.comparing import assert_same_rows
+from tests.tables import write_source
 
 
-@pytest.fixture(params=["large_source", "messy_source", "empty_source"])
+@pytest.fixture
+def huge_amounts(spark, tmp_path):
+    """Amounts of up to nineteen digits, many of which a double cannot tell apart."""
+    tops = {None: Decimal("999999999999999.9999"), 1: Decimal("1234567890123.4567"), 2: Decimal(5)}
+    steps = [Decimal(step).scaleb(-4) for step in range(900)]
+    amounts = [(key, top - step) for key, top in tops.items() for step in steps]
+    orders = [
+        {"sales_order_id": number, "territory_id": territory, "total_due": amount}
+        for number, (territory, amount) in enumerate(amounts)
+    ]
+    return write_source(tmp_path, {"raw_order_header": orders})
+
+
+@pytest.fixture(params=["large_source", "messy_source", "empty_source", "huge_amounts"])
 def source(request):
     return request.getfixturevalue(request.param)
 
