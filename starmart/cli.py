@@ -128,7 +128,8 @@ def _connect(options: argparse.Namespace) -> tuple[SparkSession, Warehouse | Non
 def _open_source(spark: SparkSession, options: argparse.Namespace) -> Source:
     aliases = dict(alias.split("=", 1) for alias in options.alias)
     if options.source_type == "csv":
-        return csv_source(spark, options.source, aliases)
+        spanning = not options.one_line_records
+        return csv_source(spark, options.source, aliases, records_span_lines=spanning)
     if options.source_type == "database":
         settings = json.loads(Path(options.source).read_text(encoding="utf-8"))
         places = settings.pop("tables")
@@ -142,7 +143,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.fail_if:
         result = materialize(result)
     if options.export:
-        print(export(result, options.export, options.format))
+        dialect = {"separator": options.separator} if options.format == "csv" else {}
+        print(export(result, options.export, options.format, **dialect))
     else:
         result.show(options.rows, truncate=60)
     if options.fail_if and (failing := result.where(options.fail_if).count()):
@@ -192,10 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     for each in (run, query):
         each.add_argument("--source", help="folder of tables, or JSON file describing a database")
         each.add_argument("--source-type", choices=_SOURCE_TYPES, default="parquet")
+        each.add_argument(
+            "--one-line-records", action="store_true", help="no CSV field spans lines: split files"
+        )
         each.add_argument("--alias", action="append", default=[], metavar="COLUMN=SOURCE_NAME")
         each.add_argument("--rows", type=int, default=50, help="number of rows to show")
         each.add_argument("--export", metavar="PATH", help="write the whole result here instead")
         each.add_argument("--format", choices=FORMATS, default="parquet")
+        each.add_argument("--separator", default=",", help="between the fields of a CSV export")
         each.add_argument("--fail-if", metavar="CONDITION", help="exit with 1 if any row meets it")
     for each in (run, query, load, unused):
         each.add_argument("--warehouse", required=each in (load, unused), help="warehouse folder")

@@ -60,6 +60,12 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(f"{self.address}/{name} was created by another writer")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        old, new = (self._hadoop_path(self._location, each) for each in (name, new_name))
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.address}")
+
     def create_temporary_child(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         child = self._hadoop_path(self._location, f"{label}-{uuid4().hex}")

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.runtime.scratch import materialize_measured
+from starmart.runtime.scratch import materialize
+from starmart.sources.frames import from_memory
 
 Schema = StructType | str
 
@@ -50,16 +52,20 @@ def read_csv(
     infer_types: bool = True,
     separator: str = ",",
     line_end: str | None = None,
+    records_span_lines: bool = True,
 ) -> DataFrame:
     """Well-formed CSV files that share one header. Without a schema, types are inferred or text.
 
     A malformed record or a differing header fails the read. For files that cannot be trusted,
     see `sources.csv_text`. Line ends are detected unless `line_end` names them.
+
+    If a quoted field may hold a line break, one task must read a whole file. Say
+    `records_span_lines=False` where none does, and large files are split among many tasks.
     """
     reader = spark.read.format("csv").options(
         **_CSV_DIALECT,
         sep=separator,
-        multiLine=True,
+        multiLine=records_span_lines,
         mode="FAILFAST",
         enforceSchema=False,
         inferSchema=infer_types,
@@ -114,25 +120,34 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
 def write_json_arrays(
     rows: DataFrame, folder: str, rows_per_file: int = _JSON_ROWS_PER_ARRAY
 ) -> None:
-    """Write files that each hold one JSON array of about `rows_per_file` rows at most.
+    """Write files that each hold one JSON array of at most `rows_per_file` rows.
 
-    A result that fits in one file keeps its order.
+    Read in the order of their numbers, the files give the rows in their order.
     """
-    numbered, measured = materialize_measured(
+    numbered = materialize(
         rows.select(
+            F.spark_partition_id().alias("task"),
             F.monotonically_increasing_id().alias("place"),
             F.to_json(F.struct("*"), LOSSLESS_JSON).alias("document"),
-        ),
-        rows=F.count("*"),
+        )
     )
-    if measured["rows"]:
-        file_no = F.pmod(F.xxhash64("place"), F.lit(math.ceil(measured["rows"] / rows_per_file)))
-        files = numbered.groupBy(file_no)
+    # Places are consecutive within a task, so one shift per task makes them so throughout.
+    tasks = sorted(numbered.groupBy("task").agg(F.min("place"), F.count("*")).collect())
+    before = [0, *accumulate(count for _, _, count in tasks)]
+    listed = [(task, start - first) for (task, first, _), start in zip(tasks, before)]
+    shifts = from_memory(rows.sparkSession, listed, "task int, shift bigint")
+    if file_count := math.ceil(before[-1] / rows_per_file):
+        files = (
+            numbered.join(shifts, "task")
+            .withColumn("file_no", F.expr(f"int((place + shift) div {rows_per_file})"))
+            .repartitionById(file_count, "file_no")
+            .groupBy("file_no")
+        )
     else:
         files = numbered.groupBy()
     documents = F.sort_array(F.collect_list(F.struct("place", "document")))["document"]
     arrays = files.agg(F.format_string("[%s]", F.array_join(documents, ",\n")).alias("array"))
-    arrays.select("array").write.option("maxRecordsPerFile", 1).text(folder)
+    arrays.select("array").write.text(folder)
 
 
 def _load(reader: DataFrameReader, pattern: str, schema: Schema | None) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Exports for other systems: folders of CSV, JSON or Parquet files that a rerun replaces."""
+"""Exports for other systems: folders of CSV, JSON or Parquet files that a rerun replaces.
+
+The export always lies in `<path>/current`. A new one is written to a hidden folder and takes that
+name only once it is complete. The one it replaces is kept, as a hidden `.replaced-*` folder that
+readers skip, and nothing else below the path is touched.
+"""
 
 from __future__ import annotations
 
+import json
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starmart.runtime.folders import Folder
 from starmart.sources import files
-from starmart.storage.versions import Version, Versions
 
 # The writer and the matching reader of each format.
 FORMATS = {
@@ -16,21 +24,34 @@ FORMATS = {
     "json_array": (files.write_json_arrays, partial(files.read_json, array=True)),
     "parquet": (files.write_parquet, files.read_parquet),
 }
+CURRENT = "current"
+
+_MANIFEST = ".export"
+
 
+def export(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
+    """Replace the export below `path` and return its folder. CSV takes the option `separator`."""
+    spark, (write, _) = rows.sparkSession, FORMATS[file_format]
+    root = Folder(spark, path)
+    current = Folder(spark, f"{root.address}/{CURRENT}")
+    replaces = CURRENT in root.names()
+    if replaces and _MANIFEST not in current.names():
+        raise FileExistsError(f"{current.address} is not an export, so it is not replaced")
 
-def export(rows: DataFrame, path: str, file_format: str) -> str:
-    """Write a new export below `path`, make it the current one and return its folder."""
-    write, _ = FORMATS[file_format]
-    versions = Versions(rows.sparkSession, path)
-    folder = versions.new_folder()
-    write(rows, versions.path_of(folder))
-    versions.publish(Version([folder], rows.schema, notes={"format": file_format}))
-    return versions.path_of(folder)
+    pending, replaced = (f".{state}-{uuid4().hex}" for state in ("pending", "replaced"))
+    write(rows, f"{root.address}/{pending}", **options)
+    manifest = {"format": file_format, "options": options, "schema": rows.schema.jsonValue()}
+    root.create_text(f"{pending}/{_MANIFEST}", json.dumps(manifest))
+    if replaces:
+        root.rename(CURRENT, replaced)
+    root.rename(pending, CURRENT)
+    return current.address
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The current export below `path`, with the column types that it was written from."""
-    versions = Versions(spark, path)
-    version = versions.require_current()
-    _, read = FORMATS[version.notes["format"]]
-    return read(spark, versions.path_of(version.folders[0]), version.schema)
+    current = Folder(spark, f"{path}/{CURRENT}")
+    manifest = json.loads(current.read_text(_MANIFEST))
+    _, read = FORMATS[manifest["format"]]
+    schema = StructType.fromJson(manifest["schema"])
+    return read(spark, current.address, schema, **manifest["options"])

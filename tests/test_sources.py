@@ -12,6 +12,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart.sources import csv_text, files
 from starmart.sources.frames import from_memory
@@ -43,6 +45,25 @@ def test_an_export_replaces_the_last_and_loses_nothing(spark, tmp_path, awkward_
         assert_same_rows(read_export(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_plain_reader_sees_only_the_last_complete_export(spark, tmp_path, file_format):
+    export(spark.range(5), str(tmp_path), file_format)
+    export(spark.range(7, 9), str(tmp_path), file_format)
+    with pytest.raises(PySparkException):
+        export(spark.range(8).where("assert_true(id < 7) IS NULL"), str(tmp_path), file_format)
+    reader = spark.read.format(file_format.removesuffix("_array")).schema("id long")
+    reader = reader.options(header=True, multiLine=file_format == "json_array")
+    assert_same_rows(reader.load(str(tmp_path), recursiveFileLookup=True), [(7,), (8,)])
+
+
+def test_an_export_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "mine.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export(spark.range(1), str(tmp_path), "csv")
+    assert (tmp_path / "current" / "mine.txt").read_text() == "kept"
+
+
 def test_other_programs_can_read_the_csv(tmp_path, awkward_rows):
     files.write_csv(awkward_rows, str(tmp_path / "out"))
     found = []
@@ -52,11 +73,12 @@ def test_other_programs_can_read_the_csv(tmp_path, awkward_rows):
     assert_same_rows(found, awkward_rows.select("id", "last").fillna(""))
 
 
-def test_a_long_json_array_is_cut_into_files(spark, tmp_path):
-    files.write_json_arrays(spark.range(100), str(tmp_path / "out"), rows_per_file=25)
-    arrays = [json.loads(path.read_text()) for path in (tmp_path / "out").glob("part-*")]
-    assert len(arrays) == 4
-    assert sorted(row["id"] for array in arrays for row in array) == list(range(100))
+def test_a_long_json_array_keeps_its_order_across_files(spark, tmp_path, as_if_large):
+    rows = spark.range(90).orderBy(F.desc("id"))
+    files.write_json_arrays(rows, str(tmp_path / "out"), rows_per_file=25)
+    arrays = [json.loads(path.read_text()) for path in sorted((tmp_path / "out").glob("part-*"))]
+    assert list(map(len, arrays)) == [25, 25, 25, 15]
+    assert [row["id"] for array in arrays for row in array] == list(reversed(range(90)))
 
 
 def test_csv_types_are_inferred_below_a_recursive_pattern(spark, tmp_path):
@@ -92,6 +114,13 @@ def test_dropped_files_are_bound_to_their_own_headers(spark, drop_folder):
     )
 
 
+def test_a_csv_file_of_one_line_records_is_read_by_many_tasks(spark, drop_folder):
+    pattern = f"{drop_folder}/long*"
+    rows = files.read_csv(spark, pattern, "id int, name string", records_span_lines=False)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+    assert_same_rows(rows, [(n, f"n{n}") for n in range(2, 500)])
+
+
 def test_rows_are_counted_per_file(spark, drop_folder):
     counts = csv_text.count_file_rows(spark, f"{drop_folder.parent}/**/*.csv").drop("file_path")
     expected = [("drop", "long +1.csv", "id,name", 498), ("drop", "short.csv", "name,id", 3)]
