@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.profiling import size_measures, summarise_tables
-from starmart.runtime.folders import Folder
 from starmart.runtime.threads import for_each_table
 from starmart.sources.schemas import SALES_TABLE_KEYS, raw_schema
 from starmart.sources.tables import Source, read_as_stored, table_path
-from starmart.storage import catalog
 from starmart.storage.warehouse import Warehouse
 
 
@@ -47,10 +45,8 @@ def attach_raw_tables(warehouse: Warehouse, source: Source) -> None:
     """Make the source's sales tables the raw layer. Parquet files are used where they lie."""
     spark, raw = warehouse.spark, warehouse.raw
     if isinstance(source, str):
-        folder = Folder(spark, source).address
         for name in SALES_TABLE_KEYS:
-            path = table_path(folder, name)
-            catalog.register_table(spark, raw.qualified(name), path, raw_schema(name))
+            raw.table(name).attach(table_path(source, name), raw_schema(name))
     elif source is not raw:
         raw_full_reload(spark, source, warehouse)
 

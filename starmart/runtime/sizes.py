@@ -16,6 +16,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """Whether Spark knows the size of all inputs, as it does for files."""
+    return input_bytes(rows) < rows.sparkSession._jconf.defaultSizeInBytes()
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import quoted_names, sql_literal
-from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.sizes import input_bytes
 
 HELPER_MARK = "__"
@@ -29,12 +28,13 @@ class Layout:
     buckets: int = 0
 
     def sized_for(self, rows: DataFrame) -> Layout:
-        """The layout with enough buckets for these rows and for all cores, up to one per task."""
+        """The layout with enough buckets for these rows and all cores, as far as Spark allows."""
         if not self.bucket_by:
             return self
         spark = rows.sparkSession
         wanted = max(input_bytes(rows) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
-        return replace(self, buckets=min(wanted, shuffle_partitions(spark)))
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return replace(self, buckets=min(wanted, allowed))
 
 
 PLAIN = Layout()

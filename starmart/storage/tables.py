@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.text import quoted_name, quoted_names
 from starmart.runtime.folders import Folder
+from starmart.runtime.scratch import materialize
+from starmart.runtime.sizes import has_known_size
 from starmart.storage import catalog
 from starmart.storage.catalog import PLAIN, Layout
 from starmart.storage.versions import Version, Versions
@@ -55,6 +58,8 @@ class StoredTable:
 
     def write_draft(self, rows: DataFrame, layout: Layout = PLAIN, **notes) -> Version:
         """Write new content without showing it to anyone, so that it can be checked first."""
+        if layout.bucket_by and not has_known_size(rows):
+            rows = materialize(rows)
         folder, layout = self.versions.new_folder(), layout.sized_for(rows)
         catalog.write_files(rows, self.name, self.versions.path_of(folder), layout)
         return Version([folder], rows.schema.toNullable(), layout, notes=notes)
@@ -85,6 +90,10 @@ class StoredTable:
         self.publish(draft)
         return self.read_draft(draft)
 
+    def attach(self, path: str, schema: StructType) -> None:
+        """Make Parquet files that lie elsewhere the table's content. They are never changed."""
+        self.publish(Version([Folder(self.spark, path).address], schema))
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply any chain of updates, deletes and column changes in one pass over the table."""
         version = self.versions.require_current()
@@ -112,11 +121,13 @@ class StoredTable:
         self.rewrite(lambda rows: rows)
 
     def truncate(self) -> None:
-        """Remove all rows and notes, and keep the columns."""
-        self.replace(self.read().limit(0), self.versions.require_current().layout)
+        """Remove all rows and notes, and keep the columns. A stream into it starts over."""
+        empty = self.write_draft(self.read().limit(0), self.versions.require_current().layout)
+        self.versions.publish(empty, starts_over=True)
+        self.register(empty)
 
     def drop(self) -> None:
-        """Withdraw the table, if it exists. Its folders become unused."""
+        """Withdraw the table, if it exists. Its folders become unused; its stream starts over."""
         if self.exists():
             self.versions.publish(None)
         catalog.unregister(self.spark, self.name)

@@ -25,6 +25,7 @@ _DATA_PREFIX = "data-"
 class Version:
     """One state of a table: the names of its folders, oldest first, and how to read them.
 
+    The first folder may instead be the full address of files that are read where they lie.
     `notes` is whatever the writer wants remembered with the rows, such as its progress.
     """
 
@@ -59,13 +60,17 @@ class Versions:
 
     def path_of(self, folder: str) -> str:
         """The full path of one of the folders."""
-        return f"{self.path}/{folder}"
+        return f"{self.path}/{folder}" if "/" not in folder else folder
 
     def current(self) -> Version | None:
         """The version published last; None if there is none or it was withdrawn."""
-        number = self._last_number()
-        record = json.loads(self._records.read_text(_record_name(number))) if number else None
-        return record and Version.from_record(record)
+        record = self._last_record()
+        record.pop("generation", None)
+        return Version.from_record(record) if record else None
+
+    def generation(self) -> int:
+        """How often the content was withdrawn or emptied. Progress kept elsewhere ends with it."""
+        return self._last_record().get("generation", 0)
 
     def require_current(self) -> Version:
         """The version published last, which must exist."""
@@ -74,9 +79,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing is published at {self.path}")
         return version
 
-    def publish(self, version: Version | None) -> None:
+    def publish(self, version: Version | None, *, starts_over: bool = False) -> None:
         """Make `version` the current one, or withdraw the current one by passing None."""
-        record = version and version.to_record()
+        generation = self.generation() + (starts_over or version is None)
+        record = {**(version.to_record() if version else {}), "generation": generation}
         self._records.create_text(_record_name(self._last_number() + 1), json.dumps(record))
 
     def unused_folders(self) -> list[str]:
@@ -85,6 +91,10 @@ class Versions:
         unused = set(self._root.names()).difference(version.folders if version else ())
         return [self.path_of(name) for name in sorted(unused) if name.startswith(_DATA_PREFIX)]
 
+    def _last_record(self) -> dict:
+        number = self._last_number()
+        return (number and json.loads(self._records.read_text(_record_name(number)))) or {}
+
     def _last_number(self) -> int:
         name = self._records.last_name("*.json")
         return int(name.removesuffix(".json")) if name else 0

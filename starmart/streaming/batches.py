@@ -18,12 +18,15 @@ def feed_table(
 ) -> StreamingQuery:
     """Start the stream, to run at an interval such as "5 minutes" or, if None, until caught up.
 
-    The stream's checkpoint is kept in the table's folder, so the two can only move together.
+    The stream's checkpoint is kept in the table's folder, so the two can only move together,
+    and it is good for one generation of the table.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    generation = table.versions.generation()
+    checkpoint = f"_stream-{generation}" if generation else "_stream"
     return (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{table.versions.path}/_stream")
+        .option("checkpointLocation", f"{table.versions.path}/{checkpoint}")
         .trigger(**trigger)
         .start()
     )

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.history import periods
+from starmart.runtime.scratch import materialize
 from starmart.sources.frames import no_rows
 from starmart.sources.tables import stream_table
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.batches import feed_table
 
 TABLE = "customer_territory_periods"
+# A batch with more customers than this touches most buckets anyway.
+MAX_LISTED_CUSTOMERS = 10_000
 
 
 def start_customer_history(
@@ -21,15 +25,19 @@ def start_customer_history(
 
     A late row can split a period, and where the second half starts is known only from the rows
     that were inside it. So all sightings are kept, and a customer's periods are derived anew
-    from them whenever that customer turns up in a batch.
+    from them whenever that customer turns up in a batch. Both tables are upserted by customer, so
+    a batch that is replayed changes nothing.
     """
     sightings = warehouse.raw.table("customer_sightings")
     history = warehouse.marts.table(TABLE)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        sightings.append(batch.distinct())
-        customers = batch.select("customer_id").distinct()
-        affected = sightings.read().join(customers, "customer_id", "semi")
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            sightings.drop()
+        elif sightings.exists():
+            batch = batch.unionByName(rows_of_customers(sightings.read(), batch))
+        affected = materialize(batch.distinct())
+        sightings.upsert(affected, ["customer_id"])
         history.upsert(_territory_periods(affected), ["customer_id"])
 
     narrow = extracts.select("customer_id", "extracted_at", "territory_id")
@@ -49,5 +57,16 @@ def stream_customer_history(
     return history.read()
 
 
+def rows_of_customers(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of a batch's customers. Listing them lets Spark skip all other buckets."""
+    customers = batch.select("customer_id").distinct()
+    listed = [row.customer_id for row in customers.take(MAX_LISTED_CUSTOMERS + 1)]
+    if len(listed) > MAX_LISTED_CUSTOMERS:
+        return stored.join(customers, "customer_id", "semi")
+    # As one text, the list reaches Spark in a single call instead of one for each id.
+    ids = ", ".join(f"{each}L" for each in listed if each is not None)
+    return stored.where(F.expr(f"customer_id IN ({ids or 'NULL'})"))
+
+
 def _territory_periods(sightings: DataFrame) -> DataFrame:
     return periods(sightings, "customer_id", ["territory_id"], "extracted_at")

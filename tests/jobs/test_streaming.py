@@ -1,6 +1,7 @@
 """Arrival order, batch boundaries and restarts must not change what a stream stores."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from starmart.jobs import all_jobs
 from starmart.specs import spec_sql
 from starmart.storage.tables import StoredTable
+from starmart.streaming import customer_history, monthly_revenue
 from tests.comparing import assert_matches_sql
+from tests.plans import physical_plan
 from tests.tables import messy_tables, write_table
 
 FEEDS = {
@@ -45,6 +48,34 @@ def test_shuffled_arrivals_and_a_crash_after_storing(spark, warehouse, tmp_path,
     deliver(2)
     for _ in range(2):
         assert_matches_sql(job(spark, source, warehouse), spec_sql(name), source)
+    for stored in warehouse.raw.values():
+        assert stored.count() == stored.distinct().count()
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "reset"),
+    [
+        ("stream_monthly_revenue", monthly_revenue.TABLE, StoredTable.drop),
+        ("stream_customer_history", customer_history.TABLE, StoredTable.truncate),
+    ],
+)
+def test_a_dropped_or_emptied_table_is_rebuilt_in_full(
+    spark, warehouse, messy_source, name, table, reset
+):
+    all_jobs()[name](spark, messy_source, warehouse)
+    reset(warehouse.marts.table(table))
+    rebuilt = all_jobs()[name](spark, messy_source, warehouse)
+    assert_matches_sql(rebuilt, spec_sql(name), messy_source)
+
+
+def test_a_small_batch_reads_only_its_customers_buckets(spark, warehouse, as_if_large):
+    sightings, customers = warehouse.raw.table("sightings"), spark.range(100).toDF("customer_id")
+    for rows in (customers, customers.limit(9)):
+        sightings.upsert(rows, ["customer_id"])
+    batch = customers.where("customer_id = 70")
+    found = customer_history.rows_of_customers(sightings.read(), batch)
+    assert found.collect() == [(70,)]
+    assert re.findall(r"SelectedBucketsCount: (\d+)", physical_plan(found)) == ["1"]
 
 
 def test_a_stream_without_its_table_fails_instead_of_staying_empty(spark, warehouse, tmp_path):

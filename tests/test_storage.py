@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.runtime.scratch import materialize, shared_root
 from starmart.sources.frames import from_memory
-from starmart.storage import tables
+from starmart.storage import catalog, tables
 from starmart.storage.catalog import Layout
 from starmart.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -65,6 +65,16 @@ def test_reading_upserts_shuffles_only_the_batches(table, rows, as_if_large):
     assert plan.count("Bucketed: true") == 2 and "Bucketed: false" not in plan
 
 
+def test_buckets_follow_the_size_of_the_input_and_not_the_shuffle_setting(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "input_bytes", lambda _: 2**40)
+    assert Layout(bucket_by=["id"]).sized_for(spark.range(1)).buckets == 8192
+
+
+def test_rows_of_unknown_size_are_measured_before_they_are_bucketed(spark, table):
+    table.upsert(spark.createDataFrame([(1, 1)], "k int, v int"), ["k"])
+    assert table.versions.current().layout.buckets == spark.sparkContext.defaultParallelism
+
+
 def test_reading_repairs_a_catalog_entry_that_fell_behind(table, rows):
     table.replace(rows((1, 1)))
     table.versions.publish(table.write_draft(rows((2, 2))))
