@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from starmart.functions import ColumnOrName, as_column
+from starmart.functions.text import quoted_name
 
 
 def matching_columns(rows: DataFrame, pattern: str) -> list[str]:
@@ -41,6 +43,23 @@ def unpivot(
     return rows.unpivot(list(ids), list(columns), name, value).where(F.col(value).isNotNull())
 
 
+def flatten(rows: DataFrame) -> DataFrame:
+    """Turn nested fields into columns named `parent_child`. Lists and maps become JSON text."""
+
+    def leaves(value: Column, name: str, kind: DataType) -> Iterator[Column]:
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from leaves(value[field.name], f"{name}_{field.name}", field.dataType)
+        else:
+            yield (F.to_json(value) if kind.typeName() in ("array", "map") else value).alias(name)
+
+    tops = [(F.col(quoted_name(field.name)), field.name, field.dataType) for field in rows.schema]
+    flat = rows.select([leaf for top in tops for leaf in leaves(*top)])
+    if len(set(flat.columns)) < len(flat.columns):
+        raise ValueError(f"Flattening gives the same name twice: {flat.columns}")
+    return flat
+
+
 def stack(parts: Mapping[Any, DataFrame], label: str) -> DataFrame:
     """Union tables by column name, with each row's origin in a first column `label`."""
     labelled = [part.select(F.lit(origin).alias(label), "*") for origin, part in parts.items()]

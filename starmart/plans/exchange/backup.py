@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.profiling import compare_tables
-from starmart.runtime.folders import Folder
 from starmart.runtime.threads import for_each_table
 from starmart.sources.files import read_parquet, write_parquet
 from starmart.sources.frames import from_memory
 from starmart.sources.schemas import SALES_TABLE_KEYS
 from starmart.sources.tables import LazyTables, Source, read_as_stored, table_path
+from starmart.storage.versions import Version, Versions
 from starmart.storage.warehouse import Layer, Warehouse
 
 BACKED_UP_TABLES = (*SALES_TABLE_KEYS, "order_detail_updates", "customer_extracts")
@@ -24,23 +22,27 @@ _MANIFEST = "_tables.json"
 
 
 def back_up(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write the tables to a new folder. The list of schemas comes last and marks it complete."""
+    """Write the tables to a new subfolder. A record of it comes last and marks it complete."""
+    backups = Versions(spark, folder)
+    attempt = backups.new_folder()
 
     def save_table(name: str) -> None:
-        write_parquet(tables[name], table_path(folder, name))
+        write_parquet(tables[name], table_path(backups.path_of(attempt), name))
 
     for_each_table(spark, tables, save_table)
     schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-    Folder(spark, folder).create_text(_MANIFEST, json.dumps(schemas))
+    backups.publish(Version([attempt], StructType(), notes=schemas))
 
 
 def restore(folder: str, target: Layer) -> dict[str, DataFrame]:
-    """Store every table of a complete backup in a layer, and return them as stored."""
-    schemas = json.loads(Folder(target.spark, folder).read_text(_MANIFEST))
+    """Store every table of the last complete backup in a layer, and return them as stored."""
+    backups = Versions(target.spark, folder)
+    backup = backups.require_current()
+    schemas, attempt = backup.notes, backups.path_of(backup.folders[0])
 
     def restore_table(name: str) -> DataFrame:
         schema = StructType.fromJson(schemas[name])
-        saved = read_parquet(target.spark, table_path(folder, name), schema)
+        saved = read_parquet(target.spark, table_path(attempt, name), schema)
         return target.table(name).replace(saved)
 
     return for_each_table(target.spark, schemas, restore_table)
@@ -54,7 +56,7 @@ def database_backup_restore(
 ) -> DataFrame:
     """Back up the sales tables and feeds, restore them into the layer `restored`, and compare."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    backup_folder = backup_folder or f"{warehouse.path}/_backups/{uuid4().hex}"
+    backup_folder = backup_folder or f"{warehouse.path}/_backups"
     originals = LazyTables(BACKED_UP_TABLES, lambda name: read_as_stored(spark, source, name))
     back_up(spark, originals, backup_folder)
     restored = restore(backup_folder, warehouse.layer("restored"))

@@ -6,11 +6,12 @@ from decimal import Decimal
 from uuid import uuid4
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart.plans.exchange.archive import archive_orders, extract_recent_orders
 from starmart.plans.exchange.backup import back_up, restore
 from starmart.plans.exchange.databases import copy_table
+from starmart.plans.exchange.json_feed import convert_json_feed
 from starmart.plans.exchange.order_exports import json_order_documents
 from starmart.plans.exchange.sales_reports import INPUT_COLUMNS, export_sales_reports
 from starmart.plans.warehouse.marts import dim_sales_territory
@@ -63,15 +64,37 @@ def test_a_large_order_continues_in_further_documents(spark, messy_source):
     assert joined == {order.sales_order_id: order.order_lines for order in whole}
 
 
-def test_only_a_complete_backup_is_restored(spark, warehouse, tmp_path, messy_source):
+def test_a_stopped_backup_counts_only_once_it_is_rerun(spark, warehouse, tmp_path, messy_source):
     tables = {"extracts": read_table(spark, messy_source, "customer_extracts")}
-    back_up(spark, tables, str(tmp_path / "complete"))
-    restore(str(tmp_path / "complete"), warehouse.raw)
+    folder, failing = str(tmp_path), spark.range(1).where("assert_true(id > 0) IS NULL")
+    with pytest.raises(PySparkException):
+        back_up(spark, {**tables, "bad": failing}, folder)
+    with pytest.raises(FileNotFoundError):
+        restore(folder, warehouse.raw)
+    back_up(spark, tables, folder)
+    restore(folder, warehouse.raw)
     assert_same_rows(warehouse.raw["extracts"], tables["extracts"])
 
-    tables["extracts"].write.parquet(str(tmp_path / "stopped" / "extracts.parquet"))
-    with pytest.raises(Py4JJavaError, match="FileNotFound"):
-        restore(str(tmp_path / "stopped"), warehouse.raw)
+
+@pytest.mark.parametrize("separator", [";", "\t"])
+def test_a_json_feed_is_typed_flattened_and_exported(spark, tmp_path, separator):
+    objects = [
+        {"id": 1, "code": "007", "size": {"net": 2}},
+        {"id": 2, "code": "2012-01-01", "size": {"net": 2.5}, "note": ' a;\t"b"\n', "tags": [1]},
+        {"id": 3, "code": ""},
+    ]
+    (tmp_path / "feed.json").write_text("\n".join(map(json.dumps, objects)))
+    out = f"{tmp_path}/out"
+    rows = convert_json_feed(spark, f"{tmp_path}/*.json", out, separator, "id bigint, due date")
+    expected = [
+        ("007", 1, None, 2.0, None, None),
+        ("2012-01-01", 2, ' a;\t"b"\n', 2.5, "[1]", None),
+        ("", 3, None, None, None, None),
+    ]
+    assert_same_rows(rows, expected)
+    assert_same_rows(read_export(spark, f"{out}/fields"), rows.dtypes[:-1])
+    [written] = tmp_path.glob("out/rows/current/*.csv")
+    assert written.read_text().startswith(separator.join(rows.columns))
 
 
 def test_reports_are_exported_in_three_formats_with_an_input_check(spark, tmp_path):
