@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
 from starmart.functions.text import quoted_name, sql_literal
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import is_small, lookup
 from starmart.runtime.scratch import materialize
 from starmart.sources.files import LOSSLESS_JSON
 from starmart.sources.frames import from_memory, no_rows
@@ -118,7 +118,7 @@ class CheckRun:
     def failing_rows(self) -> DataFrame:
         """One row per failed check and offending row, with that row as JSON in `record`.
 
-        Only tables with a failed check are read again, each of them once.
+        Only tables with a failed check are read again.
         """
         models = dict.fromkeys(model for model, _ in self.failed)
         nothing = no_rows(self._findings.sparkSession, "check_no int, record string")
@@ -168,22 +168,34 @@ class CheckRun:
         return self._tables[model].select(F.inline(F.array(*votes))).dropna(subset="value")
 
     def _offenders(self, model: str) -> DataFrame:
-        """A model's rows that break a rule or have an offending value, once per failed check."""
-        rows = self._tables[model]
-        record = F.to_json(F.struct(*map(quoted_name, rows.columns)), LOSSLESS_JSON)
-        verdicts = []
+        """A model's rows that break a rule or have an offending value, once per failed check.
+
+        One pass without a shuffle serves all checks whose offending values can be broadcast. Any
+        other check has a lookup of its own, which leaves out null keys and splits off hot ones.
+        """
+        table = rows = self._tables[model]
+        verdicts, parts = [], []
         for no in self._failed_numbers:
             owner, check = self._checks[no]
-            if owner == model and check.rule:
+            if owner != model:
+                continue
+            if check.rule:
                 verdicts.append(F.when(_breaks_rule(check), no))
-            elif owner == model:
-                found = self._findings.where(F.col("check_no") == no)
-                bad = broadcast_if_small(found.select(F.col("value").alias(f"_bad_{no}")))
-                rows = rows.join(bad, _key_text(*check.columns) == F.col(f"_bad_{no}"), "left")
-                verdicts.append(F.when(F.expr(check.scope) & F.col(f"_bad_{no}").isNotNull(), no))
-        judged = rows.withColumn("_check_no", F.explode(F.array(*verdicts)))
-        failing = judged.dropna(subset="_check_no")
-        return failing.select(F.col("_check_no").alias("check_no"), record.alias("record"))
+                continue
+            value, key = f"_bad_{no}", _key_text(*check.columns)
+            bad = self._findings.where(F.col("check_no") == no).select(F.col("value").alias(value))
+            if is_small(bad, measure=True):
+                rows = rows.join(F.broadcast(bad), key == F.col(value), "left")
+                verdicts.append(F.when(F.expr(check.scope) & F.col(value).isNotNull(), no))
+            else:
+                keyed = table.where(check.scope).withColumn(value, key).dropna(subset=value)
+                parts.append(lookup(keyed, bad, value, "semi").withColumn("_check_no", F.lit(no)))
+        if verdicts:
+            judged = rows.withColumn("_check_no", F.explode(F.array(*verdicts)))
+            parts.append(judged.dropna(subset="_check_no"))
+        record = F.to_json(F.struct(*map(quoted_name, table.columns)), LOSSLESS_JSON)
+        columns = [F.col("_check_no").alias("check_no"), record.alias("record")]
+        return reduce(DataFrame.unionByName, (part.select(columns) for part in parts))
 
 
 def broken_rules(rows: DataFrame, record_id: str, rules: Mapping[str, Check]) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators import checks
 from starmart.operators.profiling import compare_tables
@@ -54,6 +55,18 @@ def test_failing_rows_are_kept_whole(run):
         assert all(list(record) == ["id", "code", "parent"] for record in records)
 
 
+def test_failing_rows_of_hot_and_null_keys_stay_spread_over_tasks(spark, as_if_large):
+    parent = F.expr("CASE id % 10 WHEN 0 THEN -1 WHEN 1 THEN -1 WHEN 2 THEN id END")
+    children = spark.range(0, 8_000, 1, 8).withColumn("parent", parent)
+    tables = {"children": children, "parents": spark.range(7_200)}
+    suite = {"children": [HAS_PARENT, checks.not_null("parent")]}
+    failing = checks.CheckRun(tables, suite).failing_rows()
+    per_check = dict(failing.groupBy("check_type").count().collect())
+    assert per_check == {"relationships": 1_680, "not_null": 5_600}
+    per_task = failing.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) <= 1_000
+
+
 @pytest.mark.parametrize(
     ("copy", "expected"),
     [
