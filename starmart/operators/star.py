@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.functions.numbers import sums
-from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
 
 # For each dimension by name, the columns or aliased expressions wanted from it.
@@ -33,9 +36,15 @@ class Star:
 
     def where(self, name: str, condition: Column) -> Star:
         """Keep the facts whose row in the named dimension meets the condition."""
-        keys = self._keys_of([name])
-        wanted = broadcast_if_small(self.dimensions[name].where(condition).select(keys))
-        return replace(self, fact=self.fact.join(wanted, keys, "semi"))
+        return self._filtered(name, condition, "semi")
+
+    def where_labelled(self, name: str, labels: Mapping[str, Any]) -> Star:
+        """Keep the facts that `totals` counts under these values of a dimension's attributes."""
+        matches = reduce(and_, (F.col(each).eqNullSafe(label) for each, label in labels.items()))
+        if any(label is not None for label in labels.values()):
+            return self._filtered(name, matches, "semi")
+        # Facts that find no row are labelled null too.
+        return self._filtered(name, ~matches, "anti")
 
     def totals(self, by: Attributes, count_distinct: Mapping[str, str] | None = None) -> DataFrame:
         """Sum the measures by dimension attributes; facts that find no row are labelled null.
@@ -64,7 +73,12 @@ class Star:
         lookup in a large dimension reads them more than once.
         """
         keys = [key for key in self._keys_of(attributes) if key not in columns]
-        rows = materialize(self.fact.select(*columns, *keys))
+        selected = replace(self, fact=materialize(self.fact.select(*columns, *keys)))
+        return selected.labelled(columns, attributes)
+
+    def labelled(self, columns: Sequence[ColumnOrName], attributes: Attributes) -> DataFrame:
+        """As `details`, without storing the facts first."""
+        rows = self.fact
         labels = []
         for name, wanted in attributes.items():
             described, added = self._describe(name, wanted)
@@ -86,6 +100,11 @@ class Star:
 
         return list(map(summary, key_sets))
 
+    def _filtered(self, name: str, condition: Column, how: str) -> Star:
+        keys = self._keys_of([name])
+        listed = self.dimensions[name].where(condition).select(keys)
+        return replace(self, fact=lookup(self.fact, listed, keys, how, measure=True))
+
     def _describe(self, name: str, wanted: Sequence[ColumnOrName]) -> tuple[DataFrame, list[str]]:
         """A dimension's keys with the wanted attributes, and the names of those."""
         described = self.dimensions[name].select(*self.keys[name], *wanted)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label
 from starmart.operators.ranking import best_first
 from starmart.operators.reshape import pivot, stack
-from starmart.plans.dashboards.stars import live_star, sales_star
+from starmart.plans.dashboards.stars import FIRST_DAY, LAST_DAY, live_star, sales_star
 from starmart.plans.quality.suites import REGIONS
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source
@@ -26,8 +26,8 @@ def sales_dashboard(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    first_day: date = date(2011, 7, 1),
-    last_day: date = date(2014, 6, 30),
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
     top: int = 10,
 ) -> DataFrame:
     """Four cards under one date filter: months, top products, region by category, and reps.
@@ -103,9 +103,12 @@ def top_product_drill_through(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def top_rep_drill_through(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders behind the first name on the reps' leaderboard, with customer and territory."""
-    star = live_star(spark, source, by_product=False)
+def top_rep_drill_through(
+    spark: SparkSession, source: Source, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The orders behind the first name on the reps' leaderboard, under the dashboard's dates."""
+    in_range = F.col("date_actual").between(first_day, last_day)
+    star = live_star(spark, source, by_product=False).where("date", in_range)
     name = F.col("sales_person_name")
     named_reps = star.totals({"sales_person": [name]}).where(name != "")
     orders = star.where("sales_person", _is_highest_bar(named_reps, "sales_person_name")).details(

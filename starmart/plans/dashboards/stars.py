@@ -6,19 +6,24 @@ product, sales_person and territory, so the same question can be put to any of t
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start
+from starmart.functions.dates import month_label, month_start
 from starmart.functions.numbers import sums
 from starmart.operators.star import Star
-from starmart.plans.warehouse.facts import PARTITION_COLUMN, lines_with_header
+from starmart.plans.warehouse import facts
+from starmart.plans.warehouse.facts import PARTITION_COLUMN
 from starmart.plans.warehouse.marts import DIMENSION_KEYS, DIMENSIONS
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.tables import LazyTables, Source
 from starmart.storage.warehouse import Warehouse
 
 MEASURES = ("net_amount", "line_count")
+# The dashboard's date filter, unless the caller sets another.
+FIRST_DAY, LAST_DAY = date(2011, 7, 1), date(2014, 6, 30)
 
 # Each dimension's mart, and the natural id that its surrogate key is a hash of.
 _DIMENSIONS = {
@@ -43,7 +48,8 @@ def stored_star(warehouse: Warehouse) -> Star:
     def dimension(name: str) -> DataFrame:
         rows = warehouse.marts[_DIMENSIONS[name][0]]
         if name == "date":
-            return rows.withColumn(PARTITION_COLUMN, month_start("date_actual"))
+            rows = rows.withColumn(PARTITION_COLUMN, month_start("date_actual"))
+            return rows.withColumn("year_month", month_label("date_actual"))
         return rows
 
     keys = {name: (DIMENSION_KEYS[mart],) for name, (mart, _) in _DIMENSIONS.items()}
@@ -60,14 +66,15 @@ def live_star(spark: SparkSession, source: Source, *, by_product: bool = True) -
     order before they meet their headers.
     """
     staging = staged(spark, source)
-    header = staging["order_header"].withColumnRenamed("order_date", "date_actual")
-    order_ids = [natural_id for name, (_, natural_id) in _DIMENSIONS.items() if name != "product"]
-    lines = staging["order_detail"].withColumns(
-        {"net_amount": F.col("line_total"), "line_count": F.lit(1)}
-    )
+    detail, header = staging["order_detail"], staging["order_header"]
+    day = F.col("order_date").alias("date_actual")
+    order_ids = [day, "customer_id", "sales_person_id", "territory_id"]
+    one_line = F.lit(1).alias("line_count")
     if by_product:
-        fact = lines_with_header(lines, header, *order_ids)
+        columns = [*facts.sales_fact_columns(), *order_ids, "product_id", one_line]
+        fact = facts.sales_lines(detail, header).select(columns)
     else:
+        lines = detail.select("sales_order_id", *facts.line_amounts(), one_line)
         orders = lines.groupBy("sales_order_id").agg(*sums(*MEASURES))
         fact = orders.join(header.select("sales_order_id", *order_ids), "sales_order_id")
     dimensions = LazyTables(

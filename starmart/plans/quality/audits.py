@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.checks import CheckRun, Suite, broken_rules
 from starmart.plans.quality import suites
-from starmart.plans.warehouse.build import store_star
+from starmart.plans.warehouse.build import warehouse_with_star
 from starmart.plans.warehouse.staging import staged
 from starmart.sources.tables import Source, read_table
 from starmart.storage.warehouse import Warehouse
@@ -51,9 +51,7 @@ def mart_checks(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Test the stored star schema, building it from the source first if any mart is missing."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    if not all(name in warehouse.marts for name in suites.MARTS):
-        store_star(warehouse, source)
+    warehouse = warehouse_with_star(spark, source, warehouse)
     return audit(warehouse, "mart", warehouse.marts, suites.MARTS)
 
 

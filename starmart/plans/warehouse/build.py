@@ -41,6 +41,16 @@ def store_star(warehouse: Warehouse, source: Source) -> dict[str, DataFrame]:
     return _publish(warehouse, _write_drafts(warehouse, list(STAR)))
 
 
+def warehouse_with_star(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None
+) -> Warehouse:
+    """The warehouse or a temporary one, its star built from the source if a mart is missing."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    if not all(name in warehouse.marts for name in STAR):
+        store_star(warehouse, source)
+    return warehouse
+
+
 def warehouse_gated_build(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -51,7 +61,12 @@ def warehouse_gated_build(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     publish_staging(warehouse, source)
-    build = _GatedBuild(warehouse)
+    return build_checked_marts(warehouse)
+
+
+def build_checked_marts(warehouse: Warehouse) -> DataFrame:
+    """Build from the staging views as they are, and tell for each mart whether it was published."""
+    spark, build = warehouse.spark, _GatedBuild(warehouse)
     build.check_staging()
     build.build_dimensions()
     build.build_fact()

@@ -53,7 +53,6 @@ def sales_lines(detail: DataFrame, header: DataFrame) -> DataFrame:
 def sales_fact_columns() -> list[ColumnOrName]:
     """Five dimension keys, the line's own figures, and its gross, discount and net amounts."""
     date_key, customer_key, territory_key, sales_person_key = _order_keys()
-    gross = F.col("unit_price") * F.col("order_qty")
     return [
         date_key,
         customer_key,
@@ -68,6 +67,14 @@ def sales_fact_columns() -> list[ColumnOrName]:
         "unit_price",
         "unit_price_discount",
         "line_total",
+        *line_amounts(),
+    ]
+
+
+def line_amounts() -> list[Column]:
+    """The fact's gross, discount and net amounts, which need nothing but the staged line."""
+    gross = F.col("unit_price") * F.col("order_qty")
+    return [
         gross.alias("gross_amount"),
         _discount(gross, F.col("unit_price_discount")).alias("discount_amount"),
         F.col("line_total").alias("net_amount"),
