@@ -7,6 +7,8 @@ SQL, a condition that is null is not met.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 INSERTED = "inserted"
 DUPLICATE_KEY = "duplicate_key"
+NOT_UNIQUE = "not_unique"
 
 
 def add_column(rows: DataFrame, name: str, default: Any) -> DataFrame:
@@ -70,16 +73,37 @@ def screen_inserts(
     """
     broken = [F.when(~holds, name) for name, holds in constraints.items()]
     checked = rows.withColumn("outcome", F.coalesce(*broken, F.lit(None).cast("string")))
+    return _admit_first(checked, existing, key, sequence, DUPLICATE_KEY)
+
+
+def enforce_unique(
+    screened: DataFrame, existing: DataFrame, columns: Sequence[str], sequence: str
+) -> DataFrame:
+    """Turn "inserted" into "not_unique" where `existing` or an earlier row has the same `columns`.
+
+    As in SQL, a null equals nothing. `screened` comes from `screen_inserts` and must offer each key
+    once, since a row that is refused here would otherwise have to give its key to a later one.
+    """
+    is_filled = reduce(and_, (F.col(name).isNotNull() for name in columns))
+    is_open = (F.col("outcome") == INSERTED) & is_filled
+    reopened = screened.withColumn("outcome", F.when(~is_open, F.col("outcome")))
+    return _admit_first(reopened, existing, columns, sequence, NOT_UNIQUE)
+
+
+def _admit_first(
+    rows: DataFrame, existing: DataFrame, key: Sequence[str], sequence: str, refusal: str
+) -> DataFrame:
+    """Decide the rows without an `outcome`: the first of each new key is inserted."""
     # Found per key by an aggregate and joined back by sequence, so no step gathers a hot key.
     accepted = (
-        checked.where(F.col("outcome").isNull())
+        rows.where(F.col("outcome").isNull())
         .groupBy(*key)
-        .agg(F.min(sequence).alias(sequence))
+        .agg(F.min(sequence).alias("_first"))
         .join(existing, list(key), "anti")
-        .select(sequence, F.lit(INSERTED).alias("_accepted"))
+        .select(F.col("_first").alias(sequence), F.lit(INSERTED).alias("_accepted"))
     )
-    outcome = F.coalesce("outcome", "_accepted", F.lit(DUPLICATE_KEY))
-    return checked.join(accepted, sequence, "left").select(*rows.columns, outcome.alias("outcome"))
+    outcome = F.coalesce("outcome", "_accepted", F.lit(refusal))
+    return rows.join(accepted, sequence, "left").withColumn("outcome", outcome).select(rows.columns)
 
 
 def _assigned(value: Any, column_type: DataType) -> Column:

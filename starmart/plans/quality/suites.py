@@ -10,6 +10,7 @@ from starmart.operators.checks import (
     relationship,
     unique,
 )
+from starmart.plans.warehouse.dimensions import CALENDAR_END, CALENDAR_START
 from starmart.plans.warehouse.marts import DIMENSION_KEYS
 from starmart.plans.warehouse.staging import ORDER_STATUSES, UNKNOWN
 from starmart.sources.schemas import LINE_KEY
@@ -126,6 +127,46 @@ MARTS = {
     ],
 }
 
+# What a source row must meet so that neither its staging model nor a mart fails a test above.
+ADMISSION = {
+    "raw_customer": [],
+    "raw_person": [not_null("person_type"), accepted_values("person_type", PERSON_TYPES)],
+    "raw_category": identifies("name"),
+    "raw_territory": [*identifies("name"), accepted_values("group_name", REGIONS)],
+    "raw_subcategory": [
+        not_null("product_category_id"),
+        relationship("product_category_id", "raw_category"),
+    ],
+    "raw_product": [
+        not_null("name"),
+        relationship("product_subcategory_id", "raw_subcategory"),
+        in_range("list_price", ">= 0"),
+        in_range("standard_cost", ">= 0"),
+    ],
+    "raw_sales_person": [
+        relationship("business_entity_id", "raw_person"),
+        relationship("territory_id", "raw_territory"),
+        in_range("commission_pct", "BETWEEN 0 AND 1"),
+    ],
+    "raw_order_header": [
+        *map(not_null, ("order_date", "customer_id")),
+        in_range("order_date", f">= '{CALENDAR_START}' AND order_date < '{CALENDAR_END}'"),
+        relationship("customer_id", "raw_customer"),
+        relationship("territory_id", "raw_territory"),
+        relationship("sales_person_id", "raw_sales_person", "business_entity_id"),
+        in_range("total_due", ">= 0"),
+    ],
+    "raw_order_detail": [
+        unique("sales_order_detail_id"),
+        relationship("sales_order_id", "raw_order_header"),
+        relationship("product_id", "raw_product"),
+        *map(not_null, ("product_id", "order_qty", "line_total")),
+        in_range("order_qty", "> 0"),
+        in_range("unit_price", ">= 0"),
+        in_range("line_total", ">= 0"),
+    ],
+}
+
 # For the output of `reconciliation.order_totals`.
 ORDER_TOTALS = [holds("subtotal_amount", f"diff <= {SUBTOTAL_TOLERANCE}", "reconciliation")]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.warehouse.ingest import attach_raw_tables
 from starmart.sources.tables import LazyTables, Source, read_table
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import Layer, Warehouse
 
 # What the status codes of an order mean.
 ORDER_STATUSES = {
@@ -37,9 +37,10 @@ class StagingModel:
         """The model over any DataFrame with the raw table's columns."""
         return raw.selectExpr(*self.columns)
 
-    def publish(self, warehouse: Warehouse, name: str) -> None:
-        """Define the model as a view over the warehouse's raw table."""
-        query = f"SELECT {', '.join(self.columns)} FROM {warehouse.raw.qualified(self.raw_table)}"
+    def publish(self, warehouse: Warehouse, name: str, over: Layer | None = None) -> None:
+        """Define the model as a view over its table in a layer, by default the raw one."""
+        table = (warehouse.raw if over is None else over).qualified(self.raw_table)
+        query = f"SELECT {', '.join(self.columns)} FROM {table}"
         warehouse.staging.create_view(name, query)
 
 

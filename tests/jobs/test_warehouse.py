@@ -5,18 +5,26 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from starmart.jobs import all_jobs
+from starmart.plans.dashboards.explore import star_cell_drill_through, star_question
+from starmart.plans.dashboards.sales import sales_dashboard, top_rep_drill_through
 from starmart.plans.lending.jobs import CHECKS as LENDING_CHECKS
 from starmart.plans.lending.jobs import library_load
 from starmart.plans.quality import suites
-from starmart.plans.quality.audits import order_checks
+from starmart.plans.quality.audits import raw_key_checks
 from starmart.plans.quality.profiles import source_freshness
+from starmart.plans.quality.quarantine import quarantine_and_publish
+from starmart.plans.quality.reconciliation import reconcile_order_totals, reconcile_product_revenue
+from starmart.plans.revenue.trends import calendar_daily_revenue
+from starmart.plans.warehouse import facts
 from starmart.plans.warehouse.build import store_star, warehouse_build, warehouse_gated_build
 from starmart.plans.warehouse.currency import fact_sales_currency
 from starmart.plans.warehouse.dimensions import date_dimension
 from starmart.plans.warehouse.ingest import PrimaryKeyError, raw_full_reload
 from starmart.plans.warehouse.marts import STAR, fact_sales
+from starmart.plans.warehouse.register import customer_register_reload
 from starmart.plans.warehouse.staging import SALES_MODELS, staging_build
 from starmart.sources.schemas import SALES_TABLE_KEYS
 from starmart.sources.tables import read_table
@@ -63,6 +71,55 @@ def test_a_second_build_replaces_the_first(spark, warehouse, tmp_path, messy_sou
     assert sorted(warehouse.marts) == sorted(STAR)
 
 
+def test_the_raw_layer_has_one_truth(spark, warehouse, tmp_path, messy_source):
+    raw_full_reload(spark, messy_source, warehouse)
+    staging_build(spark, write_source(tmp_path, clean_tables()), warehouse)
+    assert warehouse.raw.table("raw_order_header").read().count() == 1
+    assert warehouse.staging["order_header"].count() == 1
+    fresh = Warehouse(spark, warehouse.path, f"fresh_{warehouse.prefix}")
+    assert sorted(fresh.raw) == sorted(SALES_TABLE_KEYS)
+    assert fresh.raw["raw_order_detail"].count() == 2
+
+
+def test_quarantine_publishes_the_rest_and_releases_repaired_rows(spark, warehouse, tmp_path):
+    tables = clean_tables()
+    tables["raw_product"].append({"product_id": 2})
+    tables["raw_order_detail"][1]["product_id"] = 2
+    tables["raw_order_header"].append({**tables["raw_order_header"][0], "sales_order_id": 2})
+    set_aside = [
+        ("raw_product", 2, None, "own"),
+        ("raw_order_header", 1, None, "inherited"),
+        *(("raw_order_detail", 1, line, "inherited") for line in (1, 2)),
+    ]
+    for run, (expected, rules) in enumerate([(set_aside, [(["name not_null"],)]), ([], [])]):
+        source = write_source(tmp_path / str(run), tables)
+        assert_same_rows(quarantine_and_publish(spark, source, warehouse), expected)
+        assert_same_rows(warehouse.layer("quarantine")["raw_product"].select("broken_rules"), rules)
+        assert unpublished(warehouse.audit["published_marts"]) == set()
+        assert warehouse.marts["fact_sales"].count() == 2 * run
+        for name, *counts in warehouse.audit["quarantine_counts"].collect():
+            held = sum(row[0] == name for row in expected)
+            assert counts == [len(tables[name]), len(tables[name]) - held, held]
+        tables["raw_product"][1]["name"] = "Sail"
+
+
+def test_the_register_ends_with_the_inserted_rows_whatever_it_held(spark, warehouse, tmp_path):
+    early, late = datetime(2012, 1, 1), datetime(2013, 1, 1)
+    expected = [
+        (1, early, None, "not_null"),
+        (2, early, 7, "inserted"),
+        (3, early, 7, "not_unique"),
+        (1, late, 7, "not_unique"),
+        (2, late, 8, "duplicate_key"),
+        (3, late, 8, "inserted"),
+    ]
+    rows = [dict(zip(("customer_id", "extracted_at", "person_id"), row)) for row in expected]
+    source = write_source(tmp_path, {"customer_extracts": rows * 2})
+    for _ in range(2):
+        assert_same_rows(customer_register_reload(spark, source, warehouse), expected)
+        assert_same_rows(warehouse.marts["customer_register"], [(2, 7, None), (3, 8, None)])
+
+
 def unpublished(outcome):
     return {row.mart for row in outcome.collect() if not row.published}
 
@@ -121,10 +178,78 @@ def test_the_stored_star_gives_the_same_answers(spark, messy_source, built_wareh
     assert_matches_sql(answer, spec_sql(name), messy_source)
 
 
-def test_the_audit_table_holds_every_failing_row(spark, warehouse, messy_source):
+def test_drilled_lines_add_up_to_their_dashboard_cells(spark, messy_source, built_warehouse):
+    dates = {"first_day": date(2012, 2, 29), "last_day": date(2013, 12, 31)}
+    attributes = {
+        "month": ["date.year_month"],
+        "top_products": ["product.product_name"],
+        "region_category": ["territory.region_group", "product.category_name"],
+        "leaderboard": ["sales_person.sales_person_name"],
+    }
+    dashboard = sales_dashboard(spark, messy_source, built_warehouse, **dates)
+    bars = dashboard.orderBy("net_amount").collect()
+    # The highest bar of each card, and of each way in which its labels are null.
+    chosen = {f"{bar.card} {bar.label is None} {bar.sublabel is None}": bar for bar in bars}
+    assert "region_category True True" in chosen
+    cells = {name: dict(zip(attributes[bar.card], bar[1:3])) for name, bar in chosen.items()}
+    lines = star_cell_drill_through(
+        spark, messy_source, built_warehouse, cells, whole_rows=["product"], **dates
+    )
+    has_its_product = F.expr("every(product.product_name <=> product_name)")
+    sums = [F.sum("net_amount"), F.count("*"), has_its_product]
+    expected = [(name, bar.net_amount, bar.line_count, True) for name, bar in chosen.items()]
+    assert_same_rows(lines.groupBy("cell").agg(*sums), expected)
+    orders = top_rep_drill_through(spark, messy_source, **dates)
+    assert orders.agg(F.sum("net_amount")).first()[0] == chosen["leaderboard False True"].net_amount
+
+
+def test_a_question_of_the_callers_own(spark, messy_source, built_warehouse):
+    question = {"by": ["fact.is_online"], "measures": ["units"], "first_day": "2014-01-01"}
+    expected = """
+        SELECT 'mine' AS question, online_order_flag::VARCHAR AS label_1,
+               sum(order_qty)::BIGINT AS units
+        FROM raw_order_detail JOIN raw_order_header USING (sales_order_id)
+        WHERE year(order_date) BETWEEN 2014 AND 2030 GROUP BY 2"""
+    answer = star_question(spark, messy_source, built_warehouse, {"mine": question})
+    assert_matches_sql(answer, expected, messy_source)
+
+
+@pytest.mark.parametrize(
+    "question", [{"by": ["product.smell"]}, {"where": {"shop.name": "= 1"}}, {"measures": ["joy"]}]
+)
+def test_unknown_attributes_and_measures_are_refused(spark, built_warehouse, question):
+    with pytest.raises(ValueError, match="smell|shop|joy"):
+        star_question(spark, built_warehouse.raw, built_warehouse, {"mine": question})
+
+
+def test_a_broken_fact_model_shows_in_the_fact_layer_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts, "line_amounts", lambda: [F.expr("2 * line_total AS net_amount")])
+    source = write_source(tmp_path, clean_tables())
+    assert [row.layer for row in reconcile_order_totals(spark, source).collect()] == ["fact"]
+    assert_same_rows(reconcile_product_revenue(spark, source), [("Oar", 20, 40)])
+
+
+def test_null_and_repeated_raw_keys_are_found(spark, warehouse, tmp_path):
+    tables = {
+        "raw_customer": [{"customer_id": key} for key in (1, 1, 1, 2, 2, 3, None)],
+        "raw_person": [{"business_entity_id": key} for key in (1, None, None, None)],
+    }
+    report = raw_key_checks(spark, write_source(tmp_path, tables), warehouse)
+    expected = [
+        ("raw_customer", "unique", 2),
+        ("raw_customer", "not_null", 1),
+        ("raw_person", "not_null", 3),
+    ]
+    assert_same_rows(report.where("failures > 0").drop("column_name"), expected)
+    assert warehouse.audit["raw_failures"].count() == 9
+
+
+@pytest.mark.parametrize("name", ["master_data", "order", "mart"])
+def test_the_audit_table_holds_every_failing_row(spark, built_warehouse, messy_source, name):
     per_row = "check_type <> 'unique'"
-    report = order_checks(spark, messy_source, warehouse).where(per_row).where("failures > 0")
-    audited = warehouse.audit["order_failures"].where(per_row)
+    report = all_jobs()[f"{name}_checks"](spark, messy_source, built_warehouse)
+    report = report.where(per_row).where("failures > 0")
+    audited = built_warehouse.audit[f"{name}_failures"].where(per_row)
     assert_same_rows(audited.groupBy("model", "column_name", "check_type").count(), report)
 
 
@@ -163,6 +288,16 @@ def test_the_calendar_excludes_its_end(spark):
     assert date_dimension(spark, date(2021, 1, 2), date(2021, 1, 1)).isEmpty()
 
 
+def test_the_revenue_calendar_reaches_every_dated_order(spark, tmp_path):
+    days = [datetime(2009, 12, 29, 8), datetime(2012, 5, 1), datetime(2031, 1, 2, 23), None]
+    orders = [
+        {"sales_order_id": n, "order_date": day, "total_due": 5} for n, day in enumerate(days)
+    ]
+    calendar = calendar_daily_revenue(spark, write_source(tmp_path, {"raw_order_header": orders}))
+    totals = calendar.agg(F.count("*"), F.sum("order_count"), F.sum("revenue"))
+    assert_same_rows(totals, [((days[2] - days[0]).days + 1, 3, 15)])
+
+
 def test_freshness_limits_are_inclusive(spark, tmp_path):
     tables = clean_tables()
     expected = {
