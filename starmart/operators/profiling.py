@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, TimestampNTZType, TimestampType
 
-from starmart.functions.numbers import or_zero
+from starmart.functions.numbers import or_zero, zero_filled
 from starmart.functions.text import quoted_name
-from starmart.operators.reshape import stack
+from starmart.operators.reshape import stack, unpivot
+from starmart.sources.frames import from_memory
 
 
 def summarise_tables(
@@ -69,6 +70,36 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_padding(rows: DataFrame) -> DataFrame:
+    """One row per text column: its padded and blank values, and its distinct ones once trimmed.
+
+    Only U+0020 counts as a space. Equal values are counted first, so each is trimmed once.
+    """
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    value = F.col("value")
+    kinds = {
+        "value_count": F.lit(True),
+        "leading_count": value.startswith(" "),
+        "trailing_count": value.endswith(" "),
+        "blank_count": F.trim(value) == "",
+    }
+    figures = {name: F.sum(F.when(test, F.col("count"))) for name, test in kinds.items()} | {
+        "distinct_values": F.count("*"),
+        "distinct_left_trimmed": F.count_distinct(F.ltrim(value)),
+        "distinct_right_trimmed": F.count_distinct(F.rtrim(value)),
+        "distinct_trimmed": F.count_distinct(F.trim(value)),
+    }
+    found = (
+        unpivot(rows, [], list(map(quoted_name, names)), "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    listed = from_memory(rows.sparkSession, [(name,) for name in names], "column_name string")
+    return listed.join(found, "column_name", "left").select("column_name", *zero_filled(*figures))
+
+
 def table_difference(
     left: DataFrame, right: DataFrame, sides: tuple[str, str] = ("left", "right")
 ) -> DataFrame:

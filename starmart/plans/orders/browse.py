@@ -5,16 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.adhoc import run_sql
 from starmart.functions.dates import within_days
 from starmart.operators.ranking import page
+from starmart.operators.reshape import stack
 from starmart.operators.sampling import sample_count, sample_fraction
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source, read_table
 
+COMMENT_SEARCH = """
+    SELECT sales_order_id, order_date, total_due, comment
+    FROM raw_order_header
+    WHERE contains(comment, ?) AND order_date >= CAST(? AS timestamp_ntz) AND total_due >= ?"""
+# A text, a first day and a least amount each. The texts would break SQL that was pasted together.
+COMMENT_SEARCHES = (
+    ("it's", date(2012, 1, 1), Decimal(0)),
+    ("C:\\notes", date(2011, 1, 1), Decimal("100.50")),
+    ("10%", date(2011, 7, 1), Decimal(20)),
+    ("x' OR '1'='1", date(2011, 1, 1), Decimal(0)),
+    (None, date(2011, 1, 1), Decimal(0)),
+)
+
 
 def order_page(spark: SparkSession, source: Source, offset: int = 200, size: int = 50) -> DataFrame:
     """One page of the orders, sorted by status and then by latest shipment and highest value."""
@@ -64,6 +80,20 @@ def order_search(
     )
 
 
+def bound_parameter_query(
+    spark: SparkSession,
+    source: Source,
+    statement: str | None = None,
+    bindings: Sequence[Sequence[Any]] = COMMENT_SEARCHES,
+) -> DataFrame:
+    """Run one SQL statement, by default a search in comments, for each list of `?` values."""
+    results = {
+        number: run_sql(spark, source, statement or COMMENT_SEARCH, values)
+        for number, values in enumerate(bindings, start=1)
+    }
+    return stack(results, "binding")
+
+
 def sample_fixed_count(
     spark: SparkSession, source: Source, count: int = 10, seed: int = 42
 ) -> DataFrame:

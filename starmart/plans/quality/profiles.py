@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import clock_time, to_epoch_seconds
-from starmart.operators.profiling import profile_columns, size_measures, summarise_tables
+from starmart.operators.profiling import (
+    profile_columns,
+    profile_padding,
+    size_measures,
+    summarise_tables,
+)
+from starmart.operators.reshape import stack
 from starmart.sources.schemas import SALES_TABLE_KEYS
 from starmart.sources.tables import Source, read_table
 
@@ -49,5 +56,15 @@ def order_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     return profile_columns(read_table(spark, source, "raw_order_header"))
 
 
+def text_padding_audit(
+    spark: SparkSession,
+    source: Source,
+    tables: Sequence[str] = ("raw_person", "raw_product", "raw_order_header"),
+) -> DataFrame:
+    """Count the padded values of every text column, and how many values trimming would merge."""
+    profiles = {name: profile_padding(read_table(spark, source, name)) for name in tables}
+    return stack(profiles, "table_name")
+
+
 def _sales_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     return {name: read_table(spark, source, name) for name in SALES_TABLE_KEYS}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
@@ -34,6 +34,32 @@ def territory_running_total(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def territory_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """Each territory's revenue per trading day with its running total; undated orders come last."""
+    days = (
+        read_table(spark, source, "raw_order_header")
+        .groupBy("territory_id", day_of("order_date").alias("order_date"))
+        .agg(money_sum("total_due").alias("daily_revenue"))
+    )
+    in_time = Window.partitionBy("territory_id").orderBy(F.asc_nulls_last("order_date"))
+    return _in_known_territory(days, source).select(
+        "territory_id",
+        "territory_name",
+        "order_date",
+        "daily_revenue",
+        F.sum("daily_revenue").over(in_time).alias("running_total"),
+    )
+
+
+def territory_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders and revenue of every territory that has orders, with its region."""
+    return (
+        _in_known_territory(read_table(spark, source, "raw_order_header"), source)
+        .groupBy("territory_name", F.col("region_group").alias("region"))
+        .agg(F.count("*").alias("order_count"), rounded(F.sum("total_due")).alias("revenue"))
+    )
+
+
 def territory_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each territory's orders, revenue, mean order value and best-selling category.
 
