@@ -47,7 +47,8 @@ def connected_components(links: DataFrame, _seed: int = 0) -> DataFrame:
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add each row's `label` and `component_id`, the least `doc_id` that its `node` can reach."""
     labels = connected_components(links).withColumnRenamed("node", node)
-    labelled = materialize(lookup(rows, labels, node).withColumn("label", F.coalesce("label", node)))
+    label = F.coalesce("label", node)
+    labelled = materialize(lookup(rows, labels, node).withColumn("label", label))
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return lookup(labelled, smallest, "label")
 

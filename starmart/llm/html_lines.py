@@ -30,9 +30,9 @@ _NEVER_ARTICLE = frozenset(
 # Words by which a class, an id or a role marks what surrounds an article.
 _SURROUNDINGS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe widget""".split()
+    comments complementary consent contentinfo cookie cookies dialog foot footer login masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sharing sidebar signup social sponsor sponsored subscribe topbar widget""".split()
 )
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -144,12 +144,15 @@ class _Reader(HTMLParser):
         marked = not _SURROUNDINGS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         page_header = tag == "header" and not (parent.in_article or self._open_tags["main"])
+        marked &= tag in _BLOCKS and tag not in ("body", "main")
+        # An article within an article is, by the standard, a comment on it or the like.
+        marked |= tag == "article" and parent.in_article
         self._current = _Element(
             tag,
             parent,
             kind=values.get("class", ""),
             dropped=parent.dropped or hidden or page_header or tag in _NEVER_ARTICLE,
-            suspect=tag == "form" or (marked and tag in _BLOCKS and tag not in ("body", "main")),
+            suspect=marked or tag == "form",
             in_link=parent.in_link or (tag == "a" and "href" in values),
             in_title=parent.in_title or tag == "h1",
             in_article=parent.in_article or tag == "article",

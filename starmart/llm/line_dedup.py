@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from starmart.llm.perfect_hash import PerfectHash
-from starmart.llm.rows import id_nulls_last, materialize_counted
+from starmart.llm.rows import identified, materialize_counted, unwrapped
 from starmart.llm.tasks import (
     Batches,
     map_batches,
@@ -66,9 +66,7 @@ def drop_repeated_lines(
     """
     if min_documents < 2:
         raise ValueError("A line must be in at least two documents to count as repeated")
-    rows = documents.select(
-        id_nulls_last().alias("id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
-    )
+    rows = identified(documents)
     content = F.col("row.text").cast("binary")
     texts = rows.select("id", "text_hash", content.alias("text"))
     lines = map_batches(texts, partial(_list_lines, min_length), _LINES)
@@ -86,10 +84,12 @@ def drop_repeated_lines(
         rows = rows.join(drops, ["id", "text_hash"], "left")
         cleaned = map_texts(_drop, _CLEANED, content, F.col("positions"))
 
-    result = F.col("row").withField("text", F.col("cleaned.text").cast("string"))
-    for name in ("n_lines", "n_dropped"):
-        result = result.withField(name, F.col("cleaned")[name])
-    return rows.withColumn("cleaned", cleaned).select(result.alias("row")).select("row.*")
+    return unwrapped(
+        rows.withColumn("cleaned", cleaned),
+        text=F.col("cleaned.text").cast("string"),
+        n_lines=F.col("cleaned.n_lines"),
+        n_dropped=F.col("cleaned.n_dropped"),
+    )
 
 
 class _Index(NamedTuple):

@@ -18,7 +18,7 @@ from starmart.llm.rows import text_or_empty
 from starmart.llm.tasks import map_texts
 
 WINDOW_LINES = 3
-# A stretch under the page's title outweighs any that has less than this many times its prose.
+# A title, or an `article` element, each make a stretch count as this many times its prose.
 TITLE_WEIGHT = 4
 
 
@@ -60,7 +60,8 @@ def _main_text(html: str, window_lines: int) -> str:
 def _strength(stretch: list[Line]) -> tuple[bool, int]:
     titled = any(line.is_title for line in stretch)
     marked = any(line.in_article for line in stretch)
-    return titled and marked, sum(line.prose for line in stretch) * TITLE_WEIGHT ** (titled + marked)
+    prose = sum(line.prose for line in stretch)
+    return titled and marked, prose * TITLE_WEIGHT ** (titled + marked)
 
 
 def _main_box(stretch: list[Line]) -> int:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import uniform_hash
+from starmart.llm.rows import uniform_hash, unwrapped
 from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import shuffle_partitions
@@ -51,14 +51,11 @@ def mix_sources(
         "*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("copy", "_present")
     ).withColumn("shuffle_key", uniform_hash("identity", "copy"))
 
-    row = F.col("row")
-    for name in ("copy", "repetition_rate", "shuffle_key"):
-        row = row.withField(name, F.col(name))
+    added = {name: F.col(name) for name in ("copy", "repetition_rate", "shuffle_key")}
     # The keys are uniform, so equal ranges of them sort the table without a sampling pass.
     ranges = shuffle_partitions(documents.sparkSession)
     return (
-        repeated.select(row.alias("row"))
-        .select("row.*")
+        unwrapped(repeated, **added)
         .repartitionById(ranges, F.floor(F.col("shuffle_key") * ranges).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
@@ -80,7 +77,9 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
         )
 
     counts = F.sequence(F.lit(0), F.ceil(mean + 9 * F.sqrt(mean) + 12))
-    start = F.struct((-mean).alias("log_term"), F.lit(0.0).alias("total"), F.lit(0).alias("quantile"))
+    start = F.struct(
+        (-mean).alias("log_term"), F.lit(0.0).alias("total"), F.lit(0).alias("quantile")
+    )
     return F.aggregate(counts, start, add_term).quantile
 
 

@@ -86,13 +86,16 @@ def top_k_search(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>"))
+    typed = rows.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")
+    )
     return typed.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -109,7 +112,7 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """A few steps of k-means from the first rows of a shuffled sample; the origin if it is empty."""
+    """A few steps of k-means from a shuffled sample's first rows; the origin if it is empty."""
     pivots = sample[:count].astype(float) if len(sample) else np.zeros((1, sample.shape[1]))
     for _ in range(_LLOYD_STEPS):
         nearest = np.concatenate([_nearest(part, pivots) for part in np.array_split(sample, 16)])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,9 +99,9 @@ def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def line_dedup_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
-    cleaned = drop_repeated_lines(read_as_stored(spark, source, "documents").select("doc_id", "text"))
+    documents = read_as_stored(spark, source, "documents").select("doc_id", "text")
     digest = F.sha2(text_or_empty(), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+    return drop_repeated_lines(documents).select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame) -> Network:
@@ -125,4 +126,4 @@ def _is_held_out() -> Column:
 
 def _checksums(token_ids: pa.Array) -> pa.Array:
     ids, edges = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_pylist()
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(edges, edges[1:])], pa.int64())
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(edges)], pa.int64())

@@ -21,6 +21,20 @@ def id_nulls_last() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_LONG))
 
 
+def identified(documents: DataFrame) -> DataFrame:
+    """`id, text_hash, row`: what tells documents apart, and all their columns safe from clashes."""
+    identity = id_nulls_last().alias("id"), F.xxhash64("text").alias("text_hash")
+    return documents.select(*identity, F.struct("*").alias("row"))
+
+
+def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns of the struct `row`, with `results` added or put in place of their namesakes."""
+    row = F.col("row")
+    for name, result in results.items():
+        row = row.withField(name, result)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def hex_digits(value: Column) -> Column:
     """The 64 bits of a long as 16 lower-case hexadecimal digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))

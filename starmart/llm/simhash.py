@@ -13,7 +13,7 @@ from xxhash import xxh64_digest
 
 from starmart.llm.components import with_component
 from starmart.llm.gray_index import hamming_links
-from starmart.llm.rows import id_nulls_last
+from starmart.llm.rows import id_nulls_last, identified
 from starmart.llm.tasks import map_texts
 from starmart.runtime.scratch import materialize
 
@@ -61,10 +61,8 @@ def drop_near_copies(
     groups = _grouped(documents, shingle_words, max_distance, PAGE_SIZE)
     identity = F.struct(id_nulls_last().alias("id"), "text_hash")
     keepers = groups.groupBy("label").agg(F.min(identity).alias("first")).select("first.*")
-    rows = documents.select(
-        id_nulls_last().alias("id"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
-    )
-    return rows.dropDuplicates(keepers.columns).join(keepers, keepers.columns, "semi").select("row.*")
+    rows = identified(documents).dropDuplicates(keepers.columns)
+    return rows.join(keepers, keepers.columns, "semi").select("row.*")
 
 
 def _grouped(

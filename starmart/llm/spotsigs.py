@@ -134,7 +134,7 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
 def _matching(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.select("left", "right").where(F.col("left") != F.col("right")).distinct()
     for side in ("left", "right"):
-        one_side = sets.select(F.col("set_id").alias(side), F.col("signatures").alias(f"{side}_set"))
+        one_side = sets.withColumnsRenamed({"set_id": side, "signatures": f"{side}_set"})
         pairs = lookup(materialize(pairs), one_side, side, "inner")
     matches = likeness(F.col("left_set"), F.col("right_set"), threshold) >= threshold
     return materialize(pairs.where(matches).select("left", "right"))

@@ -45,7 +45,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none may be null."""
         if not self._by_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            listed = texts.to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], TOKEN_IDS)
         words, first_words = _cut_into_words(texts)
         ids = self._ids_of(words)

@@ -83,9 +83,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
     ruled = apply_rules(pages, rules)
     model = model or train_url_model(ruled)
     log_odds = model.slope * F.col("ratio") + model.intercept
-    by_model = F.when(log_odds > 0, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("verdict", F.when(log_odds > 0, BLOCK).otherwise(ALLOW))
     return ruled.withColumn("ratio", model.ratio()).withColumns(
-        {"verdict": F.coalesce("verdict", by_model), "block_probability": 1 / (1 + F.exp(-log_odds))}
+        {"verdict": verdict, "block_probability": 1 / (1 + F.exp(-log_odds))}
     )
 
 
@@ -157,8 +157,9 @@ def _frequent_grams(labelled: DataFrame, order: int, max_grams: int) -> DataFram
     context = Window.partitionBy("blocked", F.left("gram", F.length("gram") - 1))
     direct = F.col("count") / F.sum(F.col("count") + 1).over(context)
     by_frequency = [F.desc("count"), F.length("gram"), "gram", "blocked"]
+    frequent = counts.withColumn("direct", direct).orderBy(*by_frequency).limit(max_grams)
     # The repartition makes a task merge the partitions' top lists, so only the result is fetched.
-    return counts.withColumn("direct", direct).orderBy(*by_frequency).limit(max_grams).repartition(1)
+    return frequent.repartition(1)
 
 
 def _fit_logistic(ratios: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -> list[float]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def prose(seed: int, words: int, vocabulary: int = 2_000) -> str:
     return " ".join(word() + ("." if draw.random() < 0.1 else "") for _ in range(words))
 
 
+def plain_words(text: str | None) -> list[str]:
+    """The lower-cased words between white space and ASCII punctuation."""
+    return re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower()).split()
+
+
 def odd_texts() -> list[tuple[int | None, str | None]]:
     """Nulls, texts without words, a very long text, unusual characters and repeated rows."""
     return [

@@ -1,6 +1,5 @@
 import math
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -9,15 +8,16 @@ from starmart.llm import backoff
 from starmart.llm.backoff import backoff_scores
 from starmart.llm.queries import fluency_scores
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents_of, odd_texts, prose
+from tests.llm.corpus import documents_of, odd_texts, plain_words, prose
 
 
 def brute_force(rows, order):
     def count(words):
         spans = [(end - size, end) for end in range(len(words) + 1) for size in range(1, order + 1)]
-        return Counter(words[start:end] for start, end in spans if start >= 0) + Counter({(): len(words)})
+        grams = [words[start:end] for start, end in spans if start >= 0]
+        return Counter(grams + [()] * len(words))
 
-    texts = [tuple(re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower()).split()) for _, text in rows]
+    texts = [tuple(plain_words(text)) for _, text in rows]
     counts, corpus = list(map(count, texts)), Counter()
     for own in counts:
         corpus.update(own)

@@ -48,8 +48,10 @@ PAGES = {
     ),
     "loose notices": (f"<body>{NOTE}<div>{BODY}</div>{NOTE}</body>", ARTICLE),
     "notices beside an article": (f"<main>{NOTE}<article>{BODY}</article>{NOTE}</main>", ARTICLE),
+    "nested articles": (f"<article>{BODY}<article>{LONG_NOTE}</article></article>", ARTICLE),
     "title in its own box": (
-        f'<div>{NOTE}</div><div><div class="a"><h1>{TITLE}</h1></div><div>{"".join(BLOCKS)}</div></div>',
+        f'<div>{NOTE}</div><div><div class="a"><h1>{TITLE}</h1></div>'
+        f"<div>{''.join(BLOCKS)}</div></div>",
         ARTICLE,
     ),
     "sections": (

@@ -45,7 +45,8 @@ def test_production_shares_follow_the_square_root_of_size(spark, documents):
 
 def test_the_quantile_inverts_the_distribution(spark):
     def cumulative(count, mean):
-        return sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(count + 1))
+        logs = (k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(count + 1))
+        return sum(map(math.exp, logs))
 
     cases = [(p, mean) for p in (1e-6, 0.3, 0.5, 0.999999) for mean in (0.001, 1.0, 7.5, 2_000.0)]
     table = from_memory(spark, cases, "p double, mean double")

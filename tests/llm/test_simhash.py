@@ -28,7 +28,8 @@ def corpus():
     variants = [f"{prose(place % 5, 900)} extra{place // 10}" for place in range(40)]
     rows = [*enumerate(variants), (50, variants[0].upper().replace("É", "é")), *odd_texts()]
     prints = [plain_simhash(text) for _, text in rows]
-    least = least_reachable([i for i, _ in rows], lambda a, b: (prints[a] ^ prints[b]).bit_count() < 3)
+    ids = [doc_id for doc_id, _ in rows]
+    least = least_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     return [(*row, bits, first) for row, bits, first in zip(rows, prints, least)]
 
 

@@ -1,5 +1,4 @@
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +6,11 @@ from pyspark.sql import functions as F
 from starmart.llm.spotsigs import ANCHORS, likeness, similar_document_groups, spot_signatures
 from starmart.sources.frames import from_memory
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents_of, least_reachable, odd_texts, prose
+from tests.llm.corpus import documents_of, least_reachable, odd_texts, plain_words, prose
 
 
 def plain_signatures(text, chain_length=2, spacing=1):
-    words = re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower()).split()
+    words = plain_words(text)
     spots = set()
     for place, word in enumerate(words):
         content = [each for each in words[place : place + 50] if each not in ANCHORS]

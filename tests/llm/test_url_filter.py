@@ -71,8 +71,9 @@ def test_ratios_match_plain_witten_bell_models(spark, monkeypatch):
 
     def probability(model, context, letter):
         shorter = probability(model, context[1:], letter) if context else 1 / 256
-        seen = model.get(context)
-        return (seen[letter] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not (seen := model.get(context)):
+            return shorter
+        return (seen[letter] + len(seen) * shorter) / (seen.total() + len(seen))
 
     for url, verdict in rows:
         for context, letter in steps(url):
