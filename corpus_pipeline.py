@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.line_dedup import drop_repeated_lines
 from starmart.llm.quality import keep_good_documents
 from starmart.llm.queries import fit_quality_model, mix_for_training, pack_for_training
+from starmart.llm.rows import unwrapped
 from starmart.llm.simhash import drop_near_copies
 from starmart.runtime.scratch import materialize
 from starmart.sources.tables import read_as_stored
@@ -26,8 +27,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Leave each shared line in its first document only. Every row stays, even if emptied."""
     cleaned = drop_repeated_lines(_wrapped(docs, "doc_id", "text"))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.select(row.alias("row")).select("row.*")
+    return unwrapped(cleaned, text=F.col("text"), n_chars=n_chars)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
