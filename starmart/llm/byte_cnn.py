@@ -4,7 +4,7 @@
    channel marks bytes that echo the text just before them, which narrow filters could not see.
 2. Each filter is max-pooled over chunks, which overlap by half and cover the whole text.
 3. A rectified layer turns a chunk's peaks into features.
-4. Their mean over the chunks and the text's length give one probability.
+4. Their means and maxima over the chunks, and the text's length, give one probability.
 """
 
 from __future__ import annotations
@@ -52,8 +52,11 @@ class Network(NamedTuple):
         pooled, features, summary, predicted = self._combine(chunks, peaks)
 
         at_logit = (predicted - labels) * weights
-        at_chunk = np.repeat(at_logit / chunks.counts, chunks.counts)
-        at_features = np.outer(at_chunk, self.output[:FEATURES]) * (features > 0)
+        at_summary = np.repeat(np.outer(at_logit, self.output), chunks.counts, axis=0)
+        is_top = features == np.repeat(summary[:, FEATURES:-1], chunks.counts, axis=0)
+        ties = np.repeat(np.add.reduceat(is_top, chunks.starts), chunks.counts, axis=0)
+        at_features = at_summary[:, :FEATURES] / np.repeat(chunks.counts, chunks.counts)[:, None]
+        at_features = (at_features + at_summary[:, FEATURES:-1] * is_top / ties) * (features > 0)
         at_pooled = at_features @ self.hidden.T
 
         # Only the bytes under a filter's strongest response in a chunk have a gradient.
@@ -77,7 +80,8 @@ class Network(NamedTuple):
         pooled = np.maximum(peaks[chunks.first], peaks[chunks.second])
         features = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         means = np.add.reduceat(features, chunks.starts) / chunks.counts[:, None]
-        summary = np.column_stack([means, chunks.shortness])
+        maxima = np.maximum.reduceat(features, chunks.starts)
+        summary = np.column_stack([means, maxima, chunks.shortness])
         logits = summary @ self.output + self.output_bias
         return pooled, features, summary, (1 + np.tanh(logits / 2)) / 2
 
@@ -100,7 +104,7 @@ def train(
         random.normal(0, 0.1, (FILTER_WIDTH, 257, FILTERS)).astype(np.float32),
         random.normal(0, FILTERS**-0.5, (FILTERS, FEATURES)),
         np.full(FEATURES, 0.5),
-        np.zeros(FEATURES + 1),
+        np.zeros(2 * FEATURES + 1),
         np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)]),
     )
     if not len(texts):
