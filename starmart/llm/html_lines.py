@@ -81,9 +81,23 @@ class _Element:
     in_article: bool = False
     has_title: bool = False
     has_blocks: bool = False
+    holds_title_itself: bool = False
+    lines: int = 0
     length: int = 0
     box: int = 0
 
+    def opens_box(self) -> bool:
+        """Whether it is part of the layout, rather than a data cell or a paragraph's wrapper."""
+        is_data_cell = self.tag == "td" and not self.has_blocks
+        is_wrapper = self.lines == 1 and self.parent.holds_title_itself
+        return self.tag in _BOXES and not (self.parent.in_article or is_data_cell or is_wrapper)
+
+    def look(self) -> tuple | None:
+        """What it shares with the siblings that continue it; None if nothing shows that they do."""
+        is_paragraph = not self.has_blocks or (self.lines == 1 and not self.has_title)
+        repeats = self.tag != "article" and (self.kind or self.tag == "section" or is_paragraph)
+        return (self.tag, self.kind, self.has_blocks) if repeats else None
+
 
 class _Boxes:
     """Numbers the layout boxes. An article is one box, and so is a run of like siblings."""
@@ -92,13 +106,10 @@ class _Boxes:
         self._parents, self._articles, self._headings, numbers = [0], set(), set(), {}
         for serial, element in enumerate(elements[1:]):
             element.box = outer = element.parent.box
-            is_data_cell = element.tag == "td" and not element.has_blocks
-            if element.tag not in _BOXES or element.parent.in_article or is_data_cell:
+            if not element.opens_box():
                 continue
-            repeats = element.kind or element.tag == "section" or not element.has_blocks
-            is_unique = element.tag == "article" or element.has_title or not repeats
-            name = serial if is_unique else (outer, element.tag, element.kind, element.has_blocks)
-            element.box = numbers.setdefault(name, len(self._parents))
+            look = element.look()
+            element.box = numbers.setdefault((outer, look) if look else serial, len(self._parents))
             if element.box == len(self._parents):
                 self._parents.append(outer)
             has_body = element.length >= _BODY_SHARE * element.parent.length
@@ -182,7 +193,9 @@ class _Reader(HTMLParser):
         left, self._current = self._current, self._current.parent
         self._open_tags[left.tag] -= 1
         self._current.length += left.length
+        self._current.lines += left.lines
         self._current.has_title |= left.has_title
+        self._current.holds_title_itself |= left.tag == "h1" and self._current.tag != "body"
         self._current.has_blocks |= left.has_blocks or left.tag in _BLOCKS
         return left
 
@@ -190,8 +203,10 @@ class _Reader(HTMLParser):
         runs, self._runs = self._runs, []
         if text := " ".join("".join(data for _, data in runs).split()):
             linked = sum(len(data.strip()) for element, data in runs if element.in_link)
-            # What stands between the links of a menu is no prose either.
-            prose = len(text) - linked if 3 * linked < 2 * len(text) else 0
             holder = runs[0][0]
+            # What stands between the links of a menu is no prose either.
+            is_prose = 3 * linked < 2 * len(text) or (holder.in_title and holder.in_article)
+            prose = max(len(text) - linked, 1) if is_prose else 0
+            holder.lines += 1
             holder.length += 0 if holder.in_title else prose
             self.blocks.append((holder, text, prose))

@@ -60,6 +60,17 @@ PAGES = {
         ARTICLE,
     ),
     "paragraphs as boxes": (f"<div>{BODY.replace('p>', 'div>')}</div><div>{NOTE}</div>", ARTICLE),
+    "wrapped paragraphs": (
+        f"<div><h1>{TITLE}</h1>"
+        + "".join(f"<div class=c{number}>{block}</div>" for number, block in enumerate(BLOCKS))
+        + f"</div><div>{NOTE}</div>",
+        ARTICLE,
+    ),
+    "continued in a like box": (
+        f"<div class=x>{interrupted(f'</div><div class=y>{NOTE}</div><div class=x>')}</div>",
+        ARTICLE,
+    ),
+    "linked title": (f"<article>{BODY.replace(TITLE, f'<a href=/>{TITLE}</a>')}", ARTICLE),
     "an advert inside": (f"<div>{interrupted(f'<div class=ad>{NOTE}</div>')}</div>", ARTICLE),
     "a link list inside": (f"<div>{interrupted(MENU)}</div><div>{NOTE}</div>", ARTICLE),
     "wrapped in a form": (f'<form><div class="sidebar-layout">{BODY}</div></form>', ARTICLE),
@@ -68,7 +79,7 @@ PAGES = {
         "<br>Next<ul><li>One<li>Two</ul><table><tr><td>Cell</td></tr></table><p hidden>Unseen",
         "Fish & chips! <p> and more\nNext\nOne\nTwo\nCell",
     ),
-    "equal stretches": ("<div><p>first</p></div><div><p>other</p></div>", "first"),
+    "equal stretches": ("<div><p>one<p>two</div><div><p>six<p>ten</div>", "one\ntwo"),
     "tiny article": (f"<div>{NOTE}</div><article><h1>A</h1><p>B</article>", "A\nB"),
     "very long": (f"<div>{NOTE * 5_000}</div>", "\n".join([prose(3, 25)] * 5_000)),
     "very deep": ("<div>" * 5_000 + "text" + "</span>" * 5_000, "text"),
