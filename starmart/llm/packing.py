@@ -95,12 +95,25 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
+def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """The shortest of a few `best_two_fit` plans.
+
+    An exchange may use up short pieces that later gaps would have needed, so the plans differ in
+    how short a piece may be exchanged in. Friesen and Langston's analysis takes a sixth of a bin.
+    """
+    floors = (capacity // 6, capacity // 12, capacity // 24, 1)
+    plans = (list(best_two_fit(histogram, capacity, floor)) for floor in floors)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def best_two_fit(
+    histogram: Mapping[int, int], capacity: int, floor: int = 1
+) -> Iterator[tuple[list[int], int]]:
     """The lengths in each kind of bin, with the number of such bins.
 
     A bin takes the longest piece that fits until none does. If it then holds several, its
-    shortest is exchanged for the two unpacked pieces that fill the widened gap best, provided
-    that they fill it better. The same bin is repeated for as long as its pieces last.
+    shortest is exchanged for the two unpacked pieces, neither below `floor`, that fill the widened
+    gap best, provided that they fill it better. The bin is repeated for as long as its pieces last.
     """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(histogram)] = list(histogram.values())
@@ -111,6 +124,7 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[
             unpacked[lengths[-1]] -= 1
             gap -= lengths[-1]
         if gap and len(lengths) > 1:
+            unpacked[:floor] = 0
             pair = _tightest_pair(unpacked, gap + lengths[-1])
             if sum(pair) > lengths[-1]:
                 lengths[-1:] = pair
@@ -134,7 +148,7 @@ def _tightest_pair(stock: np.ndarray, room: int) -> list[int]:
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Rows of `_SLOTS`: which ranks of a length go to which kind of bin, and where in it."""
     placed, sequences = Counter(), 0
-    for lengths, repeats in best_two_fit(histogram, capacity):
+    for lengths, repeats in plan_sequences(histogram, capacity):
         offset = 0
         for length, per_sequence in Counter(lengths).items():
             first_rank = placed[length]

@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from starmart.llm import tokenizing
-from starmart.llm.packing import assemble_sequences, best_two_fit, pack_documents
+from starmart.llm.packing import assemble_sequences, best_two_fit, pack_documents, plan_sequences
 from starmart.llm.queries import packed_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents_of, odd_texts, prose
@@ -73,7 +73,7 @@ def test_exchanging_the_shortest_piece_saves_a_bin():
 @settings(deadline=None, database=None)
 @given(strategies.dictionaries(strategies.integers(1, 50), strategies.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_in_few_kinds_of_bin(histogram):
-    plan, used = list(best_two_fit(histogram, 50)), Counter()
+    plan, used = plan_sequences(histogram, 50), Counter()
     for lengths, repeats in plan:
         assert sum(lengths) <= 50
         for length in lengths:
