@@ -24,6 +24,7 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.pivot_search import quantized, top_k_search
 from starmart.llm.rows import hex_digits, text_or_empty
 from starmart.llm.simhash import near_copy_groups
+from starmart.llm.spotsigs import similar_document_groups
 from starmart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from starmart.sources.tables import Source, read_as_stored
 
@@ -69,6 +70,11 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def spot_signature_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """For every document, the first one of its group of documents with like spot signatures."""
+    return similar_document_groups(read_as_stored(spark, source, "documents"))
+
+
 def mixed_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The documents in training order, repeated or left out so that no source dominates."""
     return mix_for_training(read_as_stored(spark, source, "documents"))
