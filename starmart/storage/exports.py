@@ -44,7 +44,12 @@ def export(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
     root.create_text(f"{pending}/{_MANIFEST}", json.dumps(manifest))
     if replaces:
         root.rename(CURRENT, replaced)
-    root.rename(pending, CURRENT)
+    try:
+        root.rename(pending, CURRENT)
+    except OSError:
+        if replaces:
+            root.rename(replaced, CURRENT)
+        raise
     return current.address
 
 
