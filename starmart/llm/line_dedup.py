@@ -31,16 +31,19 @@ from starmart.llm.tasks import (
     probe_shards,
     text_slices,
 )
+from starmart.operators.joins import broadcast_if_small
+from starmart.runtime.scratch import materialize
 
 LINES_PER_SHARD = 250_000
-# A line takes under 25 bytes of the index, so a broadcast holds at most 50 MB.
+HITS_PER_TASK = 5_000_000
+# A line takes under 21 bytes of the index, so a broadcast holds at most 42 MB.
 MAX_BROADCAST_LINES = 2_000_000
 
 _ARRAY_TYPES = {
     "level_bits": "<i8",
     "words": "<u8",
     "fingerprints": "<u8",
-    "counts": "<i8",
+    "counts": "<u4",
     "owners": "<i8",
 }
 _SHARDS = pa.schema({"shard": pa.int64(), **dict.fromkeys(_ARRAY_TYPES, pa.binary())})
@@ -78,8 +81,7 @@ def drop_repeated_lines(
         clean = partial(_probe_and_drop, shared, index.shard_count, min_length, min_documents)
         cleaned = map_texts(clean, _CLEANED, content, F.col("id"))
     else:
-        probes = lines.withColumn("shard", _shard_of(index.shard_count))
-        hits = probe_shards(index.shards, probes, partial(_probe, min_documents), _PLACES)
+        hits = probe_shards(*_spread(index, lines), partial(_probe, min_documents), _PLACES)
         drops = hits.groupBy("id", "text_hash").agg(F.collect_set("position").alias("positions"))
         rows = rows.join(drops, ["id", "text_hash"], "left")
         cleaned = map_texts(_drop, _CLEANED, content, F.col("positions"))
@@ -93,6 +95,7 @@ def drop_repeated_lines(
 
 
 class _Index(NamedTuple):
+    entries: DataFrame
     shards: DataFrame
     shard_count: int
     line_count: int
@@ -106,9 +109,28 @@ def _build_index(lines: DataFrame) -> _Index:
         .where(F.col("documents") > 1)
     )
     shard_count = line_count // LINES_PER_SHARD + 1
-    dealt = repeated.withColumn("shard", _shard_of(shard_count)).groupBy("shard")
-    shards = dealt.applyInArrow(_build_shard, from_arrow_schema(_SHARDS))
-    return _Index(shards, shard_count, line_count)
+    entries = repeated.withColumn("shard", _shard_of(shard_count))
+    shards = entries.groupBy("shard").applyInArrow(_build_shard, from_arrow_schema(_SHARDS))
+    return _Index(entries, shards, shard_count, line_count)
+
+
+def _spread(index: _Index, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shards and their probes. A shard with a very common line is copied to share the work."""
+    needed = F.ceil(F.sum("documents") / HITS_PER_TASK).alias("copies")
+    loads = index.entries.groupBy("shard").agg(needed)
+    busy = broadcast_if_small(materialize(loads.where(F.col("copies") > 1)))
+    copies = F.coalesce("copies", F.lit(1))
+
+    def addressed(rows: DataFrame, copy: Column) -> DataFrame:
+        numbered = rows.join(busy, "shard", "left").withColumn("copy", copy)
+        address = F.col("shard") + F.col("copy") * index.shard_count
+        return numbered.withColumn("shard", address).drop("copy", "copies")
+
+    probes = lines.withColumn("shard", _shard_of(index.shard_count))
+    return (
+        addressed(index.shards, F.explode(F.sequence(F.lit(0), copies - 1))),
+        addressed(probes, F.pmod(F.xxhash64("id"), copies)),
+    )
 
 
 def _shard_of(shard_count: int) -> Column:
@@ -127,7 +149,7 @@ def _build_shard(lines: pa.Table) -> pa.Table:
         "level_bits": function.level_bits,
         "words": function.words,
         "fingerprints": keys[by_slot, 1],
-        "counts": lines["documents"].to_numpy()[by_slot],
+        "counts": lines["documents"].to_numpy()[by_slot].clip(max=2**32 - 1),
         "owners": lines["owner"].to_numpy()[by_slot],
     }
     stored = {name: arrays[name].astype(kind).tobytes() for name, kind in _ARRAY_TYPES.items()}

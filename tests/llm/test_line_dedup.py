@@ -39,6 +39,7 @@ def either_route(request, monkeypatch):
     monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 20)
     if request.param == "probes shuffled":
         monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", -1)
+        monkeypatch.setattr(line_dedup, "HITS_PER_TASK", 100)
 
 
 @pytest.mark.parametrize("min_documents", [2, 4])
@@ -58,6 +59,21 @@ def test_matches_brute_force(spark, either_route, min_documents):
     assert_same_rows(found, [(*row, "positions") for row in brute_force(rows, min_documents)])
 
 
+def test_the_probes_of_a_line_in_every_document_are_spread(spark, monkeypatch):
+    loads, probe_shards = [], line_dedup.probe_shards
+
+    def measuring(index, probes, *others):
+        loads.extend(count for _, count in probes.groupBy("shard").count().collect())
+        return probe_shards(index, probes, *others)
+
+    monkeypatch.setattr(line_dedup, "probe_shards", measuring)
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", -1)
+    monkeypatch.setattr(line_dedup, "HITS_PER_TASK", 100)
+    cleaned = drop_repeated_lines(documents_of(spark, [(n, "the same line") for n in range(1_000)]))
+    assert cleaned.where("n_dropped = 1").count() == 999
+    assert max(loads) < 150
+
+
 def test_no_documents(no_documents, either_route):
     assert drop_repeated_lines(no_documents).collect() == []
 
