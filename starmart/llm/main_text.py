@@ -18,11 +18,14 @@ from starmart.llm.rows import text_or_empty
 from starmart.llm.tasks import map_texts
 
 WINDOW_LINES = 3
+SURGE_LENGTH = 80
 # A title, or an `article` element, each make a stretch count as this many times its prose.
 TITLE_WEIGHT = 4
 
 
-def with_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+def with_main_text(
+    pages: DataFrame, window_lines: int = WINDOW_LINES, surge_length: int = SURGE_LENGTH
+) -> DataFrame:
     """Add `text`, the article in the whole of `html`, to every row without a shuffle.
 
     Its blocks are joined by line feeds, with character references decoded and white space
@@ -30,26 +33,36 @@ def with_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES) -> DataFr
     menus, adverts and the like, gives the empty text. Of equally strong stretches the first wins,
     and repeated pages give the same text.
     """
-    text = map_texts(partial(_main_texts, window_lines), "string", text_or_empty("html"))
-    return pages.withColumn("text", text)
+    extract = partial(_main_texts, window_lines, surge_length)
+    return pages.withColumn("text", map_texts(extract, "string", text_or_empty("html")))
 
 
-def surges_and_dives(lengths: np.ndarray, window_lines: int) -> list[slice]:
-    """The lines from each surge of the windows' sums up to the dive that follows it."""
-    sums = np.convolve(lengths, np.ones(window_lines, int))
-    turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
-    return [slice(surge, dive - window_lines + 1) for surge, dive in turns.reshape(-1, 2)]
+def surges_and_dives(lengths: np.ndarray, window_lines: int, surge_length: int) -> list[slice]:
+    """The lines from each surge of the windows' sums up to the dive that follows it.
+
+    A surge is a line whose window reaches `surge_length`, or the peak of a page that never does.
+    A dive is a window without any text.
+    """
+    sums = np.convolve(np.append(lengths, 0), np.ones(window_lines, int))[window_lines - 1 :]
+    surges = np.flatnonzero((sums[:-1] >= min(surge_length, sums.max())) & (lengths > 0))
+    dives = np.flatnonzero(sums == 0)
+    ends, firsts = np.unique(dives[np.searchsorted(dives, surges)], return_index=True)
+    return list(map(slice, surges[firsts], ends))
 
 
-def _main_texts(window_lines: int, pages: pa.Array) -> pa.Array:
-    return pa.array([_main_text(html, window_lines) for html in pages.to_pylist()], pa.string())
+def _main_texts(window_lines: int, surge_length: int, pages: pa.Array) -> pa.Array:
+    texts = [_main_text(html, window_lines, surge_length) for html in pages.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
-def _main_text(html: str, window_lines: int) -> str:
+def _main_text(html: str, window_lines: int, surge_length: int) -> str:
     """The strongest stretch, and those that continue its box after an interruption."""
-    lines = [*page_lines(html), Line()]
-    lengths = np.array([line.prose for line in lines])
-    stretches = [lines[part] for part in surges_and_dives(lengths, window_lines)]
+    lines = page_lines(html)
+    # A line that the markup calls a title or an article is a surge however short it is.
+    marked = np.array([line.is_title or line.in_article for line in lines], bool)
+    lengths = np.array([line.prose for line in lines], int)
+    lengths[marked & (lengths > 0)] += surge_length
+    stretches = [lines[part] for part in surges_and_dives(lengths, window_lines, surge_length)]
     if not stretches:
         return ""
     box = _main_box(max(stretches, key=_strength))

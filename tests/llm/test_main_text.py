@@ -103,9 +103,9 @@ def test_the_article_is_found(extracted, name):
     assert [row.text for row in extracted if row.name == name] == [PAGES[name][1]] * 2
 
 
-def test_a_gap_as_long_as_the_window_is_a_dive():
-    lengths = np.array([0, 9, 0, 0, 5, 0, 0, 0, 7, 7])
-    assert surges_and_dives(lengths, 3) == [slice(1, 5), slice(8, 10)]
+def test_a_stretch_runs_from_a_surge_to_a_gap_as_long_as_the_window():
+    lengths = np.array([2, 0, 0, 3, 9, 0, 0, 1, 0, 0, 0, 4, 0, 0, 0, 7, 7])
+    assert surges_and_dives(lengths, 3, surge_length=10) == [slice(3, 8), slice(15, 17)]
 
 
 def test_no_pages(spark):
