@@ -3,7 +3,7 @@
 1. Filters slide over the one-hot bytes, so a convolution is a sum of table rows. One more input
    channel marks bytes that echo the text just before them, which narrow filters could not see.
 2. Each filter is max-pooled over chunks, which overlap by half and cover the whole text.
-3. A rectified layer turns a chunk's peaks into features.
+3. A leaky rectified layer turns a chunk's peaks into features.
 4. Their means and maxima over the chunks, and the text's length, give one probability.
 """
 
@@ -26,7 +26,11 @@ ECHO_REACH = 24
 # A byte that UTF-8 never uses stands for what lies beyond the end of a text.
 _PADDING = b"\xff"
 _STRIDES_AT_ONCE = 1024
+# Without a slope below zero, a few early steps can silence a feature for good.
+_LEAK = 0.1
+_WARM_UP_STEPS = 20
 _TYPICAL_LOG_LENGTH = 7.0
+_LONG_TEXT_BYTES = 64 << 10
 
 
 class Network(NamedTuple):
@@ -47,8 +51,7 @@ class Network(NamedTuple):
     def gradients(self, texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray) -> Network:
         """The gradients of the weighted sum of the texts' cross-entropies."""
         chunks = _Chunks(texts)
-        responses = _responses(_symbol_tables(self.filters), chunks.strides.T, slice(0, STRIDE))
-        places, peaks = responses.argmax(axis=0), responses.max(axis=0)
+        places, peaks = _located_peaks(_symbol_tables(self.filters), chunks.strides)
         pooled, features, summary, predicted = self._combine(chunks, peaks)
 
         at_logit = (predicted - labels) * weights
@@ -56,7 +59,8 @@ class Network(NamedTuple):
         is_top = features == np.repeat(summary[:, FEATURES:-1], chunks.counts, axis=0)
         ties = np.repeat(np.add.reduceat(is_top, chunks.starts), chunks.counts, axis=0)
         at_features = at_summary[:, :FEATURES] / np.repeat(chunks.counts, chunks.counts)[:, None]
-        at_features = (at_features + at_summary[:, FEATURES:-1] * is_top / ties) * (features > 0)
+        at_features += at_summary[:, FEATURES:-1] * is_top / ties
+        at_features *= np.where(features > 0, 1, _LEAK)
         at_pooled = at_features @ self.hidden.T
 
         # Only the bytes under a filter's strongest response in a chunk have a gradient.
@@ -78,7 +82,8 @@ class Network(NamedTuple):
 
     def _combine(self, chunks: _Chunks, peaks: np.ndarray) -> tuple[np.ndarray, ...]:
         pooled = np.maximum(peaks[chunks.first], peaks[chunks.second])
-        features = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
+        features = pooled @ self.hidden + self.hidden_bias
+        np.maximum(features, _LEAK * features, out=features)
         means = np.add.reduceat(features, chunks.starts) / chunks.counts[:, None]
         maxima = np.maximum.reduceat(features, chunks.starts)
         summary = np.column_stack([means, maxima, chunks.shortness])
@@ -91,13 +96,16 @@ def train(
     labels: np.ndarray,
     steps: int = 400,
     batch_size: int = 16,
-    learning_rate: float = 0.02,
+    learning_rate: float = 0.01,
     seed: int = 0,
+    max_bytes_read: int = 128 << 20,
 ) -> Network:
-    """Fit a network to labels between 0 and 1, by Adam with a falling rate.
+    """Fit a network to labels between 0 and 1, by Adam with a rate that rises and then falls.
 
     Both classes are drawn equally often and weighted back to their true shares, so that a rare
-    class is learned and the result is still a probability. Without examples it is 0.5.
+    class is learned and the result is still a probability. Without examples it is 0.5. Texts are
+    always read whole. Very long ones are drawn less often, and if the steps are still expected to
+    read over `max_bytes_read`, fewer are taken.
     """
     random = np.random.default_rng(seed)
     network = Network(
@@ -110,14 +118,20 @@ def train(
     if not len(texts):
         return network
     classes = (labels >= 0.5).astype(int)
-    chances = 1 / np.bincount(classes)[classes]
+    class_weights = np.bincount(classes)[classes] * len(set(classes)) / len(texts)
+    lengths = np.array([len(text) + 1 for text in texts])
+    chances = np.minimum(_LONG_TEXT_BYTES / lengths, 1) / class_weights
     chances /= chances.sum()
+    bytes_per_step = np.minimum(batch_size * chances, 1) @ lengths
+    steps = min(steps, int(max_bytes_read / bytes_per_step) + 1)
     means, squares = ([np.zeros(part.shape) for part in network] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = random.choice(len(texts), batch_size, p=chances)
-        weights = 1 / (chances[batch] * len(texts) * batch_size)
+        drawn = random.choice(len(texts), batch_size, p=chances)
+        batch, repeats = np.unique(drawn, return_counts=True)
+        weights = class_weights[batch] * repeats / batch_size
         gradients = network.gradients([texts[row] for row in batch], labels[batch], weights)
         rate = learning_rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        rate *= min(step / _WARM_UP_STEPS, 1)
         for part, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -170,8 +184,18 @@ def _responses(tables: np.ndarray, columns: np.ndarray, places: slice) -> np.nda
     return total
 
 
+def _located_peaks(tables: np.ndarray, strides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each stride each filter responds most strongly, and how strongly."""
+    places, peaks = [], []
+    for start in range(0, len(strides), _STRIDES_AT_ONCE):
+        responses = _responses(tables, strides[start : start + _STRIDES_AT_ONCE].T, slice(STRIDE))
+        places.append(responses.argmax(axis=0))
+        peaks.append(responses.max(axis=0))
+    return np.concatenate(places), np.concatenate(peaks)
+
+
 def _stride_peaks(tables: np.ndarray, strides: np.ndarray) -> np.ndarray:
-    """Each filter's strongest response in each stride, in portions that fit the CPU's cache."""
+    """The peaks alone, which can be found in portions that fit the CPU's cache."""
     peaks = np.full((len(strides), FILTERS), -np.inf, tables.dtype)
     for start in range(0, len(strides), _STRIDES_AT_ONCE):
         part = slice(start, start + _STRIDES_AT_ONCE)

@@ -63,6 +63,18 @@ def test_the_training_sample_is_bounded(spark, examples, bound):
     assert len(train_quality_model(documents, labels, **bound)) == 12
 
 
+def test_a_very_long_example_does_not_hold_up_training(monkeypatch):
+    read, gradients = [], byte_cnn.Network.gradients
+
+    def counting(network, texts, *others):
+        read.extend(map(len, texts))
+        return gradients(network, texts, *others)
+
+    monkeypatch.setattr(byte_cnn.Network, "gradients", counting)
+    byte_cnn.train([b"short", b"long " * 200_000], np.array([1.0, 0.0]), max_bytes_read=2_000_000)
+    assert 0 < sum(read) <= 4_000_000
+
+
 def test_without_examples_every_text_scores_one_half(spark, no_documents):
     model = train_quality_model(no_documents, from_memory(spark, [], LABELS))
     assert list(model.probabilities([b"", b"anything"])) == [0.5, 0.5]
