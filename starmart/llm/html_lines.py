@@ -52,12 +52,13 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The lines of a page, without the elements that declare themselves no part of an article."""
     reader = _Reader()
+    # Browsers read marked sections as comments, while Python's parser may fail on them.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     page_length = reader.elements[0].length
     for element in reader.elements[1:]:
         # A form, or a class like "sidebar-layout", may wrap the whole page.
-        wraps_page = element.has_title and 2 * element.length > page_length
+        wraps_page = element.has_title and element.length > _BODY_SHARE * page_length
         element.dropped |= element.parent.dropped or (element.suspect and not wraps_page)
 
     lines, boxes, last_box = [], _Boxes(reader.elements), 0

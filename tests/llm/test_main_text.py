@@ -74,6 +74,10 @@ PAGES = {
     "an advert inside": (f"<div>{interrupted(f'<div class=ad>{NOTE}</div>')}</div>", ARTICLE),
     "a link list inside": (f"<div>{interrupted(MENU)}</div><div>{NOTE}</div>", ARTICLE),
     "wrapped in a form": (f'<form><div class="sidebar-layout">{BODY}</div></form>', ARTICLE),
+    "a misleading name": (
+        f'<div class="comments-open">{BODY}</div><div class="comments">{LONG_NOTE}</div>',
+        ARTICLE,
+    ),
     "inline markup": (
         "<P>Fish &amp;\n <b>ch</b>ips&#33;&nbsp; &lt;p&gt; <a href=/x>and</a> more<!-- <p>no -->"
         "<br>Next<ul><li>One<li>Two</ul><table><tr><td>Cell</td></tr></table><p hidden>Unseen",
