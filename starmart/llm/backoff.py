@@ -12,23 +12,22 @@ falls into one hash partition. An n-gram that is in every document thus costs on
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmart.llm.tasks import Batches, equal_runs, map_batches, run_starts, ship_library
+from starmart.llm.tasks import equal_runs, run_starts, ship_library
 from starmart.llm.words import Words, scramble, split_words
 
 BLOCK_BYTES = 6 << 20
 # A list is cut into at most this many slices. More blocks are summed in a tree of this degree.
 MAX_FAN_OUT = 1_024
 # Keys get this many bits more than it takes to number the corpus's bytes, from 48 to 63 in all.
-# Up to 2 TB fewer than one n-gram in five million is mistaken for another, at 100 TB one in 300,000.
+# Up to 2 TB about one n-gram in ten million is mistaken for another, at 100 TB one in 300,000.
 SPARE_KEY_BITS = 22
 
 # The empty n-gram, which every word continues. Its count is the number of words.
@@ -36,6 +35,7 @@ _EMPTY_GRAM = 0
 
 # The n-grams of a `group` of blocks that fall into one `part` of the hash space, sorted by key.
 _LIST_ID = ["group", "part"]
+_KeysAndCounts = tuple[np.ndarray, np.ndarray]
 _LISTS = pa.schema(
     {"group": pa.int64(), "part": pa.int64(), "key_gaps": pa.binary(), "counts": pa.binary()}
 )
@@ -67,13 +67,13 @@ def backoff_scores(documents: DataFrame, order: int = 3, penalty: float = 0.4) -
 
     blocks = documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).alias("group"),
+        F.lit(0).alias("part"),
         F.col("doc_id").cast("long"),
         "text",
     ).groupBy("group")
-    lists = blocks.applyInArrow(
-        lambda block: _list_ngrams(block, order, key_bits), from_arrow_schema(_LISTS)
+    answers = _counts_elsewhere(
+        blocks, lambda block: _list_ngrams(block, order, key_bits), block_count, 2**key_bits
     )
-    answers = _counts_elsewhere(lists, block_count, key_span=2**key_bits)
     scores = blocks.cogroup(answers.groupBy("group")).applyInArrow(
         lambda block, found: _score(block, found, order, penalty, key_bits),
         from_arrow_schema(_SCORES),
@@ -81,24 +81,32 @@ def backoff_scores(documents: DataFrame, order: int = 3, penalty: float = 0.4) -
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
-def _counts_elsewhere(lists: DataFrame, group_count: int, key_span: int) -> DataFrame:
-    """For each entry of each list, how often its n-gram occurs in all the other groups.
+def _counts_elsewhere(
+    groups: GroupedData,
+    list_of: Callable[[pa.Table], _KeysAndCounts],
+    group_count: int,
+    key_span: int,
+) -> DataFrame:
+    """For each entry of each group's list, how often its n-gram occurs in all other groups.
 
     A count table takes one slice from each of `fan_out` lists, so it is no longer than a list.
-    If that leaves several groups, the tables are lists in their turn and ask the next level.
+    If that leaves several groups, their sums are lists in their turn and ask the next level.
     """
     fan_out = min(group_count, MAX_FAN_OUT)
     slice_span = -(-key_span // fan_out)
-    cut = map_batches(lists, partial(_slice, fan_out, slice_span), _SLICES)
-    slices = cut.groupBy(*_LIST_ID)
+    slices = groups.applyInArrow(
+        lambda rows: _slice(rows, *list_of(rows), fan_out, slice_span), from_arrow_schema(_SLICES)
+    ).groupBy(*_LIST_ID)
 
-    complete = fan_out == group_count
-    tables = slices.applyInArrow(lambda rows: _count(rows, complete), from_arrow_schema(_LISTS))
-    if not complete:
-        beyond = _counts_elsewhere(tables, -(-group_count // fan_out), slice_span)
-        with_beyond = tables.groupBy(*_LIST_ID).cogroup(beyond.groupBy(*_LIST_ID))
-        tables = with_beyond.applyInArrow(_add_answers, from_arrow_schema(_LISTS))
-    return slices.cogroup(tables.groupBy(*_LIST_ID)).applyInArrow(_join, from_arrow_schema(_ANSWERS))
+    if fan_out == group_count:
+        tables = slices.applyInArrow(_count_table, from_arrow_schema(_LISTS))
+    else:
+        beyond = _counts_elsewhere(slices, _summed, -(-group_count // fan_out), slice_span)
+        tables = slices.cogroup(beyond.groupBy(*_LIST_ID)).applyInArrow(
+            _completed_count_table, from_arrow_schema(_LISTS)
+        )
+    joined = slices.cogroup(tables.groupBy(*_LIST_ID))
+    return joined.applyInArrow(_join, from_arrow_schema(_ANSWERS))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -123,7 +131,7 @@ def _packed_list(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
     return {"key_gaps": _pack(np.diff(keys, prepend=0)), "counts": _pack(counts)}
 
 
-def _entries(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _entries(rows: pa.Table) -> Iterator[_KeysAndCounts]:
     for gaps, counts in zip(rows["key_gaps"], rows["counts"]):
         yield np.cumsum(_unpack(gaps)), _unpack(counts)
 
@@ -142,41 +150,48 @@ def _ngrams(words: Words, order: int, key_bits: int) -> Iterator[tuple[np.ndarra
         hashes = scramble(hashes[:-1]) + words.hashes[context + 1 :]
 
 
-def _list_ngrams(block: pa.Table, order: int, key_bits: int) -> pa.Table:
+def _list_ngrams(block: pa.Table, order: int, key_bits: int) -> _KeysAndCounts:
     words = split_words(block["text"].combine_chunks())
     every = np.concatenate([keys for _, keys in _ngrams(words, order, key_bits)])
     keys, counts = np.unique(every, return_counts=True)
-    listed = _packed_list(np.append(_EMPTY_GRAM, keys), np.append(len(words.rows), counts))
-    return pa.Table.from_pylist([{"group": block["group"][0].as_py(), "part": 0, **listed}], _LISTS)
+    return np.append(_EMPTY_GRAM, keys), np.append(len(words.rows), counts)
 
 
-def _slice(fan_out: int, slice_span: int, batches: Batches) -> Batches:
-    for batch in batches:
-        names = zip(batch["group"].to_pylist(), batch["part"].to_pylist())
-        for (group, part), (keys, counts) in zip(names, _entries(batch)):
-            parts = keys // slice_span
-            address = {"group": group // fan_out, "from_group": group, "from_part": part}
-            slices = [
-                {**address, "part": parts[run.start], **_packed_list(keys[run], counts[run])}
-                for run in equal_runs(parts)
-            ]
-            yield pa.RecordBatch.from_pylist(slices, _SLICES)
+def _slice(
+    sender: pa.Table, keys: np.ndarray, counts: np.ndarray, fan_out: int, slice_span: int
+) -> pa.Table:
+    group, part = (sender[name][0].as_py() for name in _LIST_ID)
+    address = {"group": group // fan_out, "from_group": group, "from_part": part}
+    parts = keys.view(np.uint64) // slice_span
+    slices = [
+        {**address, "part": int(parts[run.start]), **_packed_list(keys[run], counts[run])}
+        for run in equal_runs(parts)
+    ]
+    return pa.Table.from_pylist(slices, _SLICES)
 
 
-def _count(slices: pa.Table, complete: bool) -> pa.Table:
-    """Sum the slices of a partition. A complete table needs no n-gram that only one slice has."""
+def _summed(slices: pa.Table, min_slices: int = 1) -> _KeysAndCounts:
     keys, counts = map(np.concatenate, zip(*_entries(slices)))
     order = np.argsort(keys)
     keys = keys[order]
     starts = run_starts(keys)
-    needed = np.diff(starts, append=len(keys)) >= (2 if complete else 1)
-    listed = _packed_list(keys[starts][needed], np.add.reduceat(counts[order], starts)[needed])
-    return pa.Table.from_pylist([{**slices.select(_LIST_ID)[:1].to_pylist()[0], **listed}], _LISTS)
+    wanted = np.diff(starts, append=len(keys)) >= min_slices
+    return keys[starts[wanted]], np.add.reduceat(counts[order], starts)[wanted]
 
 
-def _add_answers(table: pa.Table, answers: pa.Table) -> pa.Table:
-    totals = _unpack(table["counts"][0]) + _in_list_order(answers)
-    return pa.Table.from_pylist([{**table.to_pylist()[0], "counts": _pack(totals)}], _LISTS)
+def _count_table(slices: pa.Table) -> pa.Table:
+    """An n-gram that only one slice has is left out, since its sender knows the count."""
+    return _table_row(slices, *_summed(slices, min_slices=2))
+
+
+def _completed_count_table(slices: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, counts = _summed(slices)
+    return _table_row(slices, keys, counts + _in_list_order(answers))
+
+
+def _table_row(slices: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    name = {column: slices[column][0].as_py() for column in _LIST_ID}
+    return pa.Table.from_pylist([{**name, **_packed_list(keys, counts)}], _LISTS)
 
 
 def _join(slices: pa.Table, table: pa.Table) -> pa.Table:
@@ -194,7 +209,9 @@ def _join(slices: pa.Table, table: pa.Table) -> pa.Table:
     return pa.table([*senders, answers], schema=_ANSWERS)
 
 
-def _score(block: pa.Table, answers: pa.Table, order: int, penalty: float, key_bits: int) -> pa.Table:
+def _score(
+    block: pa.Table, answers: pa.Table, order: int, penalty: float, key_bits: int
+) -> pa.Table:
     words = split_words(block["text"].combine_chunks())
     ngrams, elsewhere = list(_ngrams(words, order, key_bits)), _in_list_order(answers)
     listed = np.sort(np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in ngrams)]))
