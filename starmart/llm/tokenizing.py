@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from starmart.llm.tasks import offsets_of, text_slices
 
 TOKEN_IDS = pa.list_(pa.int32())
-MAX_MEMO_BYTES = 32 << 20
+MAX_MEMO_BYTES = 16 << 20
 
 _ENCODED_AT_ONCE = 16 << 10
 
@@ -63,6 +63,8 @@ class Encoder:
         while self._words.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
             kept = len(self._words) * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
+        # The worker lives on, and Arrow would keep the space of the hash table for itself.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
