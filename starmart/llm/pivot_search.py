@@ -74,7 +74,7 @@ def top_k_search(
         return _ranked(vectors.sparkSession.createDataFrame([], from_arrow_schema(_MATCHES)), k)
 
     sample = bounded_sample(vectors, sample_size, "id", "vector").toArrow()["vector"]
-    pivots = _fit_pivots(_matrix(sample, width), min(math.isqrt(count) // 4 + 1, max_pivots))
+    pivots = _fit_pivots(_matrix(sample, width or 1), min(math.isqrt(count) // 4 + 1, max_pivots))
     keyed = materialize(map_batches(vectors, partial(_key_by_pivot, pivots), _KEYED))
     directory = _Directory.of(keyed, pivots, shard_size)
     index = keyed.select("id", "vector", directory.shard_column().alias("shard"))

@@ -70,7 +70,7 @@ def test_queries_visit_few_shards_of_clustered_vectors(spark, monkeypatch):
     assert visits[-1] < 16 / 2
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [2, 2]), (2, [-3, -1])]])
+@pytest.mark.parametrize("rows", [[], [(1, [2, 2]), (2, [-3, -1])], [(1, []), (2, [])]])
 def test_fewer_candidates_than_wanted(spark, rows):
     found = top_k_search(table(spark, rows), table(spark, rows), 5)
     assert_same_rows(found, list(brute_force(rows, rows, 5)))
@@ -78,8 +78,9 @@ def test_fewer_candidates_than_wanted(spark, rows):
 
 def test_only_finite_vectors_are_quantized(spark):
     rows = [([0.5, -0.001],), ([math.nan],), ([-math.inf],), ([1.0, None],), (None,)]
+    rows.append(([3e38],))
     vectors = spark.createDataFrame(rows, "x array<float>").select(quantized(F.col("x"), 256))
-    assert [row[0] for row in vectors.collect()] == [[128, -1], None, None, None, None]
+    assert [row[0] for row in vectors.collect()] == [[128, -1], None, None, None, None, [LIMIT]]
 
 
 def test_the_sample_embeddings_match_sql(spark, sample_source):

@@ -60,5 +60,7 @@ def test_groups_match_brute_force(spark):
     assert_same_rows(similar_document_groups(documents_of(spark, rows)), list(zip(ids, least)))
 
 
-def test_no_documents(no_documents):
-    assert similar_document_groups(no_documents).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_corpora_without_words(spark, rows):
+    groups = similar_document_groups(documents_of(spark, rows))
+    assert_same_rows(groups, [(doc_id, 1) for doc_id, _ in rows])
