@@ -50,7 +50,8 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     label = F.coalesce("label", node)
     labelled = materialize(lookup(rows, labels, node).withColumn("label", label))
     smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return lookup(labelled, smallest, "label")
+    # Stored, so that Spark is free to split the join's skewed partitions.
+    return lookup(labelled, materialize(smallest), "label")
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
