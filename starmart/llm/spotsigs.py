@@ -81,8 +81,9 @@ def similar_document_groups(documents: DataFrame, threshold: float = THRESHOLD)
     fingerprints, such as those of copies, repeated rows and empty texts, are compared once.
 
     Matching sets share one of their rarest signatures and a length partition, and meet in that
-    bucket. Each is first compared with the bucket's first set alone, which joins a crowd of near
-    copies at linear cost. After that, only sets of still different groups are paired.
+    bucket. Each is first compared with the bucket's most typical set alone, which joins a crowd of
+    near copies at linear cost. After that, sets of still different groups are paired, but only if
+    enough signatures follow the shared one. So a crowd that merely shares a passage forms no pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -93,27 +94,20 @@ def similar_document_groups(documents: DataFrame, threshold: float = THRESHOLD)
     sets = materialize(prints.drop("doc_id").dropDuplicates(["set_id"]))
     postings = materialize(_postings(sets, threshold))
 
-    firsts = postings.groupBy("bucket").agg(F.min("node").alias("right"))
-    with_firsts = lookup(postings.withColumnRenamed("node", "left"), firsts, "bucket")
-    links = _matching(with_firsts, sets, threshold)
-
+    links = _matching(_pairs_with_typical_sets(postings), sets, threshold)
     labelled = lookup(postings, connected_components(links), "node")
     members = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
-    other_groups = members.select("bucket", F.col("label").alias("other")).distinct()
-    others = members.select("bucket", F.col("label").alias("other"), F.col("node").alias("right"))
-    across = (
-        members.withColumnRenamed("node", "left")
-        .join(other_groups, "bucket")
-        .where(F.col("label") < F.col("other"))
-        .join(others, ["bucket", "other"])
-    )
-    links = links.union(_matching(across, sets, threshold))
+    links = links.union(_matching(_pairs_across_groups(members), sets, threshold))
     grouped = with_component(prints.drop("signatures"), "set_id", links)
     return grouped.select("doc_id", "component_id")
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """`node, bucket` for so many of a set's rarest signatures that no match can lack them all."""
+    """A `bucket` for so many of a set's rarest signatures that no match can lack them all.
+
+    If a signature is the rarest that two sets share, they overlap in at most that one and those
+    after it. `reach` is the length of the longest set that such an overlap can still match.
+    """
     entries = sets.select(
         F.col("set_id").alias("node"),
         F.size("signatures").alias("length"),
@@ -122,17 +116,57 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     counted = lookup(entries, entries.groupBy("signature").count(), "signature", "inner")
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "signature"))
     may_lack = F.floor(F.col("length") * (1 - threshold + _TOLERANCE))
+    overlap = F.col("length") - F.col("rarity") + 1
+    reach = F.floor(overlap / (threshold - _TOLERANCE)) + overlap - F.col("length")
     partition = length_partition(F.col("length"), threshold)
     buckets = F.array(*(F.xxhash64("signature", partition + step) for step in (0, 1)))
     return (
         counted.withColumn("rarity", rarity)
         .where((F.col("rarity") <= may_lack + 1) & (F.col("count") > 1))
-        .select("node", F.explode(buckets).alias("bucket"))
+        .select("node", "length", reach.alias("reach"), F.explode(buckets).alias("bucket"))
+    )
+
+
+def _posting() -> Column:
+    """A posting as one value, which sorts by its set's length."""
+    return F.struct("length", "node", "reach")
+
+
+def _within_reach(partner: Column) -> Column:
+    return (F.col("length") <= partner["reach"]) & (partner["length"] <= F.col("reach"))
+
+
+def _pairs_with_typical_sets(postings: DataFrame) -> DataFrame:
+    """A bucket's most typical set is the one with the least share of rarer signatures."""
+    typicality = F.struct(F.col("reach") / F.col("length"), "node")
+    typical = postings.groupBy("bucket").agg(F.max_by(_posting(), typicality).alias("partner"))
+    return lookup(postings, materialize(typical), "bucket", "inner")
+
+
+def _pairs_across_groups(members: DataFrame) -> DataFrame:
+    """Each set with the shorter ones of other groups; a group out of reach is dismissed whole.
+
+    The shorter set of a match reaches at least its own length, which few postings do.
+    """
+    shorter = members.where(F.col("reach") >= F.col("length")).withColumnRenamed("label", "other")
+    extremes = F.struct(F.min("length").alias("length"), F.max("reach").alias("reach"))
+    groups = shorter.groupBy("bucket", "other").agg(extremes.alias("extremes"))
+    return (
+        members.join(materialize(groups), "bucket")
+        .where((F.col("label") != F.col("other")) & _within_reach(F.col("extremes")))
+        .join(shorter.select("bucket", "other", _posting().alias("partner")), ["bucket", "other"])
+        .where(F.col("partner") < _posting())
     )
 
 
 def _matching(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = candidates.select("left", "right").where(F.col("left") != F.col("right")).distinct()
+    """`left, right` for the postings whose set matches that of their `partner`."""
+    pairs = (
+        candidates.where(_within_reach(F.col("partner")))
+        .select(F.col("node").alias("left"), F.col("partner.node").alias("right"))
+        .where(F.col("left") != F.col("right"))
+        .distinct()
+    )
     for side in ("left", "right"):
         one_side = sets.withColumnsRenamed({"set_id": side, "signatures": f"{side}_set"})
         pairs = lookup(materialize(pairs), one_side, side, "inner")

@@ -3,7 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import spotsigs
 from starmart.llm.spotsigs import ANCHORS, likeness, similar_document_groups, spot_signatures
+from starmart.runtime.scratch import materialize
 from starmart.sources.frames import from_memory
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents_of, least_reachable, odd_texts, plain_words, prose
@@ -60,6 +62,48 @@ def test_groups_match_brute_force(spark):
     assert_same_rows(similar_document_groups(documents_of(spark, rows)), list(zip(ids, least)))
 
 
+def spots(names):
+    """A text with one signature for each name."""
+    return " ".join(f"the {name} word" for name in names)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_no_match_on_or_near_the_threshold_is_pruned(spark, threshold):
+    draw = random.Random(5)
+    sets = [
+        {f"f{family}s{spot}" for spot in draw.sample(range(12), draw.randint(4, 11))}
+        for family in range(60)
+        for _ in range(6)
+    ]
+    ids = list(range(len(sets)))
+    least = least_reachable(ids, lambda a, b: jaccard(sets[a], sets[b]) >= threshold)
+    documents = documents_of(spark, list(enumerate(map(spots, sets))))
+    assert_same_rows(similar_document_groups(documents, threshold), list(zip(ids, least)))
+
+
+def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    passage, pair_counts = spots(range(84)), []
+    own_lengths = [1, 16, 19] * 100
+    rows = [
+        (doc_id, f"{passage} {spots(f'd{doc_id}s{spot}' for spot in range(own))}")
+        for doc_id, own in enumerate(own_lengths)
+    ]
+
+    def counting(table):
+        stored = materialize(table)
+        if stored.columns == ["left", "right"]:
+            pair_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(spotsigs, "materialize", counting)
+    unlike = [row for row, own in zip(rows, own_lengths) if own > 1]
+    groups = similar_document_groups(documents_of(spark, unlike))
+    assert_same_rows(groups, [(doc_id, doc_id) for doc_id, _ in unlike])
+    groups = similar_document_groups(documents_of(spark, rows))
+    assert_same_rows(groups, [(doc_id, 0) for doc_id, _ in rows])
+    assert 0 < max(pair_counts) < len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_corpora_without_words(spark, rows):
     groups = similar_document_groups(documents_of(spark, rows))
