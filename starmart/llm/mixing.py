@@ -12,9 +12,18 @@ from starmart.llm.rows import uniform_hash, unwrapped
 from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
 from starmart.runtime.session import shuffle_partitions
+from starmart.runtime.sizes import has_known_size, input_bytes
 
 Weights = Mapping[str | None, float] | DataFrame
 
+BYTES_PER_RANGE = 128 << 20
+# A source that is repeated more often than this is spread over the tasks before it is copied.
+MAX_RATE_IN_PLACE = 16
+COPIES_PER_RUN = 1_024
+
+# From this count on, Stirling's series gives a log factorial to the precision of a double.
+_STIRLING_FROM = 200
+
 
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
     """`source, weight`: a source's size to a power. 1 keeps the mix and 0 levels it."""
@@ -33,7 +42,7 @@ def mix_sources(
     `weights` is a mapping or a table of `source, weight`. Null is a source like any other, and a
     source without a positive weight is left out. The weights of sources without rows are ignored.
     Every draw is a hash of the seed, the id and the whole text, null or not. So retries agree,
-    and repeated rows are repeated equally often.
+    and repeated rows are repeated equally often. An empty table gives an empty result.
     """
     if isinstance(weights, Mapping):
         if not all(0 <= weight < math.inf for weight in weights.values()):
@@ -45,15 +54,18 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
         F.struct("*").alias("row"),
     )
-    rated = lookup(rows, _repetition_rates(documents, weights, epochs), "source_key", "inner")
-    copies = poisson_quantile(uniform_hash("identity"), F.col("repetition_rate"))
-    repeated = rated.select(
-        "*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("copy", "_present")
-    ).withColumn("shuffle_key", uniform_hash("identity", "copy"))
+    rates, ranges = _repetition_rates(documents, weights, epochs), _range_count(documents, epochs)
+    is_heavy = F.col("repetition_rate") > MAX_RATE_IN_PLACE
+    runs = _runs_of_copies(rows, rates.where(~is_heavy))
+    if not rates.where(is_heavy).isEmpty():
+        heavy_runs = _runs_of_copies(rows, rates.where(is_heavy))
+        runs = runs.union(heavy_runs.repartition(ranges, "identity", "first_copy"))
+    last_copy = F.least(F.col("first_copy") + COPIES_PER_RUN, "copies") - 1
+    repeated = runs.withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+    repeated = repeated.withColumn("shuffle_key", uniform_hash("identity", "copy"))
 
     added = {name: F.col(name) for name in ("copy", "repetition_rate", "shuffle_key")}
     # The keys are uniform, so equal ranges of them sort the table without a sampling pass.
-    ranges = shuffle_partitions(documents.sparkSession)
     return (
         unwrapped(repeated, **added)
         .repartitionById(ranges, F.floor(F.col("shuffle_key") * ranges).cast("int"))
@@ -64,8 +76,9 @@ def mix_sources(
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The least count whose cumulative Poisson probability exceeds `probability`.
 
-    The terms are kept as logarithms, so a large mean does not underflow. They are summed to a
-    point beyond which less is left than a double can tell from 1. `mean` must be positive.
+    The terms are kept as logarithms, so a large mean does not underflow. Only those within
+    about nine standard deviations are summed, as a double cannot tell the rest from 0. `mean`
+    must be positive.
     """
 
     def add_term(state: Column, count: Column) -> Column:
@@ -76,13 +89,41 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
             (state.quantile + (total <= probability).cast("int")).alias("quantile"),
         )
 
-    counts = F.sequence(F.lit(0), F.ceil(mean + 9 * F.sqrt(mean) + 12))
+    low = F.floor(mean - 9 * F.sqrt(mean))
+    skips_tail = low >= _STIRLING_FROM
+    first = F.when(skips_tail, low).otherwise(0)
     start = F.struct(
-        (-mean).alias("log_term"), F.lit(0.0).alias("total"), F.lit(0).alias("quantile")
+        F.when(skips_tail, _log_poisson(low, mean)).otherwise(-mean).alias("log_term"),
+        F.lit(0.0).alias("total"),
+        first.cast("int").alias("quantile"),
     )
+    counts = F.sequence(first, F.ceil(mean + 9 * F.sqrt(mean) + 12))
     return F.aggregate(counts, start, add_term).quantile
 
 
+def _log_poisson(count: Column, mean: Column) -> Column:
+    """The log probability of a large count, with Stirling's series for its factorial."""
+    correction = F.log(2 * math.pi * count) / 2 + 1 / (12 * count) - 1 / (360 * F.pow(count, 3))
+    return count * F.log1p((mean - count) / count) - (mean - count) - correction
+
+
+def _runs_of_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each row of a rated source with its number of `copies`, once for each run of them."""
+    copies = poisson_quantile(uniform_hash("identity"), F.col("repetition_rate"))
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_RUN))
+    return (
+        lookup(rows, rates, "source_key", "inner")
+        .withColumn("copies", copies)
+        .withColumn("first_copy", F.explode(F.when(F.col("copies") > 0, starts)))
+    )
+
+
+def _range_count(documents: DataFrame, epochs: float) -> int:
+    """Enough ranges for the expected result, and at least one for each shuffle task."""
+    expected = input_bytes(documents) * epochs if has_known_size(documents) else 0
+    return max(math.ceil(expected / BYTES_PER_RANGE), shuffle_partitions(documents.sparkSession))
+
+
 def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
 

@@ -4,8 +4,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import mixing
 from starmart.llm.mixing import mix_sources, poisson_quantile
 from starmart.llm.queries import mixed_documents
+from starmart.runtime.scratch import materialize
+from starmart.runtime.sizes import input_bytes
 from starmart.sources.frames import from_memory
 from tests.llm.corpus import documents_of, odd_texts
 
@@ -37,6 +40,22 @@ def test_the_order_is_a_global_shuffle_that_only_the_seed_changes(documents):
     assert rows[:9] != mix_sources(documents, {"web": 1, "books": 1}, seed=1).take(9)
 
 
+def test_spreading_a_much_repeated_source_changes_no_row(documents, monkeypatch):
+    weights = {"web": 1, None: 1}
+    monkeypatch.setattr(mixing, "COPIES_PER_RUN", 7)
+    spread = mix_sources(documents, weights).collect()
+    monkeypatch.undo()
+    monkeypatch.setattr(mixing, "MAX_RATE_IN_PLACE", math.inf)
+    assert spread == mix_sources(documents, weights).collect()
+
+
+def test_the_number_of_partitions_follows_the_size_of_the_result(documents, monkeypatch):
+    stored = materialize(documents)
+    monkeypatch.setattr(mixing, "BYTES_PER_RANGE", input_bytes(stored) / 16)
+    mixed = mix_sources(stored, {"web": 1}, epochs=2)
+    assert mixed.select(F.spark_partition_id()).distinct().count() == 32
+
+
 def test_production_shares_follow_the_square_root_of_size(spark, documents):
     sizes = mixed_documents(spark, {"documents": documents}).groupBy("source").count().collect()
     expected = {"web": 5_625, "books": 1_875, "spam": 1_875, None: 625}
@@ -48,7 +67,8 @@ def test_the_quantile_inverts_the_distribution(spark):
         logs = (k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(count + 1))
         return sum(map(math.exp, logs))
 
-    cases = [(p, mean) for p in (1e-6, 0.3, 0.5, 0.999999) for mean in (0.001, 1.0, 7.5, 2_000.0)]
+    means = (0.001, 1.0, 7.5, 81.0, 370.0, 380.0, 2_000.0, 90_000.5)
+    cases = [(p, mean) for p in (1e-6, 0.3, 0.5, 0.999999) for mean in means]
     table = from_memory(spark, cases, "p double, mean double")
     for p, mean, count in table.select("*", poisson_quantile(F.col("p"), F.col("mean"))).collect():
         assert cumulative(count - 1, mean) <= p < cumulative(count, mean)
