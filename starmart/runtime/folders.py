@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -72,3 +74,12 @@ class Folder:
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def passing_child(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed at the end of the `with` block."""
+        child = self.create_temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._files.delete(self._hadoop_path(child), True)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmart.runtime.folders import Folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-process session may lack one."""
@@ -26,17 +31,36 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_root(spark)).create_temporary_child(f"starmart-{label}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread materializes within the block as soon as the block ends.
+
+    Write or collect the results inside it: its DataFrames may be unreadable afterwards. Stored
+    tables and exports are not affected.
+    """
+    with Folder(spark, shared_root(spark)).passing_child("starmart-scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch Parquet files and read them back.
 
     This cuts the lineage and freezes random values. Unlike a cache, the files survive the loss
     of an executor, later passes read only the columns they need, and Spark knows the true size
-    when it chooses a join strategy.
+    when it chooses a join strategy. They last as long as the `scratch_scope`, if there is one.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _stage_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free all that it materialized on the way."""
+    path = _stage_folder(spark)
+    with scratch_scope(spark):
+        return _stored(build(), path)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -44,3 +68,13 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def _stage_folder(spark: SparkSession) -> str:
+    parent = Folder(spark, _scope_folder.get() or shared_root(spark))
+    return parent.create_temporary_child("starmart-stage")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
