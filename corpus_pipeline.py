@@ -5,6 +5,8 @@ Each stage takes what its predecessor kept. All but the last return the columns
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starmart.llm.quality import keep_good_documents
 from starmart.llm.queries import fit_quality_model, mix_for_training, pack_for_training
 from starmart.llm.rows import unwrapped
 from starmart.llm.simhash import drop_near_copies
-from starmart.runtime.scratch import materialize
+from starmart.runtime.scratch import materialize_result
 from starmart.sources.tables import read_as_stored
 
 
@@ -58,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, with Parquet on shared storage between them."""
     docs = read_as_stored(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
 
