@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import whole_quotient
 from starmart.runtime.session import shuffle_partitions
+from starmart.runtime.sizes import input_bytes, plan_hash
 
 MAX_HOT_KEYS = 256
 # Below this many rows a key is no burden to a task, whatever its share.
@@ -26,13 +28,11 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The keys come from a sample. They only choose the route that a row takes, never its result,
     so a key that is missed or wrongly included costs time alone. The test is never null and
-    accepts at most `MAX_HOT_KEYS` values per column.
+    accepts at most `MAX_HOT_KEYS` values per column. Joins of the same table on the same keys
+    share one search.
     """
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows")).scalar() / shuffle_partitions(rows.sparkSession)
-    threshold = F.greatest(fair_share / 2, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION))
-    hot = counts.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+    sample, tasks = _KeySample.of(rows.select(*keys)), shuffle_partitions(rows.sparkSession)
+    hot = _hot_keys(sample, tasks, MIN_HOT_ROWS * SAMPLE_FRACTION)
     if not hot:
         return None
 
@@ -44,6 +44,27 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return reduce(and_, map(is_hot, keys))
 
 
+@dataclass(frozen=True)
+class _KeySample:
+    """Sampled key columns, known by their plan, their types and the size of their input."""
+
+    rows: DataFrame = field(compare=False)
+    identity: tuple[int, str, int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> _KeySample:
+        rows = keys.sample(fraction=SAMPLE_FRACTION, seed=0)
+        return cls(rows, (plan_hash(rows), rows.schema.simpleString(), input_bytes(rows)))
+
+
+@lru_cache(maxsize=64)
+def _hot_keys(sample: _KeySample, tasks: int, min_sampled: float) -> list[Row]:
+    counts = sample.rows.groupBy(*sample.rows.columns).agg(F.count("*").alias("_rows"))
+    fair_share = counts.agg(F.sum("_rows")).scalar() / tasks
+    threshold = F.greatest(fair_share / 2, F.lit(min_sampled))
+    return counts.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+
+
 def arranged_for_folders(rows: DataFrame, partition_by: Sequence[str], row_id: str) -> DataFrame:
     """Shuffle and sort rows for a partitioned write, so that each folder gets few, large files.
 

@@ -21,6 +21,11 @@ def has_known_size(rows: DataFrame) -> bool:
     return input_bytes(rows) < rows.sparkSession._jconf.defaultSizeInBytes()
 
 
+def plan_hash(rows: DataFrame) -> int:
+    """A number that tables share if they are computed in the same way from the same files."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()
