@@ -23,14 +23,16 @@ def order_statistics(
     order: Sequence[str],
     positions: Callable[[Column], Mapping[str, Column]],
     by: Sequence[str] = (),
+    table_rows: int | None = None,
 ) -> DataFrame:
     """The values of the `order` columns at chosen positions of each group.
 
     `positions` gets the group's row count and names the wanted positions, counted from 1 in
     ascending order with nulls last. The result has one row per group and position that exists:
-    the `by` columns, `row_count`, `position_name` and the `order` columns.
+    the `by` columns, `row_count`, `position_name` and the `order` columns. Passing the number of
+    all rows as `table_rows` saves counting them.
     """
-    ranges = split_into_ranges(rows.select(*by, *order), by, order)
+    ranges = split_into_ranges(rows.select(*by, *order), by, order, table_rows)
     wanted = positions(F.col("row_count"))
     places = F.array(*wanted.values())
 
@@ -99,12 +101,17 @@ def exact_quantiles(
 
 
 def with_ntiles(
-    rows: DataFrame, scores: Mapping[str, ColumnOrName], tiles: int, tie_break: str
+    rows: DataFrame,
+    scores: Mapping[str, ColumnOrName],
+    tiles: int,
+    tie_break: str,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Add one NTILE column per numeric score, over the whole table; `tie_break` must be unique.
 
     Only the first row of each tile is searched for, for all scores at once. Every row then
-    finds its tile by comparison with those few, so the table is never shuffled.
+    finds its tile by comparison with those few, so the table is never shuffled. Passing the
+    number of rows as `table_rows` saves counting them.
     """
 
     def tile_starts(row_count: Column) -> dict[str, Column]:
@@ -114,7 +121,8 @@ def with_ntiles(
     stacked = rows.select(
         tie_break, *(as_column(score).alias(name) for name, score in scores.items())
     ).unpivot(tie_break, list(scores), "_score", "_value")
-    starts = order_statistics(stacked, ["_value", tie_break], tile_starts, ["_score"]).collect()
+    order, stacked_rows = ["_value", tie_break], table_rows and table_rows * len(scores)
+    starts = order_statistics(stacked, order, tile_starts, ["_score"], stacked_rows).collect()
     value_type, tie_type = stacked.schema["_value"].dataType, stacked.schema[tie_break].dataType
 
     def key(value: Column, tie: Column) -> Column:

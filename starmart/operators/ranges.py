@@ -13,6 +13,7 @@ from starmart.functions import ColumnOrName, as_column
 from starmart.functions.text import quoted_name
 from starmart.runtime.session import shuffle_partitions
 from starmart.sources.files import LOSSLESS_JSON
+from starmart.sources.frames import from_memory
 
 RANGES_PER_TASK = 4
 MIN_ROWS_PER_RANGE, MAX_ROWS_PER_RANGE = 10_000, 2_000_000
@@ -44,30 +45,43 @@ class Ranges:
 
     rows: DataFrame
     in_cut_group: Column
-
-
-def split_into_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Ranges:
+    by: Sequence[str]
+    cuts: Sequence[str]
+
+    def around_cuts(self) -> DataFrame:
+        """Each cut's group with the `_range` before, at and after the cut; reads no data."""
+        numbered = list(enumerate(self.cuts))
+        cuts = from_memory(self.rows.sparkSession, numbered, "_number int, _cut string")
+        key = F.from_json("_cut", self.rows.schema["_key"].dataType)
+        near = F.sequence(2 * F.col("_number"), 2 * F.col("_number") + 2)
+        group = [key_part(key, index).alias(name) for index, name in enumerate(self.by)]
+        return cuts.select(*group, F.explode(near).alias("_range"))
+
+
+def split_into_ranges(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], row_count: int | None = None
+) -> Ranges:
     """Number the ranges of `rows` sorted by group and then by `order`.
 
     The cuts are drawn once, from a sample of bounded size, and enter the plan as a constant.
     Unlike with `repartitionByRange`, a row's range therefore depends on nothing but the row: it
-    is the same in every pass over the data and in every retry of a task.
+    is the same in every pass over the data and in every retry of a task. A known `row_count`
+    saves the pass that sizes the sample.
     """
     keyed = rows.withColumn("_key", sort_key(*by, *order))
     group_hash = f"xxhash64({', '.join(['0', *map(quoted_name, by)])})"
-    cuts = dict(_draw_cuts(keyed, F.expr(group_hash)))
+    cuts = dict(_draw_cuts(keyed, F.expr(group_hash), row_count or keyed.count() or 1))
     in_cut_group = f"{group_hash} IN ({', '.join(map(str, set(cuts.values()))) or 'NULL'})"
-    return Ranges(_with_range_number(keyed, list(cuts)), F.expr(in_cut_group))
+    return Ranges(_with_range_number(keyed, list(cuts)), F.expr(in_cut_group), by, list(cuts))
 
 
-def _draw_cuts(keyed: DataFrame, group_hash: Column) -> list[Row]:
+def _draw_cuts(keyed: DataFrame, group_hash: Column, row_count: int) -> list[Row]:
     """Evenly spaced keys of a sample in ascending order, each as JSON and with its group's hash."""
-    row_count = max(keyed.count(), 1)
     wanted = _cut_count(row_count, shuffle_partitions(keyed.sparkSession))
     step = min(max(row_count // wanted, 1), SAMPLES_PER_CUT)
     return (
         keyed.select("_key", group_hash.alias("group"))
-        .sample(min(1.0, wanted * step / row_count), seed=0)
+        .sample(fraction=min(1.0, wanted * step / row_count), seed=0)
         .repartition(1)
         .sortWithinPartitions("_key")
         .where(F.monotonically_increasing_id() % step == step - 1)

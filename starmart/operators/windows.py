@@ -7,6 +7,8 @@ windows over small groups, or over days and months, use Spark's `Window` directl
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ def with_running(
     the row number.
 
     The window runs inside each range of the sort order. A first pass, which shuffles only one
-    row per range, works out what the earlier ranges carry into each range.
+    row per range, works out what the earlier ranges carry into each range. Unless ranks are asked
+    for, it reads only the rows that have a value, such as the quotes of an as-of join.
     """
     sums, maxima = sums or {}, maxima or {}
     ranges = split_into_ranges(rows, by, order)
@@ -61,16 +64,22 @@ def with_running(
     for values, aggregate, combine in ((sums, F.sum, _add), (maxima, F.max, F.greatest)):
         for name, value in values.items():
             local[name] = F.when(~all_tied, aggregate(value).over(in_range))
-            per_range[name] = aggregate(value)
+            per_range[name] = aggregate(name)
             carried[name] = F.when(all_tied, aggregate(name).over(through_range)).otherwise(
                 aggregate(name).over(before_range)
             )
             combined[name] = combine(F.col(name), F.col(_carry(name)))
 
+    inputs = [as_column(value).alias(name) for name, value in {**sums, **maxima}.items()]
+    carrying = ranges.rows.where(ranges.in_cut_group).select(*by, "_range", "_key", *inputs)
+    if not (rank or dense_rank):
+        has_value = reduce(or_, (F.col(name).isNotNull() for name in per_range))
+        carrying = carrying.where(has_value).unionByName(
+            ranges.around_cuts(), allowMissingColumns=True
+        )
     # At most three rows per cut, however large the table is.
     carries = (
-        ranges.rows.where(ranges.in_cut_group)
-        .groupBy(*by, "_range")
+        carrying.groupBy(*by, "_range")
         .agg(*(total.alias(name) for name, total in per_range.items()))
         .select(*by, "_range", *(carry.alias(_carry(name)) for name, carry in carried.items()))
     )

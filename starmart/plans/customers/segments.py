@@ -49,12 +49,14 @@ def rfm_segments(spark: SparkSession, source: Source, as_of: date | None = None)
             or_zero(F.sum("total_due")).alias("spend"),
         ),
         latest_day=F.max("last_day"),
+        known=F.count("customer_id"),
     )
     recency = F.datediff(F.lit(as_of or measured["latest_day"]), "last_day")
     known = customers.where(F.col("customer_id").isNotNull()).withColumn("recency_days", recency)
     scores = {"r_score": -F.col("recency_days"), "f_score": "frequency", "m_score": "spend"}
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return with_ntiles(known, scores, 5, tie_break="customer_id").select(
+    tiled = with_ntiles(known, scores, 5, tie_break="customer_id", table_rows=measured["known"])
+    return tiled.select(
         "customer_id",
         "recency_days",
         "frequency",

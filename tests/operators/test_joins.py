@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starmart.operators.asof import asof_join
 from starmart.operators.joins import full_lookup, is_small, lookup
 from starmart.operators.skew import hot_key_filter
+from starmart.runtime.scratch import materialize
 from starmart.sources.frames import from_memory
 from tests.comparing import assert_same_rows
+from tests.plans import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,15 @@ def test_only_dominant_keys_are_hot(spark):
     assert_same_rows(skewed.where(hot_key_filter(skewed, ["id"])).distinct(), [(-1,)])
 
 
+def test_hot_keys_are_searched_once_per_table_and_key(spark, monkeypatch):
+    rows = materialize(spark.range(300_000).selectExpr("id", "greatest(id, 100000) AS k"))
+    assert hot_key_filter(rows, ["id"]) is None
+    assert hot_key_filter(rows, ["k"]) is not None
+    monkeypatch.setattr(type(rows), "take", lambda *_: pytest.fail("The table was sampled again"))
+    is_hot = hot_key_filter(rows.withColumn("other", F.lit(1)), ["k"])
+    assert rows.where(is_hot).count() == 100_001
+
+
 def test_size_is_measured_when_the_estimate_is_too_large(spark):
     large = spark.range(5_000_000)
     few = large.where(F.col("id") % 1_000_000 == 0)
@@ -74,6 +85,15 @@ def test_asof_join_equals_brute_force(spark, by, how):
     assert_same_rows(actual, expected)
 
 
+def test_asof_join_carries_quotes_forward_without_rereading_the_events(spark):
+    events = materialize(spark.range(2_000).selectExpr("id % 2 AS k", "id AS happened"))
+    quotes = from_memory(spark, [(0, 0), (1, 0), (1, 1_500)], "k long, since long")
+    matched = asof_join(events, quotes, "happened", "since", by=["k"])
+    assert physical_plan(matched).count("ReadSchema") == 1
+    counts = matched.groupBy("k", "since").count()
+    assert_same_rows(counts, [(0, 0, 1_000), (1, 0, 750), (1, 1_500, 250)])
+
+
 def test_asof_join_refuses_ambiguous_columns(spark):
     with pytest.raises(ValueError, match="Both sides"):
         asof_join(spark.range(1), spark.range(1), "id", "id")
