@@ -24,10 +24,12 @@ def top_pairs(lines: DataFrame, basket: str, item: str, count: int, above: int =
     strengths. The pairs of a few strong items are counted first, which sets a bar that every
     pair in the result must reach. Then only pairs whose strengths allow that are counted.
     """
+    slices = F.ceil(F.count("*").over(Window.partitionBy("basket")) / ITEMS_PER_SLICE)
     contents = materialize(
         lines.dropna(subset=[basket, item])
         .groupBy(F.col(basket).alias("basket"), F.col(item).alias("item"))
         .agg(F.count("*").alias("lines"))
+        .withColumn("slices", slices)
     )
     strength = F.sum(F.pow("lines", 2)).alias("strength")
     strengths = materialize(contents.groupBy("item").agg(strength))
@@ -53,9 +55,8 @@ def _count_pairs_that_may_reach(
     """
     needed = (bar * _ROUNDING_MARGIN) ** 2
     viable = items.where(F.col("strength") * strongest >= needed)
-    slices = F.ceil(F.count("*").over(Window.partitionBy("basket")) / ITEMS_PER_SLICE)
     entries = lookup(contents, viable, "item", "inner").select(
-        "basket", slices.alias("slices"), F.struct("strength", "item", "lines").alias("entry")
+        "basket", "slices", F.struct("strength", "item", "lines").alias("entry")
     )
     anchors = entries.where(F.pow("entry.strength", 2) >= needed).select(
         "basket",
