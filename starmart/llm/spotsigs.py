@@ -36,6 +36,8 @@ ANCHORS = frozenset(
 THRESHOLD = 0.8
 
 _SHINGLE_WORDS = 5
+# Shorter runs without an anchor are the usual gaps of prose, or a few menu entries beside it.
+_LONG_RUN_WORDS = 8
 # Keeps a bound from excluding, through rounding, a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
@@ -46,8 +48,9 @@ def spot_signatures(
     """The fingerprint of a whole text: the sorted, distinct 64-bit hashes of its signatures.
 
     A chain takes every `spacing`-th content word after the anchor, `chain_length` of them or as
-    many as are left. A text without any chain is described by its five-word shingles instead, so
-    only texts without words, null among them, have the empty fingerprint.
+    many as are left. Every run of eight or more words without an anchor adds its five-word
+    shingles, since chains miss most of it. A text without any chain is shingled however short it
+    is, so only texts without words, null among them, have the empty fingerprint.
     """
     anchor_hashes = hash_words(word.lower().encode() for word in sorted(anchors))
     signatures = partial(_signatures, anchor_hashes, chain_length, spacing)
@@ -181,7 +184,8 @@ def _signatures(anchors: np.ndarray, chain_length: int, spacing: int, texts: pa.
     spots = Words(chains.hashes[is_chain], chains.rows[is_chain])
 
     lacks_spots = (np.bincount(spots.rows, minlength=len(texts)) == 0)[words.rows]
-    shingles, _ = _chains(words, lacks_spots, lacks_spots, _SHINGLE_WORDS - 1, 1)
+    starts = lacks_spots | _shingle_starts_in_long_runs(words, is_anchor)
+    shingles, _ = _chains(words, starts, np.ones_like(starts), _SHINGLE_WORDS - 1, 1)
 
     hashes = np.concatenate([spots.hashes, shingles.hashes]).view(np.int64)
     rows = np.concatenate([spots.rows, shingles.rows])
@@ -191,6 +195,15 @@ def _signatures(anchors: np.ndarray, chain_length: int, spacing: int, texts: pa.
     return pa.ListArray.from_arrays(offsets_of(sizes), hashes[distinct])
 
 
+def _shingle_starts_in_long_runs(words: Words, is_anchor: np.ndarray) -> np.ndarray:
+    """Whether each word starts a whole shingle within a long run of words without an anchor."""
+    firsts = run_starts(words.rows, is_anchor)
+    lengths = np.diff(firsts, append=len(is_anchor))
+    is_long = ~is_anchor[firsts] & (lengths >= _LONG_RUN_WORDS)
+    left_in_run = np.repeat(firsts + lengths, lengths) - np.arange(len(is_anchor))
+    return np.repeat(is_long, lengths) & (left_in_run >= _SHINGLE_WORDS)
+
+
 def _chains(
     words: Words, starts: np.ndarray, follows: np.ndarray, length: int, spacing: int
 ) -> tuple[Words, np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ def plain_signatures(text, chain_length=2, spacing=1):
         content = [each for each in words[place : place + 50] if each not in ANCHORS]
         if word in ANCHORS and (chain := content[spacing - 1 :: spacing][:chain_length]):
             spots.add((word, *chain))
-    return spots or {tuple(words[place : place + 5]) for place in range(len(words))}
+    if not spots:
+        return {tuple(words[place : place + 5]) for place in range(len(words))}
+    for is_anchor, group in groupby(words, ANCHORS.__contains__):
+        if not is_anchor and len(run := tuple(group)) >= 8:
+            spots.update(run[place : place + 5] for place in range(len(run) - 4))
+    return spots
 
 
 def jaccard(one, other):
@@ -51,6 +57,26 @@ def test_menus_around_an_article_leave_its_fingerprint_alone(spark):
     assert prints.distinct().count() == 1
 
 
+def listing(name, words):
+    """A made-up text without any anchor."""
+    return " ".join(f"{name}{place}" for place in range(words))
+
+
+def test_a_shared_footer_does_not_stand_for_texts_with_few_anchors(spark):
+    footer = "\nSubscribe to our newsletter"
+    one, other = listing("bolt", 60), listing("seed", 60)
+    rows = [(1, one + footer), (2, other + footer), (3, one), (4, f"{footer} {other}")]
+    groups = similar_document_groups(documents_of(spark, rows))
+    assert_same_rows(groups, [(1, 1), (2, 2), (3, 1), (4, 2)])
+
+
+def test_runs_without_an_anchor_end_with_their_text(spark):
+    texts = [f"{listing('a', before)} the {listing('b', 7)}" for before in range(12)]
+    table = from_memory(spark, [(text,) for text in texts], "text string").coalesce(1)
+    sizes = table.select("text", F.size(spot_signatures(F.col("text"))))
+    assert_same_rows(sizes, list(zip(texts, [1] * 8 + [5, 6, 7, 8])))
+
+
 def test_groups_match_brute_force(spark):
     bases = [prose(seed, words) for seed, words in enumerate([12, 20, 40, 80, 80, 300])]
     texts = [edited(bases[seed % 6], seed % 11 / 100, seed) for seed in range(150)]
