@@ -40,13 +40,18 @@ _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """A block's text and how much of it is prose, that is, not in links. `box` tells its place."""
+    """A block's text and how much of it is prose, that is, not in links.
+
+    `box` tells its place, and `story` the innermost box around it that is an article or holds a
+    title, or is -1.
+    """
 
     text: str = ""
     prose: int = 0
     box: int = -1
     is_title: bool = False
     in_article: bool = False
+    story: int = -1
 
 
 def page_lines(html: str) -> list[Line]:
@@ -62,10 +67,13 @@ def page_lines(html: str) -> list[Line]:
         element.dropped |= element.parent.dropped or (element.suspect and not wraps_page)
 
     lines, boxes, last_box = [], _Boxes(reader.elements), 0
+    titles = (each for each, _, prose in reader.blocks if each.in_title and prose)
+    stories = boxes.stories({title.box for title in titles if not title.dropped})
     for element, text, prose in reader.blocks:
         if not element.dropped:
             lines += [Line()] * (BLANK_LINES_PER_BOX * boxes.steps(last_box, element.box))
-            lines.append(Line(text, prose, element.box, element.in_title, element.in_article))
+            marks = element.in_title, element.in_article
+            lines.append(Line(text, prose, element.box, *marks, stories[element.box]))
             last_box = element.box
     return lines
 
@@ -105,6 +113,7 @@ class _Boxes:
 
     def __init__(self, elements: list[_Element]):
         self._parents, self._articles, self._headings, numbers = [0], set(), set(), {}
+        self._tags = ["body"]
         for serial, element in enumerate(elements[1:]):
             element.box = outer = element.parent.box
             if not element.opens_box():
@@ -113,12 +122,30 @@ class _Boxes:
             element.box = numbers.setdefault((outer, look) if look else serial, len(self._parents))
             if element.box == len(self._parents):
                 self._parents.append(outer)
+                self._tags.append(element.tag)
             has_body = element.length >= _BODY_SHARE * element.parent.length
             if element.tag == "article" or (element.has_title and has_body):
                 self._articles.add(element.box)
             elif element.has_title:
                 self._headings.add(element.box)
 
+    def stories(self, titled: set[int]) -> list[int]:
+        """For each box, the innermost one around it that is an article or holds a title, or -1.
+
+        A box with little more than the title hands it to the one around it, unless that is the
+        whole page, whose title is as likely the site's name.
+        """
+        holders = {box for box, tag in enumerate(self._tags) if tag == "article"}
+        mere_headings = self._headings - self._articles
+        for box in titled:
+            while box in mere_headings and self._tags[self._parents[box]] != "body":
+                box = self._parents[box]
+            holders.add(box)
+        stories = [-1] * len(self._parents)
+        for box, parent in enumerate(self._parents):
+            stories[box] = box if box in holders else stories[parent]
+        return stories
+
     def steps(self, one: int, following: int) -> int:
         """How far apart two boxes are: 0, 1 or 2.
 

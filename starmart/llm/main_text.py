@@ -56,18 +56,39 @@ def _main_texts(window_lines: int, surge_length: int, pages: pa.Array) -> pa.Arr
 
 
 def _main_text(html: str, window_lines: int, surge_length: int) -> str:
-    """The strongest stretch, and those that continue its box after an interruption."""
+    """The strongest stretch, and those that continue its box or stand under the same title."""
     lines = page_lines(html)
     # A line that the markup calls a title or an article is a surge however short it is.
     marked = np.array([line.is_title or line.in_article for line in lines], bool)
     lengths = np.array([line.prose for line in lines], int)
     lengths[marked & (lengths > 0)] += surge_length
-    stretches = [lines[part] for part in surges_and_dives(lengths, window_lines, surge_length)]
+    stretches = _stretches(lines, lengths, window_lines, surge_length)
     if not stretches:
         return ""
-    box = _main_box(max(stretches, key=_strength))
-    kept = (line for stretch in stretches if _main_box(stretch) == box for line in stretch)
-    return "\n".join(line.text for line in kept if line.text)
+    main = _longest_line(max(stretches, key=_strength))
+    # So is a line under the strongest stretch's title, in whichever inner box it stands.
+    if main.story >= 0 and not main.in_article:
+        in_story = np.array([line.story == main.story for line in lines], bool)
+        lengths[in_story & (lengths > 0)] += surge_length
+        stretches = _stretches(lines, lengths, window_lines, surge_length)
+    kept = (stretch for stretch in stretches if _belong_together(_longest_line(stretch), main))
+    return "\n".join(line.text for stretch in kept for line in stretch if line.text)
+
+
+def _stretches(
+    lines: list[Line], lengths: np.ndarray, window_lines: int, surge_length: int
+) -> list[list[Line]]:
+    """Each surge up to its dive, after the short lines of its box since the previous dive."""
+    stretches = []
+    for part in surges_and_dives(lengths, window_lines, surge_length):
+        start, box = part.start, lines[part.start].box
+        for place in reversed(range(part.start)):
+            if start - place > window_lines or (lengths[place] and lines[place].box != box):
+                break
+            if lengths[place]:
+                start = place
+        stretches.append(lines[start : part.stop])
+    return stretches
 
 
 def _strength(stretch: list[Line]) -> tuple[bool, int]:
@@ -77,5 +98,9 @@ def _strength(stretch: list[Line]) -> tuple[bool, int]:
     return titled and marked, prose * TITLE_WEIGHT ** (titled + marked)
 
 
-def _main_box(stretch: list[Line]) -> int:
-    return max(stretch, key=lambda line: line.prose).box
+def _longest_line(stretch: list[Line]) -> Line:
+    return max(stretch, key=lambda line: line.prose)
+
+
+def _belong_together(one: Line, other: Line) -> bool:
+    return one.box == other.box or one.story == other.story >= 0

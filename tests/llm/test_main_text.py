@@ -18,6 +18,8 @@ BLOCKS = [f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS]
 BODY = f"<h1>{TITLE}</h1>{''.join(BLOCKS)}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 NOTE, LONG_NOTE = f"<p>{prose(3, 25)}</p>", f"<p>{prose(4, 200)}</p>"
+LEAD_AND_BODY = "<div class=lead>{}{}</div><div class=body>{}{}</div>".format(*BLOCKS)
+SHORT_LINES = "<h2>Parts</h2><ul><li>Rope<li>Sail<li>Mast</ul>"
 
 
 def interrupted(insert):
@@ -70,6 +72,32 @@ PAGES = {
         f"<div class=x>{interrupted(f'</div><div class=y>{NOTE}</div><div class=x>')}</div>",
         ARTICLE,
     ),
+    "lead and body in boxes": (
+        f"<div><h1>{TITLE}</h1>{LEAD_AND_BODY}</div><div>{NOTE}</div>",
+        ARTICLE,
+    ),
+    "title, lead and body in boxes": (
+        f"<div><div class=a><h1>{TITLE}</h1></div>{LEAD_AND_BODY}<div class=ad>{NOTE}</div></div>"
+        f"<div>{NOTE}</div>",
+        ARTICLE,
+    ),
+    "a body far longer than its lead": (
+        f"<div><h1>{TITLE}</h1><div class=lead>{''.join(BLOCKS)}</div>"
+        f"<div class=body>{LONG_NOTE * 5}</div></div><div>{NOTE}</div>",
+        "\n".join([ARTICLE, *[prose(4, 200)] * 5]),
+    ),
+    "a box of short lines": (
+        f"<div><h1>{TITLE}</h1>{LEAD_AND_BODY}<div class=facts>{SHORT_LINES}</div></div>",
+        f"{ARTICLE}\nParts\nRope\nSail\nMast",
+    ),
+    "short opening lines": (
+        f"<body>Welcome<div>{SHORT_LINES}{''.join(BLOCKS)}</div></body>",
+        "\n".join(["Parts", "Rope", "Sail", "Mast", *PARAGRAPHS]),
+    ),
+    "an article under the site's name": (
+        f"<div><h1>Site</h1><article>{BODY}</article><div>{NOTE * 2}</div></div>",
+        ARTICLE,
+    ),
     "linked title": (f"<article>{BODY.replace(TITLE, f'<a href=/>{TITLE}</a>')}", ARTICLE),
     "an advert inside": (f"<div>{interrupted(f'<div class=ad>{NOTE}</div>')}</div>", ARTICLE),
     "a link list inside": (f"<div>{interrupted(MENU)}</div><div>{NOTE}</div>", ARTICLE),
