@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import text_or_empty, uniform_hash
+from starmart.llm.rows import materialize_counted, text_or_empty, uniform_hash
 from starmart.llm.tasks import map_texts
+from starmart.operators.joins import lookup
+from starmart.runtime.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 CALIBRATION_SHARE = 0.2
@@ -27,6 +29,7 @@ CALIBRATION_SHARE = 0.2
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _RATIO_DECIMALS = 3
+_CLASSES = {"allowed": False, "blocked": True}
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -40,7 +43,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """Witten-Bell interpolation over the contexts that were frequent enough to keep.
+    """Witten-Bell interpolation over all contexts that were seen.
 
     `direct` is the probability that a context gives to a character itself, keyed by both.
     `escape` is the share that a context leaves to the next shorter one.
@@ -60,21 +63,26 @@ class MarkovModel:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both language models, and the line that maps their ratio to log-odds of blocking."""
+    """Both language models, and the line that maps their ratio to log-odds of blocking.
+
+    `languages` is the allowed and the blocked model, or a stored table of their contexts.
+    """
 
     order: int
-    allowed: MarkovModel
-    blocked: MarkovModel
+    languages: tuple[MarkovModel, MarkovModel] | DataFrame
     slope: float = 1.0
     intercept: float = 0.0
 
-    def ratio(self) -> Column:
-        """The length-normalised log-likelihood difference of the column `url`."""
-        return map_texts(partial(_ratios, self), "double", _padded_url(self.order))
+    def with_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add `ratio`, the length-normalised log-likelihood difference of the column `url`."""
+        if isinstance(self.languages, DataFrame):
+            return _with_joined_ratio(rows, self.languages, self.order)
+        ratio = map_texts(partial(_ratios, self), "double", _padded_url(self.order))
+        return rows.withColumn("ratio", ratio)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None) -> DataFrame:
-    """Add `host, path, rule, verdict, ratio, block_probability` to every row, without a shuffle.
+    """Add `host, path, rule, verdict, ratio, block_probability` to every row.
 
     The longest fitting rule decides. Otherwise the URL is blocked if the model finds that more
     likely than not. By default the model is trained on the URLs of `pages` that rules decide. A
@@ -84,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None =
     model = model or train_url_model(ruled)
     log_odds = model.slope * F.col("ratio") + model.intercept
     verdict = F.coalesce("verdict", F.when(log_odds > 0, BLOCK).otherwise(ALLOW))
-    return ruled.withColumn("ratio", model.ratio()).withColumns(
+    return model.with_ratio(ruled).withColumns(
         {"verdict": verdict, "block_probability": 1 / (1 + F.exp(-log_odds))}
     )
 
@@ -117,49 +125,120 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def train_url_model(examples: DataFrame, order: int = 6, max_grams: int = 200_000) -> UrlModel:
     """Learn from all rows of `url, verdict` that have a verdict.
 
-    A character is predicted from up to `order - 1` before it. All are counted, and the `max_grams`
-    most frequent sequences make up the models, which bounds what is sent to the tasks; the weight
-    of the others goes to shorter contexts. `CALIBRATION_SHARE` of the URLs fit the curve instead.
+    A character is predicted from up to `order - 1` before it, and the models keep every sequence.
+    Up to `max_grams` of them are sent to the tasks. Larger models stay in scratch storage and are
+    joined to the URLs, with the same result. `CALIBRATION_SHARE` of the URLs fit the curve instead.
     Without examples, every URL gets the probability 0.5.
     """
     judged = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
     labelled = judged.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
     calibrates = uniform_hash("url") < CALIBRATION_SHARE
 
-    allowed, blocked = MarkovModel({}, {}), MarkovModel({}, {})
-    for row in _frequent_grams(labelled.where(~calibrates), order, max_grams).collect():
-        model, context = blocked if row.blocked else allowed, row.gram[:-1]
-        model.direct[row.gram] = row.direct
-        model.escape[context] = model.escape.get(context, 1.0) - row.direct
+    grams, count = materialize_counted(_counted_grams(labelled.where(~calibrates), order))
+    model = UrlModel(order, _in_memory(grams) if count <= max_grams else _context_table(grams))
 
-    ratio = F.round(UrlModel(order, allowed, blocked).ratio(), _RATIO_DECIMALS)
-    histogram = labelled.where(calibrates).groupBy(ratio, "blocked").count().collect()
-    columns = np.array(sorted(histogram), float).reshape(-1, 3).T
-    return UrlModel(order, allowed, blocked, *_fit_logistic(*columns))
+    rated = model.with_ratio(labelled.where(calibrates))
+    histogram = rated.groupBy(F.round("ratio", _RATIO_DECIMALS), "blocked").count().collect()
+    slope, intercept = _fit_logistic(*np.array(sorted(histogram), float).reshape(-1, 3).T)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _padded_url(order: int) -> Column:
     return F.concat(F.lit(_START * (order - 1)), F.lower(text_or_empty("url")), F.lit(_END))
 
 
-def _frequent_grams(labelled: DataFrame, order: int, max_grams: int) -> DataFrame:
+def _longest_grams(padded: Column, order: int) -> Column:
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order}}}))."), 1)
+
+
+def _suffixes(order: int) -> Column:
+    return F.array(*(F.substring("gram", start, order) for start in range(1, order + 1)))
+
+
+def _context_of(name: str) -> Column:
+    return F.left(name, F.length(name) - 1)
+
+
+def _counted_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Only the longest grams are exploded; shorter ones are rolled up from their counts."""
-    longest = F.regexp_extract_all(_padded_url(order), F.lit(f"(?s)(?=(.{{{order}}}))."), 1)
-    suffixes = F.array(*(F.substring("gram", start, order) for start in range(1, order + 1)))
+    longest = _longest_grams(_padded_url(order), order)
     counts = (
         labelled.select("blocked", F.explode(longest).alias("gram"))
         .groupBy("blocked", "gram")
         .count()
-        .withColumn("gram", F.explode(suffixes))
+        .withColumn("gram", F.explode(_suffixes(order)))
         .groupBy("blocked", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    context = Window.partitionBy("blocked", F.left("gram", F.length("gram") - 1))
+    context = Window.partitionBy("blocked", _context_of("gram"))
     direct = F.col("count") / F.sum(F.col("count") + 1).over(context)
-    by_frequency = [F.desc("count"), F.length("gram"), "gram", "blocked"]
-    frequent = counts.withColumn("direct", direct).orderBy(*by_frequency).limit(max_grams)
-    # The repartition makes a task merge the partitions' top lists, so only the result is fetched.
-    return frequent.repartition(1)
+    return counts.select("blocked", "gram", direct.alias("direct"))
+
+
+def _in_memory(grams: DataFrame) -> tuple[MarkovModel, MarkovModel]:
+    allowed, blocked = MarkovModel({}, {}), MarkovModel({}, {})
+    for row in sorted(grams.collect()):
+        model, context = blocked if row.blocked else allowed, row.gram[:-1]
+        model.direct[row.gram] = row.direct
+        model.escape[context] = model.escape.get(context, 1.0) - row.direct
+    return allowed, blocked
+
+
+def _context_table(grams: DataFrame) -> DataFrame:
+    """A row for each `context`, with each class's `direct` by character and its `escape`."""
+
+    def of_class(blocked: bool) -> Column:
+        own = F.col("blocked") == blocked
+        entries = F.collect_list(F.when(own, F.struct(F.substring("gram", -1, 1), "direct")))
+        escape = 1 - F.sum(F.when(own, F.col("direct")))
+        return F.struct(F.map_from_entries(entries).alias("direct"), escape.alias("escape"))
+
+    classes = (of_class(blocked).alias(name) for name, blocked in _CLASSES.items())
+    return materialize(grams.groupBy(_context_of("gram").alias("context")).agg(*classes))
+
+
+def _with_joined_ratio(rows: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
+    """Each distinct URL is rated once, and each distinct gram is looked up once."""
+    keyed = rows.drop("ratio").withColumn("_padded_url", _padded_url(order))
+    distinct = keyed.select("_padded_url").distinct()
+    urls = materialize(distinct.withColumn("url_id", F.monotonically_increasing_id()))
+    longest = _longest_grams(F.col("_padded_url"), order)
+    grams = urls.select("url_id", F.explode(longest).alias("gram"))
+    differences = _differences(materialize(grams.select("gram").distinct()), contexts, order)
+    ratios = (
+        lookup(grams, materialize(differences), "gram")
+        .groupBy("url_id")
+        .agg(F.avg("difference").alias("ratio"))
+    )
+    rated = materialize(urls.join(ratios, "url_id").drop("url_id"))
+    return lookup(keyed, rated, "_padded_url").drop("_padded_url")
+
+
+def _differences(grams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
+    """`gram, difference`: the log-likelihood of its last character, blocked minus allowed."""
+    suffixes = grams.withColumn("suffix", F.explode(_suffixes(order)))
+    found = lookup(suffixes.withColumn("context", _context_of("suffix")), contexts, "context")
+
+    def weights(name: str) -> Column:
+        direct = F.try_element_at(F.col(name)["direct"], F.substring("suffix", -1, 1))
+        return F.struct(
+            F.coalesce(direct, F.lit(0.0)).alias("direct"),
+            F.coalesce(F.col(name)["escape"], F.lit(1.0)).alias("escape"),
+        ).alias(name)
+
+    def probability(name: str) -> Column:
+        return F.aggregate(
+            "steps",
+            F.lit(_UNSEEN_CHARACTER),
+            lambda shorter, step: step[name]["direct"] + step[name]["escape"] * shorter,
+        )
+
+    step = F.struct(F.length("suffix"), *map(weights, _CLASSES))
+    return (
+        found.groupBy("gram")
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .select("gram", F.log(probability("blocked") / probability("allowed")).alias("difference"))
+    )
 
 
 def _fit_logistic(ratios: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -> list[float]:
@@ -180,9 +259,11 @@ def _fit_logistic(ratios: np.ndarray, blocked: np.ndarray, counts: np.ndarray) -
 
 
 def _ratios(model: UrlModel, urls: pa.Array) -> pa.Array:
+    allowed, blocked = model.languages
+
     @lru_cache(maxsize=1 << 18)
     def difference(gram: str) -> float:
-        return math.log(model.blocked.probability(gram) / model.allowed.probability(gram))
+        return math.log(blocked.probability(gram) / allowed.probability(gram))
 
     def ratio(url: str) -> float:
         starts = range(len(url) - model.order + 1)

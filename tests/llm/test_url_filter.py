@@ -60,6 +60,20 @@ def test_unseen_urls_are_judged_like_the_examples(spark, max_grams):
     assert sum(row.block_probability for row in judged) == pytest.approx(blocked, rel=0.15)
 
 
+def test_models_too_large_to_send_to_the_tasks_give_the_same_results(spark):
+    rows = [*examples(1, 200), ("http://😀é.test/", BLOCK)]
+    training = from_memory(spark, rows, "url string, verdict string")
+    urls = [url for url, *_ in [*examples(2, 50), *RULED, rows[-1]]]
+    pages = from_memory(spark, list(enumerate(urls)), "page_id long, url string")
+    pages = with_clashing_columns(pages).withColumn("ratio", F.lit(1))
+    sent, joined = (
+        sorted(judge_urls(pages, [], train_url_model(training, max_grams=bound)).collect())
+        for bound in (200_000, 300)
+    )
+    for one, other in zip(sent, joined, strict=True):
+        assert other.asDict() == pytest.approx(one.asDict())
+
+
 def test_ratios_match_plain_witten_bell_models(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "CALIBRATION_SHARE", 0)
     rows = [*examples(3, 30), ("http://😀é.test/", BLOCK)]
