@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -98,14 +99,15 @@ def train(
     batch_size: int = 16,
     learning_rate: float = 0.01,
     seed: int = 0,
-    max_bytes_read: int = 128 << 20,
+    max_bytes_read: int | None = None,
 ) -> Network:
     """Fit a network to labels between 0 and 1, by Adam with a rate that rises and then falls.
 
     Both classes are drawn equally often and weighted back to their true shares, so that a rare
     class is learned and the result is still a probability. Without examples it is 0.5. Texts are
-    always read whole. Very long ones are drawn less often, and if the steps are still expected to
-    read over `max_bytes_read`, fewer are taken.
+    always read whole, and very long ones are drawn less often. All `steps` are taken however long
+    the texts are, unless the caller sets a `max_bytes_read` that they are expected to exceed. Then
+    fewer are taken, with a warning.
     """
     random = np.random.default_rng(seed)
     network = Network(
@@ -123,7 +125,10 @@ def train(
     chances = np.minimum(_LONG_TEXT_BYTES / lengths, 1) / class_weights
     chances /= chances.sum()
     bytes_per_step = np.minimum(batch_size * chances, 1) @ lengths
-    steps = min(steps, int(max_bytes_read / bytes_per_step) + 1)
+    affordable = steps if max_bytes_read is None else int(max_bytes_read / bytes_per_step) + 1
+    if affordable < steps:
+        warnings.warn(f"max_bytes_read allows only {affordable} of {steps} steps", stacklevel=2)
+        steps = affordable
     means, squares = ([np.zeros(part.shape) for part in network] for _ in range(2))
     for step in range(1, steps + 1):
         drawn = random.choice(len(texts), batch_size, p=chances)

@@ -75,6 +75,24 @@ def test_a_very_long_example_does_not_hold_up_training(monkeypatch):
     assert 0 < sum(read) <= 4_000_000
 
 
+@pytest.mark.parametrize("length", [100, 64 << 10, 1 << 20])
+def test_all_steps_are_taken_at_every_text_length(monkeypatch, length):
+    batches = []
+
+    def counting(network, texts, *others):
+        batches.append(set(map(len, texts)))
+        return byte_cnn.Network(*map(np.zeros_like, network))
+
+    monkeypatch.setattr(byte_cnn.Network, "gradients", counting)
+    byte_cnn.train([b"x" * length] * 24, np.arange(24) % 2.0)
+    assert batches == [{length}] * 400
+
+
+def test_a_read_limit_that_shortens_training_warns():
+    with pytest.warns(UserWarning, match="only 1 of 400 steps"):
+        byte_cnn.train([b"one", b"other"], np.array([1.0, 0.0]), max_bytes_read=1)
+
+
 def test_without_examples_every_text_scores_one_half(spark, no_documents):
     model = train_quality_model(no_documents, from_memory(spark, [], LABELS))
     assert list(model.probabilities([b"", b"anything"])) == [0.5, 0.5]
