@@ -14,11 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components, with_component
-from starmart.llm.tasks import map_texts, offsets_of, run_starts
+from starmart.llm.tasks import bound_batches, map_texts, offsets_of, run_starts
 from starmart.llm.words import Words, hash_words, scramble, split_words
 from starmart.operators.joins import lookup
 from starmart.runtime.scratch import materialize
@@ -51,7 +51,10 @@ def spot_signatures(
     many as are left. Every run of eight or more words without an anchor adds its five-word
     shingles, since chains miss most of it. A text without any chain is shingled however short it
     is, so only texts without words, null among them, have the empty fingerprint.
+
+    A fingerprint can be as large as its text, so this applies `bound_batches` to the session.
     """
+    bound_batches(SparkSession.active())
     anchor_hashes = hash_words(word.lower().encode() for word in sorted(anchors))
     signatures = partial(_signatures, anchor_hashes, chain_length, spacing)
     return map_texts(signatures, "array<long>", text)

@@ -24,7 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times larger than the text that they are made from.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 2 * SLICE_BYTES
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -48,6 +50,16 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send `BATCH_BYTES` to Python at a time, unless it has a bound of its own.
+
+    A batch and its results are held several times over outside the heap, by the executor and by
+    its worker. Spark reads the setting when a query runs, so it stays set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:

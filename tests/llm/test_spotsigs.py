@@ -1,6 +1,7 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,24 @@ def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, monke
 def test_corpora_without_words(spark, rows):
     groups = similar_document_groups(documents_of(spark, rows))
     assert_same_rows(groups, [(doc_id, 1) for doc_id, _ in rows])
+
+
+@pytest.mark.parametrize(("own_bound", "bound"), [(None, 8 << 20), ("1m", 1 << 20)])
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark, own_bound, bound):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    if own_bound:
+        spark.conf.set(setting, own_bound)
+
+    def batch_rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int64())
+
+    text = F.repeat(F.rpad(F.col("id").cast("string"), 100, " "), 1_000)
+    texts = spark.range(0, 200, 1, 1).select(text.alias("text"))
+    signatures = spot_signatures(F.col("text"))
+    try:
+        found = texts.select(F.size(signatures), F.arrow_udf(batch_rows, "long")("text")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(found) == 200 and all(size for size, _ in found)
+    assert max(rows for _, rows in found) == bound // 100_000 + 1
