@@ -216,28 +216,33 @@ def _with_joined_ratio(rows: DataFrame, contexts: DataFrame, order: int) -> Data
 
 def _differences(grams: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
     """`gram, difference`: the log-likelihood of its last character, blocked minus allowed."""
-    suffixes = grams.withColumn("suffix", F.explode(_suffixes(order)))
-    found = lookup(suffixes.withColumn("context", _context_of("suffix")), contexts, "context")
-
-    def weights(name: str) -> Column:
-        direct = F.try_element_at(F.col(name)["direct"], F.substring("suffix", -1, 1))
-        return F.struct(
-            F.coalesce(direct, F.lit(0.0)).alias("direct"),
-            F.coalesce(F.col(name)["escape"], F.lit(1.0)).alias("escape"),
-        ).alias(name)
-
-    def probability(name: str) -> Column:
-        return F.aggregate(
-            "steps",
-            F.lit(_UNSEEN_CHARACTER),
-            lambda shorter, step: step[name]["direct"] + step[name]["escape"] * shorter,
-        )
-
-    step = F.struct(F.length("suffix"), *map(weights, _CLASSES))
+    difference = F.log(F.col("if_blocked") / F.col("if_allowed"))
+    return _probabilities(grams, contexts, order).select("gram", difference.alias("difference"))
+
+
+def _probabilities(grams: DataFrame, contexts: DataFrame, length: int) -> DataFrame:
+    """`gram, if_allowed, if_blocked` for distinct grams of one length.
+
+    A gram builds on its suffix, which is rated once for all grams that end in it. The grams of a
+    suffix or of a context differ in a single character, so neither join has a hot key.
+    """
+    if length == 1:
+        backed = grams.withColumns({f"if_{name}": F.lit(_UNSEEN_CHARACTER) for name in _CLASSES})
+    else:
+        suffix = F.substring("gram", 2, length)
+        suffixes = grams.select(suffix.alias("gram")).distinct()
+        shorter = _probabilities(suffixes, contexts, length - 1).withColumnRenamed("gram", "suffix")
+        backed = grams.withColumn("suffix", suffix).join(shorter, "suffix", "left")
+
+    def interpolated(name: str) -> Column:
+        direct = F.try_element_at(F.col(name)["direct"], F.substring("gram", -1, 1))
+        escape = F.coalesce(F.col(name)["escape"], F.lit(1.0))
+        return (F.coalesce(direct, F.lit(0.0)) + escape * F.col(f"if_{name}")).alias(f"if_{name}")
+
     return (
-        found.groupBy("gram")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select("gram", F.log(probability("blocked") / probability("allowed")).alias("difference"))
+        backed.withColumn("context", _context_of("gram"))
+        .join(contexts.where(F.length("context") == length - 1), "context", "left")
+        .select("gram", *map(interpolated, _CLASSES))
     )
 
 

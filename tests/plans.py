@@ -42,6 +42,26 @@ def only_scalable_writes(spark: SparkSession):
         yield
 
 
+@contextmanager
+def written_plans(spark: SparkSession):
+    """A list that gets the physical plan of every table and intermediate result written."""
+    frame_class = type(spark.range(0))
+    writer, plans = frame_class.write.fget, []
+
+    def recording_writer(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    with patch.object(frame_class, "write", property(recording_writer)):
+        yield plans
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """The number of shuffles in the plans that carry the column."""
+    inputs = re.findall(r"\) Exchange\nInput .*", "\n".join(plans))
+    return sum(bool(re.search(rf"\b{column}#", each)) for each in inputs)
+
+
 @contextmanager
 def taken_for_large(spark: SparkSession):
     """Send small tables down the routes of large ones: shuffled, in many tasks, hot keys split."""
