@@ -22,6 +22,16 @@ from starmart.sources.tables import Source
 # Hashed date keys have no order, so stored facts are partitioned by this extra column.
 PARTITION_COLUMN = "order_month"
 
+SALES_HEADER_COLUMNS = (
+    "order_date",
+    "customer_id",
+    "territory_id",
+    "sales_person_id",
+    "sales_order_number",
+    "status_name",
+    "is_online",
+)
+
 
 def lines_with_header(detail: DataFrame, header: DataFrame, *header_columns: str) -> DataFrame:
     """The order lines that have a header, each with the named columns of it."""
@@ -37,17 +47,7 @@ def sales_fact(detail: DataFrame, header: DataFrame) -> DataFrame:
 
 def sales_lines(detail: DataFrame, header: DataFrame) -> DataFrame:
     """Staged lines with all that `sales_fact_columns` needs from their headers."""
-    return lines_with_header(
-        detail,
-        header,
-        "order_date",
-        "customer_id",
-        "territory_id",
-        "sales_person_id",
-        "sales_order_number",
-        "status_name",
-        "is_online",
-    )
+    return lines_with_header(detail, header, *SALES_HEADER_COLUMNS)
 
 
 def sales_fact_columns() -> list[ColumnOrName]:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import clock_time
 from starmart.operators.ranking import first_per_key
-from starmart.plans.warehouse.facts import sales_fact_columns, sales_lines
+from starmart.plans.warehouse.facts import SALES_HEADER_COLUMNS, sales_fact_columns, sales_lines
 from starmart.plans.warehouse.staging import SALES_MODELS, staged
+from starmart.runtime.scratch import materialize
 from starmart.sources.schemas import LINE_KEY
 from starmart.sources.tables import Source, read_table
+from starmart.storage.catalog import Layout
 from starmart.storage.tables import StoredTable
 from starmart.storage.warehouse import Warehouse
 
@@ -29,15 +31,16 @@ def fact_sales_incremental(
     table = (warehouse or Warehouse.temporary(spark)).marts.table(TABLE)
     staging = staged(spark, source)
     if not table.exists():
-        table.upsert(_fact_rows(staging["order_detail"], staging["order_header"]), LINE_KEY)
+        _build(table, staging["order_detail"], staging["order_header"])
 
     updates = read_table(spark, source, "order_detail_updates").dropna(subset="modified_date")
     stored_until = newest_change(table)
+    header = _headers_of(_changed_after(updates, stored_until), staging["order_header"])
     deliveries = updates.groupBy("extract_no").agg(F.max("modified_date")).collect()
     for extract_no, newest in sorted(deliveries):
         if stored_until is None or newest > stored_until:
             delivery = updates.where(F.col("extract_no") == extract_no)
-            merge_changed_lines(table, delivery, staging["order_header"], after=stored_until)
+            merge_changed_lines(table, delivery, header, after=stored_until)
             stored_until = newest_change(table)
 
     return table.read().select(
@@ -64,12 +67,28 @@ def merge_changed_lines(
     table: StoredTable, changes: DataFrame, header: DataFrame, after: datetime | None
 ) -> None:
     """Upsert the newest version of each line that was changed strictly `after` the given time."""
-    if after is not None:
-        changes = changes.where(F.col("modified_date") > clock_time(after))
+    changes = _changed_after(changes, after)
     newest = first_per_key(changes, LINE_KEY, [F.desc("modified_date"), F.desc("update_id")])
-    table.upsert(_fact_rows(SALES_MODELS["order_detail"].apply(newest), header), LINE_KEY)
+    lines = sales_lines(SALES_MODELS["order_detail"].apply(newest), header)
+    table.upsert(_fact_rows(lines), LINE_KEY)
 
 
-def _fact_rows(detail: DataFrame, header: DataFrame) -> DataFrame:
-    modified_at = F.col("source_modified_at").alias("modified_at")
-    return sales_lines(detail, header).select(*sales_fact_columns(), modified_at)
+def _build(table: StoredTable, detail: DataFrame, header: DataFrame) -> None:
+    """Store all lines. They go to their buckets before the hashed keys make them wide."""
+    layout = Layout(bucket_by=LINE_KEY).sized_for(detail)
+    lines = layout.in_buckets(sales_lines(detail, header))
+    table.upsert(_fact_rows(lines), LINE_KEY, buckets=layout.buckets)
+
+
+def _changed_after(changes: DataFrame, after: datetime | None) -> DataFrame:
+    return changes if after is None else changes.where(F.col("modified_date") > clock_time(after))
+
+
+def _headers_of(changes: DataFrame, header: DataFrame) -> DataFrame:
+    """The headers of the changed orders, picked once so that no delivery shuffles all orders."""
+    changed = header.join(changes.select("sales_order_id").distinct(), "sales_order_id", "semi")
+    return materialize(changed.select("sales_order_id", *SALES_HEADER_COLUMNS))
+
+
+def _fact_rows(lines: DataFrame) -> DataFrame:
+    return lines.select(*sales_fact_columns(), F.col("source_modified_at").alias("modified_at"))

@@ -5,6 +5,7 @@ Names are qualified and quoted, as `Layer.qualified` gives them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from hashlib import sha256
@@ -17,6 +18,8 @@ from starmart.runtime.sizes import input_bytes
 
 HELPER_MARK = "__"
 _BUCKET_BYTES = 128 * 1024 * 1024
+# One task sorts a bucket, and a row can take tens of times more room there than in a file.
+_BUCKET_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,22 @@ class Layout:
         if not self.bucket_by:
             return self
         spark = rows.sparkSession
-        wanted = max(input_bytes(rows) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+        wanted = max(
+            input_bytes(rows) // _BUCKET_BYTES,
+            math.ceil(rows.count() / _BUCKET_ROWS),
+            spark.sparkContext.defaultParallelism,
+        )
         allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return replace(self, buckets=min(wanted, allowed))
 
+    def unsized(self) -> Layout:
+        """The layout with its number of buckets left to the next write."""
+        return replace(self, buckets=0)
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Rows that already lie so are not shuffled again."""
+        return rows.repartition(self.buckets, *self.bucket_by)
+
 
 PLAIN = Layout()
 
@@ -49,7 +64,7 @@ def write_files(rows: DataFrame, name: str, path: str, layout: Layout) -> None:
     spark, pending = rows.sparkSession, helper_name(name, "pending")
     unregister(spark, pending)
     (
-        rows.repartition(layout.buckets, *layout.bucket_by)
+        layout.in_buckets(rows)
         .write.bucketBy(layout.buckets, *layout.bucket_by)
         .sortBy(*layout.bucket_by)
         .saveAsTable(pending, "parquet", partitionBy=list(layout.partition_by), path=path)

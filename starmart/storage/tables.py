@@ -58,9 +58,10 @@ class StoredTable:
 
     def write_draft(self, rows: DataFrame, layout: Layout = PLAIN, **notes) -> Version:
         """Write new content without showing it to anyone, so that it can be checked first."""
-        if layout.bucket_by and not has_known_size(rows):
-            rows = materialize(rows)
-        folder, layout = self.versions.new_folder(), layout.sized_for(rows)
+        if layout.bucket_by and not layout.buckets:
+            rows = rows if has_known_size(rows) else materialize(rows)
+            layout = layout.sized_for(rows)
+        folder = self.versions.new_folder()
         catalog.write_files(rows, self.name, self.versions.path_of(folder), layout)
         return Version([folder], rows.schema.toNullable(), layout, notes=notes)
 
@@ -97,24 +98,26 @@ class StoredTable:
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply any chain of updates, deletes and column changes in one pass over the table."""
         version = self.versions.require_current()
-        return self.replace(change(self.read()), version.layout, **version.notes)
+        return self.replace(change(self.read()), version.layout.unsized(), **version.notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matched to the table's columns by name. Creates the table if absent."""
         self._add_batch(rows, None, PLAIN)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], newest: Sequence[str] = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], newest: Sequence[str] = (), buckets: int = 0
+    ) -> None:
         """Replace all rows of each key that `rows` have. Creates the table if absent.
 
         With `newest`, a stored row stays if it is greater in those columns, null being least.
         Upserting the same rows again changes nothing. A table created here is bucketed by the
         key, so reading it shuffles only the batches. That join cannot match nulls, so a null key
-        is refused.
+        is refused. The number of `buckets` follows the rows unless it is given.
         """
         has_key = F.expr(" AND ".join(f"{quoted_name(name)} IS NOT NULL" for name in key))
         rows = rows.where(F.assert_true(has_key, f"A row for {self.name} has a null key").isNull())
         rule = {"key": list(key), "newest": list(newest)}
-        self._add_batch(rows, rule, Layout(bucket_by=key))
+        self._add_batch(rows, rule, Layout(bucket_by=key, buckets=buckets))
 
     def compact(self) -> None:
         """Fold the batches into the base, so that reading is a plain scan again."""
@@ -122,7 +125,8 @@ class StoredTable:
 
     def truncate(self) -> None:
         """Remove all rows and notes, and keep the columns. A stream into it starts over."""
-        empty = self.write_draft(self.read().limit(0), self.versions.require_current().layout)
+        layout = self.versions.require_current().layout.unsized()
+        empty = self.write_draft(self.read().limit(0), layout)
         self.versions.publish(empty, starts_over=True)
         self.register(empty)
 

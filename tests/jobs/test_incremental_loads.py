@@ -13,6 +13,7 @@ from starmart.sources.schemas import LINE_KEY, TABLE_SCHEMAS
 from starmart.sources.tables import read_table
 from starmart.specs import spec_sql
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.plans import shuffles_of, written_plans
 
 
 def delivered_so_far(spark, source, name, condition):
@@ -29,6 +30,14 @@ def test_the_fact_catches_up_without_rewriting_its_base(spark, warehouse, messy_
         assert len(warehouse.marts.table(incremental.TABLE).batches()) == 4
 
 
+def test_the_fact_shuffles_no_hashed_keys_and_reads_all_headers_twice(spark, messy_source):
+    with written_plans(spark) as plans:
+        incremental.fact_sales_incremental(spark, messy_source)
+    assert shuffles_of("line_total", plans[:1]) == 1
+    assert shuffles_of("customer_key", plans) == 0
+    assert sum("raw_order_header" in plan for plan in plans) == 2
+
+
 def test_the_history_is_the_same_however_the_extracts_are_batched(spark, warehouse, messy_source):
     for until in (2000, 2012, 2014, 2015, 2015):
         taken = F.col("extracted_at") < clock_time(datetime(until, 1, 1))

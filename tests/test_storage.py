@@ -70,6 +70,17 @@ def test_buckets_follow_the_size_of_the_input_and_not_the_shuffle_setting(spark,
     assert Layout(bucket_by=["id"]).sized_for(spark.range(1)).buckets == 8192
 
 
+def test_buckets_follow_the_number_of_rows_however_small_their_files(spark, table, monkeypatch):
+    monkeypatch.setattr("starmart.storage.catalog._BUCKET_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    table.upsert(spark.range(20 * cores), ["id"])
+    assert table.versions.current().layout.buckets == 2 * cores
+    table.upsert(spark.range(30 * cores), ["id"])
+    table.compact()
+    assert table.versions.current().layout.buckets == 3 * cores
+    assert table.read().count() == 30 * cores
+
+
 def test_rows_of_unknown_size_are_measured_before_they_are_bucketed(spark, table):
     table.upsert(spark.createDataFrame([(1, 1)], "k int, v int"), ["k"])
     assert table.versions.current().layout.buckets == spark.sparkContext.defaultParallelism
