@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_key_filter
+from starmart.runtime.scratch import materialize
 from starmart.runtime.sizes import broadcast_threshold, estimated_bytes
 
 # A table this small is broadcast even if the session's automatic broadcasts are turned off.
 ALWAYS_SMALL_BYTES = 512 * 1024
 
+# A Bloom filter of 64-bit words. At its largest it lets through 3% of strangers to 8 million keys.
+MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+
 
 def is_small(table: DataFrame, *, measure: bool = False) -> bool:
     """Whether Spark's estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`.
@@ -69,6 +75,28 @@ def full_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, table, key).unionByName(unused, allowMissingColumns=True)
 
 
+def split_by_possible_match(
+    rows: DataFrame, table: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in `table`, and those whose key is not; neither is shuffled.
+
+    The table's keys are broadcast as a Bloom filter of bounded size. More keys than it is made
+    for only move more rows to the first part, which an exact join has to decide.
+    """
+    keys = table.agg(F.approx_count_distinct(key)).first()[0]
+    words = min(keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words
+    places = (F.shiftright(hashed, 6 * no).bitwiseAND(63) for no in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    marks = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_marks"))
+    marked = rows.join(F.broadcast(materialize(marks)), word == F.col("_word"), "left")
+    may_match = F.col("_marks").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(marked.where(side).drop("_word", "_marks") for side in (may_match, ~may_match))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on same-named columns in which null matches null."""
     twins = {key: f"_right_{key}" for key in keys}
